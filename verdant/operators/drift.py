@@ -6,6 +6,8 @@ the long form of :mod:`distribution`; categorical tests on value counts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +91,30 @@ def jensen_shannon_drift(counts: DataFrame, threshold: float = 0.1) -> DataFrame
             .withColumn("drifted", F.col("distance") >= threshold))
 
 
+def jensen_shannon_against(groups: DataFrame, reference: DataFrame, group_cols: list[str],
+                           threshold: float = 0.1) -> DataFrame:
+    """Jensen-Shannon distance of each group's value shares from one reference.
+
+    ``groups`` holds ``(group..., value, nc)`` and ``reference`` ``(value, nb)``.
+    Reference values absent from a group add ``p ln 2`` to KL(P, M), so only the
+    group's own values are joined to the reference (an equi-join on the value).
+    """
+    total = reference.agg(F.sum("nb")).first()[0] or 0
+    ref = reference.withColumn("_p", F.col("nb") / F.lit(float(total)) if total else F.lit(None).cast("double"))
+    tot = groups.groupBy(*group_cols).agg(F.sum("nc").alias("n"))
+    j = groups.join(tot, group_cols).join(ref.select("value", "_p"), "value", "left")
+    p = F.coalesce(F.col("_p"), F.lit(0.0))
+    q = F.col("nc") / F.col("n")
+    kl_q = q * F.ln(2 * q / (p + q))
+    kl_p = F.when(p > 0, p * F.ln(2 * p / (p + q))).otherwise(F.lit(0.0))
+    s = j.groupBy(*group_cols).agg(F.first("n").alias("n"), F.sum(kl_q).alias("_kq"), F.sum(kl_p).alias("_kp"),
+                                   F.sum(p).alias("_pin"))
+    kl_p_total = F.col("_kp") + F.lit(math.log(2.0)) * F.greatest(F.lit(0.0), 1 - F.col("_pin"))
+    dist = F.sqrt(F.greatest((kl_p_total + F.col("_kq")) / 2, F.lit(0.0)))
+    return s.select(*group_cols, F.col("n").cast("bigint").alias("n"), dist.alias("distance"),
+                    (dist >= threshold).alias("drifted"))
+
+
 def two_proportion_z(x1: Column, n1: Column, x2: Column, n2: Column) -> tuple[Column, Column, Column, Column]:
     """Pooled two-proportion z-test: (p1, p2, z, two-sided p-value)."""
     p1 = x1.cast("double") / n1

@@ -81,8 +81,9 @@ def new_categories_of(split: DataFrame, columns: list[str] = CATEGORY_TEXT) -> D
     s = per.groupBy("column_name").agg(F.count_if(new).alias("n_new_categories"),
                                        F.sum(F.when(new, F.col("_te")).otherwise(0)).alias("_rows"))
     names = split.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    out = names.join(s, "column_name", "left").crossJoin(F.broadcast(_test_rows(split)))
-    share = F.try_divide(F.coalesce("_rows", F.lit(0)).cast("double"), F.col("_n_test"))
+    n_test = _test_rows(split).first()[0]
+    out = names.join(s, "column_name", "left")
+    share = F.try_divide(F.coalesce("_rows", F.lit(0)).cast("double"), F.lit(n_test).cast("double"))
     return out.select("column_name", F.coalesce("n_new_categories", F.lit(0)).cast("bigint").alias("n_new_categories"),
                       share.alias("share_test_rows"), _status(share > 0).alias("status"))
 
@@ -107,8 +108,8 @@ def date_leakage_duplicates_of(split: DataFrame) -> DataFrame:
     timed = split.where(F.col("collected_at").isNotNull())
     train_times = timed.where(F.col("split") == "train").select("collected_at").distinct()
     test = timed.where(F.col("split") == "test").select("collected_at")
-    shared = test.join(train_times, "collected_at", "left_semi")
-    s = test.agg(F.count(F.lit(1)).alias("n_test")).crossJoin(shared.agg(F.count(F.lit(1)).alias("n_shared")))
+    s = (test.join(train_times.withColumn("_hit", F.lit(True)), "collected_at", "left")
+         .agg(F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("_hit").isNotNull()).alias("n_shared")))
     share = F.try_divide(F.col("n_shared").cast("double"), F.col("n_test"))
     return s.select(F.col("n_test").cast("bigint"), F.col("n_shared").cast("bigint"), share.alias("share"),
                     _status(share > 0).alias("status"))
@@ -129,19 +130,20 @@ def date_leakage_overlap_of(split: DataFrame) -> DataFrame:
 def index_leakage_of(split: DataFrame) -> DataFrame:
     train_ids = split.where(F.col("split") == "train").select("specimen_id").distinct()
     test = split.where(F.col("split") == "test").select("specimen_id")
-    leaked = test.join(train_ids, "specimen_id", "left_semi")
-    s = test.agg(F.count(F.lit(1)).alias("n_test")).crossJoin(leaked.agg(F.count(F.lit(1)).alias("n_leaked")))
+    s = (test.join(train_ids.withColumn("_hit", F.lit(True)), "specimen_id", "left")
+         .agg(F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("_hit").isNotNull()).alias("n_leaked")))
     share = F.try_divide(F.col("n_leaked").cast("double"), F.col("n_test"))
     return s.select(F.col("n_test").cast("bigint"), F.col("n_leaked").cast("bigint"), share.alias("share"),
                     _status(share > 0).alias("status"))
 
 
 def samples_mix_of(split: DataFrame, threshold: float = 0.05) -> DataFrame:
-    train = split.where(F.col("split") == "train").select(*MIX_COLUMNS).distinct()
+    train = (split.where(F.col("split") == "train").select(*[F.col(c).alias(f"_t_{c}") for c in MIX_COLUMNS])
+             .distinct().withColumn("_hit", F.lit(True)))
     test = split.where(F.col("split") == "test").select(*MIX_COLUMNS)
-    cond = [test[c].eqNullSafe(train[c]) for c in MIX_COLUMNS]
-    mixed = test.join(train, cond, "left_semi")
-    s = test.agg(F.count(F.lit(1)).alias("n_test")).crossJoin(mixed.agg(F.count(F.lit(1)).alias("n_mixed")))
+    cond = [test[c].eqNullSafe(train[f"_t_{c}"]) for c in MIX_COLUMNS]
+    s = (test.join(train, cond, "left")
+         .agg(F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("_hit").isNotNull()).alias("n_mixed")))
     share = F.try_divide(F.col("n_mixed").cast("double"), F.col("n_test"))
     return s.select(F.col("n_test").cast("bigint"), F.col("n_mixed").cast("bigint"), share.alias("share"),
                     F.when(share > threshold, "fail").otherwise("pass").alias("status"))
