@@ -76,8 +76,11 @@ def identifier_label_power(spark: SparkSession, folder: str) -> DataFrame:
                     F.when(F.col("power") > 0, "fail").otherwise("pass").alias("status"))
 
 
-def feature_feature_correlation(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
-    df = specimens(spark, folder)
+def feature_feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return feature_feature_correlation_of(specimens(spark, folder))
+
+
+def feature_feature_correlation_of(df: DataFrame, threshold: float = 0.9) -> DataFrame:
     features = sorted([*MEASUREMENTS, *POWER_CATEGORIES])
     pairs = list(combinations(features, 2))
     num_pairs = [(a, b) for a, b in pairs if a in MEASUREMENTS and b in MEASUREMENTS]
@@ -92,3 +95,14 @@ def feature_feature_correlation(spark: SparkSession, folder: str, threshold: flo
         "column_a", "column_b", F.lit("correlation_ratio").alias("method"), "value")
     out = spearman.unionByName(theil).unionByName(ratio)
     return out.withColumn("status", F.when(F.abs(F.col("value")) > threshold, "fail").otherwise("pass"))
+
+
+def outlier_samples(spark: SparkSession, folder: str, top: int = 100) -> DataFrame:
+    """The ``top`` specimen rows with the highest local outlier probability (all rows are scored)."""
+    from verdant.operators.outliers import loop_scores
+
+    df = specimens(spark, folder)
+    scores = loop_scores(df, ["specimen_id", "ingested_at"], MEASUREMENTS, POWER_CATEGORIES)
+    ranked = scores.orderBy(F.col("score").desc(), "specimen_id", "ingested_at").limit(top)
+    return ranked.join(df.dropDuplicates(["specimen_id", "ingested_at"]), ["specimen_id", "ingested_at"]).select(
+        "specimen_id", "ingested_at", "station_code", *MEASUREMENTS, "habitat", "score")

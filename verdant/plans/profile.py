@@ -38,7 +38,10 @@ def table_shape(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
-    pair = drift_pair(spark, folder)
+    return numeric_summary_of(drift_pair(spark, folder))
+
+
+def numeric_summary_of(pair: DataFrame) -> DataFrame:
     raw = pair.select("side", F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in MEASUREMENTS])).alias("_kv")
     ).select("side", "_kv.*")
@@ -86,12 +89,15 @@ def missing_values(spark: SparkSession, folder: str) -> DataFrame:
     return Q.missing_values(drift_pair(spark, folder).select("side", *SPECIMENS.fieldNames()))
 
 
-def dataset_summary(spark: SparkSession, folder: str, almost: float = 0.95) -> DataFrame:
+def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
+    roles = {r["column_name"]: r["role"] for r in column_roles(spark, folder).collect()}
+    return dataset_summary_of(drift_pair(spark, folder), roles)
+
+
+def dataset_summary_of(pair: DataFrame, roles: dict, almost: float = 0.95) -> DataFrame:
     """Rows, columns by role, missing cells, repeated rows and empty, constant,
     almost constant and duplicate columns, per side."""
-    pair = drift_pair(spark, folder)
     cols = SPECIMENS.fieldNames()
-    roles = {r["column_name"]: r["role"] for r in column_roles(spark, folder).collect()}
     n_numeric = sum(1 for r in roles.values() if r == "numeric")
     n_categorical = sum(1 for r in roles.values() if r == "categorical")
     miss = {c: Q.missing_cell(pair, c) for c in cols}
