@@ -88,37 +88,47 @@ def _maybe(fn, *cols):
             for row in zip(*cols)]
 
 
-@F.pandas_udf("double")
-def _ks_pvalue_udf(lam: pd.Series) -> pd.Series:
-    return pd.Series(_maybe(kolmogorov_tail, lam.tolist()), dtype="float64")
+def _series(fn, *cols: pd.Series) -> pd.Series:
+    return pd.Series(_maybe(fn, *[c.tolist() for c in cols]), dtype="float64")
 
 
-@F.pandas_udf("double")
-def _chi2_udf(stat: pd.Series, dof: pd.Series) -> pd.Series:
-    return pd.Series(_maybe(lambda s, d: chi2_sf(float(s), int(d)), stat.tolist(), dof.tolist()), dtype="float64")
+_UDFS: dict = {}
 
 
-@F.pandas_udf("double")
-def _normal_udf(z: pd.Series) -> pd.Series:
-    return pd.Series(_maybe(normal_two_sided, z.tolist()), dtype="float64")
+def _udf(name: str, fn):
+    """Create the vectorised UDF on first use, once a session exists."""
+    if name not in _UDFS:
+        _UDFS[name] = F.pandas_udf(fn, "double")
+    return _UDFS[name]
 
 
-@F.pandas_udf("double")
-def _erf_udf(x: pd.Series) -> pd.Series:
-    return pd.Series(_maybe(math.erf, x.tolist()), dtype="float64")
+def _ks_series(lam: pd.Series) -> pd.Series:
+    return _series(kolmogorov_tail, lam)
+
+
+def _chi2_series(stat: pd.Series, dof: pd.Series) -> pd.Series:
+    return _series(lambda s, d: chi2_sf(float(s), int(d)), stat, dof)
+
+
+def _normal_series(z: pd.Series) -> pd.Series:
+    return _series(normal_two_sided, z)
+
+
+def _erf_series(x: pd.Series) -> pd.Series:
+    return _series(math.erf, x)
 
 
 def ks_pvalue(lam: Column) -> Column:
-    return _ks_pvalue_udf(lam.cast("double"))
+    return _udf("ks", _ks_series)(lam.cast("double"))
 
 
 def chi2_pvalue(stat: Column, dof: Column) -> Column:
-    return _chi2_udf(stat.cast("double"), dof.cast("bigint"))
+    return _udf("chi2", _chi2_series)(stat.cast("double"), dof.cast("bigint"))
 
 
 def normal_pvalue(z: Column) -> Column:
-    return _normal_udf(z.cast("double"))
+    return _udf("normal", _normal_series)(z.cast("double"))
 
 
 def erf(x: Column) -> Column:
-    return _erf_udf(x.cast("double"))
+    return _udf("erf", _erf_series)(x.cast("double"))

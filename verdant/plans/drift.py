@@ -121,7 +121,7 @@ def feature_histogram(spark: SparkSession, folder: str, bins: int = 20) -> DataF
     return histogram(numeric_long(drift_pair(spark, folder), MEASUREMENTS), ["side", "feature"], bins)
 
 
-def box_stats_query(spark: SparkSession, folder: str) -> DataFrame:
+def box_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return box_stats(numeric_long(drift_pair(spark, folder), MEASUREMENTS), ["side", "feature"])
 
 
