@@ -102,10 +102,6 @@ def _udf(name: str, fn):
     return _UDFS[name]
 
 
-def _ks_series(lam: pd.Series) -> pd.Series:
-    return _series(kolmogorov_tail, lam)
-
-
 def _chi2_series(stat: pd.Series, dof: pd.Series) -> pd.Series:
     return _series(lambda s, d: chi2_sf(float(s), int(d)), stat, dof)
 
@@ -118,8 +114,16 @@ def _erf_series(x: pd.Series) -> pd.Series:
     return _series(math.erf, x)
 
 
-def ks_pvalue(lam: Column) -> Column:
-    return _udf("ks", _ks_series)(lam.cast("double"))
+def ks_pvalue(lam: Column, terms: int = 100) -> Column:
+    """Kolmogorov tail as a JVM expression: a fold over the first ``terms`` terms."""
+    x = lam.cast("double")
+    total = F.aggregate(
+        F.sequence(F.lit(1), F.lit(terms)), F.lit(0.0),
+        lambda acc, k: acc + F.when(k % 2 == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
+        * F.exp(F.lit(-2.0) * k * k * x * x))
+    return (F.when(x.isNull() | F.isnan(x), F.lit(None).cast("double"))
+            .when(x <= 0, F.lit(1.0))
+            .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.lit(2.0) * total))))
 
 
 def chi2_pvalue(stat: Column, dof: Column) -> Column:

@@ -170,30 +170,53 @@ def select_drift_test(df: DataFrame, numeric: list[str], categorical: list[str],
 
 def column_drift(df: DataFrame, numeric: list[str], categorical: list[str],
                  side_col: str = "side") -> DataFrame:
-    """Test, score, threshold and verdict for every column, each with its chosen test."""
+    """Test, score, threshold and verdict for every column, each with its chosen test.
+
+    The choice (one small row per column) is read first, so only the tests that
+    some column needs are computed.
+    """
     chosen = select_drift_test(df, numeric, categorical, side_col)
-    long = numeric_long(df, numeric, side_col)
-    ks = ks_drift(long, ["feature"]).select(F.col("feature").alias("column_name"), F.lit("ks").alias("test"),
-                                            F.col("p_value").alias("score"))
-    ws = wasserstein_drift(long, ["feature"]).select(F.col("feature").alias("column_name"),
-                                                     F.lit("wasserstein").alias("test"), "score")
-    counts_num = category_counts(df.select(F.col(side_col).alias("side"),
-                                           *[F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) for c in numeric]),
-                                 numeric) if numeric else None
-    counts_cat = category_counts(df, categorical, side_col)
-    counts = counts_cat if counts_num is None else counts_cat.unionByName(counts_num)
-    chi = chi_square_drift(counts).select("column_name", F.lit("chi_square").alias("test"),
-                                          F.col("p_value").alias("score"))
-    js = jensen_shannon_drift(counts).select("column_name", F.lit("jensen_shannon").alias("test"),
-                                             F.col("distance").alias("score"))
-    # binary columns: share of the smaller value, two-proportion z-test
-    ref = counts.groupBy("column_name").agg(F.min("value").alias("_ref"),
-                                            F.sum("nb").alias("n1"), F.sum("nc").alias("n2"))
-    zc = (counts.join(ref, "column_name").where(F.col("value") == F.col("_ref"))
-          .select("column_name", F.col("nb").alias("x1"), F.col("nc").alias("x2"), "n1", "n2"))
-    _, _, _, zp = two_proportion_z(F.col("x1"), F.col("n1"), F.col("x2"), F.col("n2"))
-    zt = zc.select("column_name", F.lit("z_test").alias("test"), zp.alias("score"))
-    scores = ks.unionByName(ws).unionByName(chi).unionByName(js).unionByName(zt)
+    plan = {r["column_name"]: r["test"] for r in chosen.select("column_name", "test").collect()}
+    by_test: dict[str, list[str]] = {}
+    for c, t in plan.items():
+        by_test.setdefault(t, []).append(c)
+    spark = df.sparkSession
+    parts = []
+    num_cols = [c for c in numeric if plan.get(c) in ("ks", "wasserstein")]
+    if num_cols:
+        long = numeric_long(df, num_cols, side_col)
+        if by_test.get("ks"):
+            parts.append(ks_drift(long.where(F.col("feature").isin(*by_test["ks"])), ["feature"]).select(
+                F.col("feature").alias("column_name"), F.lit("ks").alias("test"), F.col("p_value").alias("score")))
+        if by_test.get("wasserstein"):
+            parts.append(wasserstein_drift(long.where(F.col("feature").isin(*by_test["wasserstein"])),
+                                           ["feature"]).select(F.col("feature").alias("column_name"),
+                                                               F.lit("wasserstein").alias("test"), "score"))
+    discrete = [c for c, t in plan.items() if t in ("chi_square", "jensen_shannon", "z_test")]
+    if discrete:
+        frame = df.select(F.col(side_col).alias("side"),
+                          *[F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) if c in numeric else F.col(c)
+                            for c in discrete])
+        counts = category_counts(frame, discrete)
+        if by_test.get("chi_square"):
+            parts.append(chi_square_drift(counts.where(F.col("column_name").isin(*by_test["chi_square"])))
+                         .select("column_name", F.lit("chi_square").alias("test"), F.col("p_value").alias("score")))
+        if by_test.get("jensen_shannon"):
+            parts.append(jensen_shannon_drift(counts.where(F.col("column_name").isin(*by_test["jensen_shannon"])))
+                         .select("column_name", F.lit("jensen_shannon").alias("test"),
+                                 F.col("distance").alias("score")))
+        if by_test.get("z_test"):
+            # binary columns: share of the smaller value, two-proportion z-test
+            zc = counts.where(F.col("column_name").isin(*by_test["z_test"]))
+            ref = zc.groupBy("column_name").agg(F.min("value").alias("_ref"), F.sum("nb").alias("n1"),
+                                                F.sum("nc").alias("n2"))
+            z = (zc.join(ref, "column_name").where(F.col("value") == F.col("_ref"))
+                 .select("column_name", F.col("nb").alias("x1"), F.col("nc").alias("x2"), "n1", "n2"))
+            _, _, _, zp = two_proportion_z(F.col("x1"), F.col("n1"), F.col("x2"), F.col("n2"))
+            parts.append(z.select("column_name", F.lit("z_test").alias("test"), zp.alias("score")))
+    scores = parts[0] if parts else spark.createDataFrame([], "column_name string, test string, score double")
+    for p in parts[1:]:
+        scores = scores.unionByName(p)
     drifted = F.when(F.col("test").isin(*P_VALUE_TESTS), F.col("score") < F.col("threshold")) \
         .otherwise(F.col("score") >= F.col("threshold"))
     return (chosen.join(scores, ["column_name", "test"], "left")

@@ -140,10 +140,10 @@ def binned_values(df: DataFrame, numeric: list[str], categorical: list[str], bin
     for c in numeric:
         v = F.col(c).cast("double")
         lo, hi = F.lit(rng[f"_lo_{c}"]).cast("double"), F.lit(rng[f"_hi_{c}"]).cast("double")
-        width = (hi - lo) / F.lit(float(bins))
         b = F.when(v.isNull() | F.isnan(v), F.lit("missing")).otherwise(
             F.when(hi == lo, F.lit(0)).otherwise(
-                F.least(F.greatest(F.floor((v - lo) / width), F.lit(0)), F.lit(bins - 1))).cast("string"))
+                F.least(F.greatest(F.floor((v - lo) / (hi - lo) * F.lit(float(bins))), F.lit(0)),
+                        F.lit(bins - 1))).cast("string"))
         parts.append(F.struct(F.lit(c).alias("feature"), b.alias("value")))
     for c in categorical:
         parts.append(F.struct(F.lit(c).alias("feature"),

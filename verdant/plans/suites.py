@@ -115,9 +115,17 @@ def integrity_suite(spark: SparkSession, folder: str) -> DataFrame:
     return write_outcomes(integrity_outcomes(specimens(spark, folder)), path).where(F.col("suite") == IP.SUITE)
 
 
+def persisted_split(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write the stratified split once and read it back, so every check reads the same rows."""
+    split = VP.split_rows(df)
+    split.write.mode("overwrite").parquet(path)
+    return spark.read.schema(split.schema).parquet(path)
+
+
 def validation_suite(spark: SparkSession, folder: str) -> DataFrame:
-    path = shared_path(spark, "tables", folder_tag(folder), "check_outcomes")
-    return write_outcomes(validation_outcomes(VP.specimen_split(spark, folder)), path).where(
+    base = shared_path(spark, "tables", folder_tag(folder))
+    split = persisted_split(spark, specimens(spark, folder), f"{base}/split")
+    return write_outcomes(validation_outcomes(split), f"{base}/check_outcomes").where(
         F.col("suite") == VP.SUITE)
 
 
@@ -135,9 +143,7 @@ def data_check_job(spark: SparkSession, folder: str) -> DataFrame:
     """Check the labelled table and its split, store every outcome and a graded summary."""
     base = shared_path(spark, "tables", folder_tag(folder))
     df = specimens(spark, folder)
-    split_path = f"{base}/split"
-    VP.split_rows(df).write.mode("overwrite").parquet(split_path)
-    split = spark.read.schema(VP.split_rows(df).schema).parquet(split_path)
+    split = persisted_split(spark, df, f"{base}/split")
     outcomes = integrity_outcomes(df).unionByName(validation_outcomes(split))
     stored = write_outcomes(outcomes, f"{base}/check_outcomes")
     summary = summarise(stored)

@@ -15,13 +15,17 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"
                "encoding": "UTF-8"}
 
 
+# Nulls are written as this unquoted marker so that they stay distinct from empty text.
+NULL_MARK = "\\N"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with CSV files that keep nulls, empty text, quotes and line breaks."""
     writer = df.write.mode("overwrite")
     for k, v in CSV_OPTIONS.items():
         if v is not None:
             writer = writer.option(k, v)
-    writer.option("nullValue", "").option("emptyValue", '""').csv(path)
+    writer.option("nullValue", NULL_MARK).option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -30,7 +34,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     for k, v in CSV_OPTIONS.items():
         if v is not None:
             reader = reader.option(k, v)
-    return reader.option("nullValue", "").option("emptyValue", "").option("nanValue", "NaN").csv(path)
+    return reader.option("nullValue", NULL_MARK).option("emptyValue", "").option("nanValue", "NaN").csv(path)
 
 
 def load_or_materialize(spark: SparkSession, path: str, build: DataFrame) -> DataFrame:
