@@ -17,6 +17,7 @@ right number of them is flagged using a per-partition numbering.
 from __future__ import annotations
 
 import math
+from collections import OrderedDict
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAX_GROUPS = 100_000
+LAST = 2 ** 63 - 1
 
 
 @dataclass
@@ -52,43 +54,122 @@ def _key_array(m: int) -> Column:
     return F.array(*[F.col(f"_rk{i}") for i in range(m)])
 
 
+INLINE_GROUPS = 64
+
+
+def _by_group(states: list[_State], value, otype: T.DataType) -> Column:
+    """A per-group literal: ``CASE _rg WHEN g THEN value(g) ... END``."""
+    expr = None
+    for s in states:
+        v = F.lit(value(s)).cast(otype)
+        cond = F.col("_rg").isNull() if s.group is None else F.col("_rg") == F.lit(s.group)
+        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
+    return expr
+
+
 def _candidates(base: DataFrame, states: list[_State], m: int, group_type: T.DataType,
                 buckets: int) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("_rg", group_type),
-        T.StructField("_c", T.IntegerType()),
-        T.StructField("_lo", T.LongType()),
-        T.StructField("_hi", T.LongType()),
-        T.StructField("_w", T.LongType()),
-        T.StructField("_pre", T.ArrayType(T.LongType())),
-    ])
-    rows = [(s.group, s.comp, s.lo, s.hi, _width(s.lo, s.hi, buckets), [int(v) for v in s.prefix])
-            for s in states]
-    params = base.sparkSession.createDataFrame(rows, schema)
     keys = _key_array(m)
+    if len(states) <= INLINE_GROUPS:
+        # few groups: the narrowing parameters are literals, so the pass is a filter
+        # and an aggregate over the scan, with no join
+        with_params = base.withColumns({
+            "_c": _by_group(states, lambda s: s.comp, T.IntegerType()),
+            "_lo": _by_group(states, lambda s: s.lo, T.LongType()),
+            "_hi": _by_group(states, lambda s: s.hi, T.LongType()),
+            "_w": _by_group(states, lambda s: _width(s.lo, s.hi, buckets), T.LongType()),
+            "_pre": _by_group(states, lambda s: [int(v) for v in s.prefix], T.ArrayType(T.LongType())),
+        }).where(F.col("_c").isNotNull())
+    else:
+        schema = T.StructType([
+            T.StructField("_rg", group_type),
+            T.StructField("_c", T.IntegerType()),
+            T.StructField("_lo", T.LongType()),
+            T.StructField("_hi", T.LongType()),
+            T.StructField("_w", T.LongType()),
+            T.StructField("_pre", T.ArrayType(T.LongType())),
+        ])
+        rows = [(s.group, s.comp, s.lo, s.hi, _width(s.lo, s.hi, buckets), [int(v) for v in s.prefix])
+                for s in states]
+        params = base.sparkSession.createDataFrame(rows, schema)
+        with_params = base.join(F.broadcast(params), "_rg")
     comp = F.element_at(keys, F.col("_c") + 1)
-    return (base.join(F.broadcast(params), "_rg")
+    return (with_params
             .where((F.slice(keys, 1, F.col("_c")) == F.col("_pre"))
                    & comp.between(F.col("_lo"), F.col("_hi")))
             .withColumn("_v", comp)
             .withColumn("_v2", F.try_element_at(keys, F.col("_c") + 2)))
 
 
+_MEMO: OrderedDict = OrderedDict()
+MEMO_SIZE = 32
+
+
+def _input_signature(df: DataFrame) -> tuple | None:
+    """Files under the plan with their sizes and modification times, or None when unknown."""
+    try:
+        files = sorted(df.inputFiles())
+    except Exception:
+        return None
+    if not files:
+        return None
+    sc = df.sparkSession.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    out = []
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        out.append((f, int(st.getLen()), int(st.getModificationTime())))
+    return tuple(out)
+
+
 def find_cuts(narrow: DataFrame, keys: list[Column], k_for: Callable[[dict], dict],
               group: Column | None = None, buckets: int = 4096,
-              final_rows: int = 20_000) -> tuple[DataFrame, list[_State]]:
-    """Locate, per group, the key of the k-th row.
+              final_rows: int = 20_000, materialize: bool = False) -> tuple[DataFrame, list[_State]]:
+    """Locate, per group, the key of the k-th row (memoised per unchanged input).
 
-    ``k_for`` receives ``{group: row count}`` and returns ``{group: k}``.
-    Returns a one-row-per-group lookup (``_rg``, ``_mode``, ``_cut``, ``_take``,
-    ``_copies``) and the driver-side states.
+    The result is reused when the same plan over the same, unmodified files asks
+    for the same cut, which saves the narrowing passes for queries that share a split.
+    With ``materialize`` the key projection is checkpointed to the shared folder
+    once, so passes over an expensive input (such as a de-duplication) do not
+    recompute it.
     """
-    m = len(keys)
     base = narrow.select((group if group is not None else F.lit(0)).alias("_rg"),
                          *[k.cast("bigint").alias(f"_rk{i}") for i, k in enumerate(keys)])
+    signature = _input_signature(base)
+    memo_key = None
+    if signature is not None:
+        counts_probe = getattr(k_for, "memo_token", None)
+        if counts_probe is not None:
+            memo_key = (base.semanticHash(), signature, counts_probe, buckets, final_rows)
+            if memo_key in _MEMO:
+                _MEMO.move_to_end(memo_key)
+                states = _MEMO[memo_key]
+                return _lookup(narrow, base, states, len(keys)), states
+    search_base = base.checkpoint(eager=True) if materialize else base
+    states = _search(search_base, len(keys), k_for, buckets, final_rows)
+    if memo_key is not None:
+        _MEMO[memo_key] = states
+        while len(_MEMO) > MEMO_SIZE:
+            _MEMO.popitem(last=False)
+    return _lookup(narrow, base, states, len(keys)), states
+
+
+def _search(base: DataFrame, m: int, k_for: Callable[[dict], dict], buckets: int,
+            final_rows: int) -> list[_State]:
+    """Narrow down to the k-th key of every group.
+
+    ``k_for`` receives ``{group: row count}`` and returns ``{group: k}``.
+    """
     group_type = base.schema["_rg"].dataType
+    last = F.col("_rk0") == F.lit(LAST)
     stats = base.groupBy("_rg").agg(F.count(F.lit(1)).alias("n"), F.min("_rk0").alias("lo"),
-                                    F.max("_rk0").alias("hi")).collect()
+                                    F.max(F.when(~last, F.col("_rk0"))).alias("hi"),
+                                    F.count_if(last).alias("n_last"),
+                                    F.min(F.when(last, F.col("_rk1") if m > 1 else F.lit(None))).alias("lo1"),
+                                    F.max(F.when(last, F.col("_rk1") if m > 1 else F.lit(None))).alias("hi1")
+                                    ).collect()
     if len(stats) > MAX_GROUPS:
         raise ValueError(f"first-k selection supports at most {MAX_GROUPS} groups")
     ks = k_for({r["_rg"]: r["n"] for r in stats})
@@ -99,8 +180,16 @@ def find_cuts(narrow: DataFrame, keys: list[Column], k_for: Callable[[dict], dic
             s.mode = "none"
         elif s.k >= s.n:
             s.mode = "all"
+        elif s.k <= s.n - r["n_last"]:
+            s.r, s.lo, s.hi, s.cand = s.k, r["lo"], r["hi"], s.n - r["n_last"]
         else:
-            s.r, s.lo, s.hi, s.cand = s.k, r["lo"], r["hi"], s.n
+            # the cut lies among the rows whose first component is the "sorted last" value
+            s.r, s.cand = s.k - (s.n - r["n_last"]), r["n_last"]
+            s.prefix, s.comp = [LAST], 1
+            if m == 1:
+                s.mode, s.cut, s.take, s.copies = "cut", (LAST,), s.r, s.cand
+            else:
+                s.lo, s.hi = r["lo1"], r["hi1"]
         states.append(s)
     buckets = max(16, min(buckets, 400_000 // max(1, len(states))))
 
@@ -109,8 +198,13 @@ def find_cuts(narrow: DataFrame, keys: list[Column], k_for: Callable[[dict], dic
         if not large:
             break
         by_group = {s.group: s for s in large}
+        # exact integer buckets while the range fits a bigint, else a monotone double
+        # approximation (still exact overall: ranges are re-read from the rows)
+        exact = all(s.hi - s.lo < LAST for s in large)
+        bucket = F.expr("(_v - _lo) div _w") if exact else F.floor(
+            (F.col("_v").cast("double") - F.col("_lo").cast("double")) / F.col("_w").cast("double"))
         counts = (_candidates(base, large, m, group_type, buckets)
-                  .withColumn("_b", F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("bigint"))
+                  .withColumn("_b", bucket.cast("bigint"))
                   .groupBy("_rg", "_b")
                   .agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("vmin"), F.max("_v").alias("vmax"),
                        F.min("_v2").alias("v2min"), F.max("_v2").alias("v2max"))
@@ -158,30 +252,43 @@ def find_cuts(narrow: DataFrame, keys: list[Column], k_for: Callable[[dict], dic
             s.cut = tuple(row[f"_rk{i}"] for i in range(m))
             s.take, s.copies = s.r - before, row["count"]
 
+    return states
+
+
+def _lookup(narrow: DataFrame, base: DataFrame, states: list[_State], m: int) -> DataFrame:
+    """One row per group: ``_rg``, ``_mode``, ``_cut``, ``_take``, ``_copies``."""
     cut_type = T.StructType([T.StructField(f"_rk{i}", T.LongType()) for i in range(m)])
     schema = T.StructType([
-        T.StructField("_rg", group_type), T.StructField("_mode", T.StringType()),
+        T.StructField("_rg", base.schema["_rg"].dataType), T.StructField("_mode", T.StringType()),
         T.StructField("_cut", cut_type), T.StructField("_take", T.LongType()),
         T.StructField("_copies", T.LongType()),
     ])
-    lookup = narrow.sparkSession.createDataFrame(
+    return narrow.sparkSession.createDataFrame(
         [(s.group, s.mode, s.cut, s.take, s.copies) for s in states], schema)
-    return lookup, states
 
 
 def flag_first_k(df: DataFrame, keys: list[Column], k_for: Callable[[dict], dict], flag: str,
-                 group: Column | None = None, narrow: DataFrame | None = None) -> DataFrame:
+                 group: Column | None = None, narrow: DataFrame | None = None,
+                 materialize: bool = False) -> DataFrame:
     """Add boolean ``flag``: the row is among the first k rows of its group.
 
-    ``narrow`` may be a cached projection of ``df`` holding the key columns; the
+    ``narrow`` may be a projection of ``df`` holding the key columns; the
     narrowing passes read it instead of ``df``.
     """
     m = len(keys)
-    lookup, states = find_cuts(narrow if narrow is not None else df, keys, k_for, group)
+    lookup, states = find_cuts(narrow if narrow is not None else df, keys, k_for, group,
+                               materialize=materialize)
     key_struct = F.struct(*[k.cast("bigint").alias(f"_rk{i}") for i, k in enumerate(keys)])
-    tagged = (df.withColumn("_rg", group if group is not None else F.lit(0))
-              .join(F.broadcast(lookup), "_rg", "left")
-              .withColumn("_key", key_struct))
+    grouped = df.withColumn("_rg", group if group is not None else F.lit(0))
+    if len(states) <= INLINE_GROUPS:
+        tagged = grouped.withColumns({
+            "_mode": _by_group(states, lambda s: s.mode, T.StringType()),
+            "_cut": _struct_by_group(states, m),
+            "_take": _by_group(states, lambda s: s.take, T.LongType()),
+            "_copies": _by_group(states, lambda s: s.copies, T.LongType()),
+        }).withColumn("_key", key_struct)
+    else:
+        tagged = grouped.join(F.broadcast(lookup), "_rg", "left").withColumn("_key", key_struct)
     at_cut = (F.col("_mode") == "cut") & (F.col("_key") == F.col("_cut"))
     plain = (F.when(F.col("_mode") == "all", True)
              .when(F.col("_mode") == "cut",
@@ -215,6 +322,18 @@ def flag_first_k(df: DataFrame, keys: list[Column], k_for: Callable[[dict], dict
     return rest.unionByName(numbered).drop(*helper)
 
 
+def _struct_by_group(states: list[_State], m: int) -> Column:
+    expr = None
+    for s in states:
+        if s.cut is None:
+            v = F.lit(None).cast(T.StructType([T.StructField(f"_rk{i}", T.LongType()) for i in range(m)]))
+        else:
+            v = F.struct(*[F.lit(int(x)).cast("bigint").alias(f"_rk{i}") for i, x in enumerate(s.cut)])
+        cond = F.col("_rg").isNull() if s.group is None else F.col("_rg") == F.lit(s.group)
+        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
+    return expr
+
+
 def order_keys(df: DataFrame, order: list[str]) -> list[Column]:
     """Bigint key components for ascending order by ``order``, nulls last."""
     keys: list[Column] = []
@@ -229,9 +348,12 @@ def order_keys(df: DataFrame, order: list[str]) -> list[Column]:
             value = c.cast("bigint")
         else:
             raise TypeError(f"ordering on {dtype} is not supported; use integral or time columns")
-        if df.schema[name].nullable:
+        if not df.schema[name].nullable:
+            keys.append(value)
+        elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+            # times never reach the largest bigint, so it can stand for "null, sorted last"
+            keys.append(F.coalesce(value, F.lit(LAST)))
+        else:
             keys.append(c.isNull().cast("bigint"))
             keys.append(F.coalesce(value, F.lit(0).cast("bigint")))
-        else:
-            keys.append(value)
     return keys

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +29,7 @@ def ordered_split(df: DataFrame, order: list[str], fraction: float = 0.7,
     def k_for(counts: dict) -> dict:
         return {g: int(n * float(fraction)) for g, n in counts.items()}
 
+    k_for.memo_token = ("first_fraction", float(fraction))
     flagged = flag_first_k(df, keys, k_for, "_first", group=group)
     return (flagged.withColumn(side_col, F.when(F.col("_first"), F.lit(first)).otherwise(F.lit(rest)))
             .drop("_first"))
@@ -61,11 +61,12 @@ def stratified_split(df: DataFrame, label: str, key: list[str], test_fraction: f
              for k in key]
     hashed = df.withColumn("_h", seeded_hash(salt, *parts, seed=seed))
     keys = [F.col("_h"), *parts]
-    narrow = hashed.select(F.col(label), *[F.col(k) for k in key], "_h").persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = hashed.select(F.col(label), *[F.col(k) for k in key], "_h")
 
     def k_for(counts: dict) -> dict:
         return class_quotas(counts, test_fraction)
 
-    flagged = flag_first_k(hashed, keys, k_for, "_test", group=F.col(label), narrow=narrow)
+    k_for.memo_token = ("class_quota", float(test_fraction))
+    flagged = flag_first_k(hashed, keys, k_for, "_test", group=F.col(label), narrow=narrow, materialize=True)
     return (flagged.withColumn(split_col, F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")))
             .drop("_test", "_h"))

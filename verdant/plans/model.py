@@ -65,13 +65,12 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def random_forest_fit(spark: SparkSession, folder: str) -> DataFrame:
     split = specimen_split(spark, folder)
-    train = training_rows(split).persist()
+    train = training_rows(split).checkpoint(eager=True)
     model = forest_pipeline().fit(train)
     forest = model.stages[-1]
     scored = predict(model, train)
     acc = scored.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col("target")).cast("double"))
                      .alias("a"), F.count_distinct("target").alias("k")).first()
-    train.unpersist()
     return spark.createDataFrame(
         [(forest.getNumTrees, forest.getOrDefault("maxDepth"), forest.numFeatures, int(acc["k"]), int(acc["n"]),
           float(acc["a"]))],

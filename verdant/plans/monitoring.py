@@ -135,7 +135,8 @@ def validate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     for c in MEASUREMENTS:
         cond = F.col(c).isNull() | F.isnan(F.col(c)) | (F.col(c) <= 0)
         bad = cond if bad is None else bad | cond
-    tagged = (df.withColumn("_code", normalised_station(F.col("station_code")))
+    tagged = (df.withColumn("_raw_station", F.col("station_code"))
+              .withColumn("_code", normalised_station(F.col("station_code")))
               .join(known, "_code", "left")
               .withColumn("reason", F.when(F.col("_known").isNull(), F.lit("unknown_station"))
                           .when(F.col("collected_at").isNull(), F.lit("missing_time"))
@@ -143,16 +144,12 @@ def validate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return tagged.withColumn("station_code", F.col("_code")).drop("_known")
 
 
+
 def specimen_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Accept valid deliveries, quarantine invalid ones with a reason, count rows per reason."""
     base = shared_path(spark, "tables", folder_tag(folder))
-    tagged = validate_deliveries(spark, folder)
-    raw = specimens(spark, folder)
-    invalid = (tagged.where(F.col("reason").isNotNull()).drop("station_code")
-               .withColumnRenamed("_code", "_normalised"))
-    invalid = invalid.join(raw.dropDuplicates(["specimen_id", "ingested_at"]).select("specimen_id", "ingested_at",
-                                                                                    "station_code"),
-                           ["specimen_id", "ingested_at"])
+    tagged = validate_deliveries(spark, folder).checkpoint(eager=True)
+    invalid = tagged.where(F.col("reason").isNotNull()).withColumn("station_code", F.col("_raw_station"))
     invalid.select(*SPECIMENS.fieldNames(), "reason").write.mode("overwrite").parquet(f"{base}/quarantine")
     accepted = tagged.where(F.col("reason").isNull()).select(*SPECIMENS.fieldNames())
     accepted.write.mode("overwrite").parquet(f"{base}/accepted")

@@ -6,7 +6,6 @@ so a suite is a union and its summary an aggregate.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,7 +184,8 @@ def report_rows(pair: DataFrame, roles: dict) -> DataFrame:
 
 def drift_report(spark: SparkSession, folder: str) -> DataFrame:
     roles = {r["column_name"]: r["role"] for r in PP.column_roles(spark, folder).collect()}
-    pair = DP.drift_pair(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    # the pair feeds several sections: checkpoint it once to the shared folder
+    pair = DP.drift_pair(spark, folder).checkpoint(eager=True)
     return report_rows(pair, roles)
 
 
