@@ -42,6 +42,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Bumped whenever the layout of persisted tables or stream checkpoints changes, so
+# that a new layout never resumes from state written by an older one.
+LAYOUT_VERSION = "layout-1"
+
+
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared working folder."""
-    return "/".join([checkpoint_root(spark), "verdant", *parts])
+    return "/".join([checkpoint_root(spark), "verdant", LAYOUT_VERSION, *parts])
