@@ -163,3 +163,39 @@ def specimen_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge deliveries into the current-state table keyed by specimen_id (latest ingest wins)."""
     path = shared_path(spark, "tables", folder_tag(folder), "specimens_current")
     return keyed_table.merge(spark, path, specimens(spark, folder), ["specimen_id"], ["ingested_at"])
+
+
+def calibration_error(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Expected calibration error of each deployed model's logged confidence.
+
+    Confidence is the logged probability of the predicted class; a prediction is
+    correct when it equals the latest feedback. Predictions fall in ``bins``
+    equal-width confidence bins; the error is the row-weighted mean gap between
+    accuracy and mean confidence per bin, and ``max_gap`` the largest bin gap.
+    """
+    probs = distinct_scores(spark, folder).select(
+        "score_id", F.try_element_at("probabilities", F.col("predicted") + 1).alias("confidence"))
+    rows = (_labelled(spark, folder).join(probs, "score_id")
+            .where(F.col("confidence").isNotNull() & ~F.isnan("confidence"))
+            .withColumn("bin", F.least(F.greatest(F.floor(F.col("confidence") * bins), F.lit(0)), F.lit(bins - 1)))
+            .withColumn("correct", (F.col("predicted") == F.col("actual")).cast("double")))
+    per_bin = rows.groupBy("run_id", "bin").agg(F.count(F.lit(1)).alias("nb"), F.avg("correct").alias("acc"),
+                                               F.avg("confidence").alias("conf"))
+    totals = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), F.avg("correct").alias("accuracy"),
+                                        F.avg("confidence").alias("mean_confidence"))
+    gap = F.abs(F.col("acc") - F.col("conf"))
+    return (per_bin.join(totals, "run_id")
+            .groupBy("run_id").agg(F.first("n").alias("n"), F.first("accuracy").alias("accuracy"),
+                                   F.first("mean_confidence").alias("mean_confidence"),
+                                   F.sum(gap * F.col("nb") / F.col("n")).alias("ece"), F.max(gap).alias("max_gap"))
+            .select("run_id", F.col("n").cast("bigint"), "accuracy", "mean_confidence", "ece", "max_gap"))
+
+
+def scoring_latency_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """Per deployed model and month of scoring: count, mean and approximate percentiles of latency."""
+    s = distinct_scores(spark, folder).where(~F.isnan("latency_ms"))
+    q = s.groupBy("run_id", F.trunc("scored_at", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("latency_ms").alias("mean_ms"),
+        F.percentile_approx("latency_ms", [0.5, 0.9, 0.99], accuracy).alias("_q"))
+    return q.select("run_id", F.col("month").cast("date"), F.col("n").cast("bigint"), "mean_ms",
+                    F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p90_ms"), F.col("_q")[2].alias("p99_ms"))
