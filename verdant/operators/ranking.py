@@ -103,6 +103,7 @@ def _candidates(base: DataFrame, states: list[_State], m: int, group_type: T.Dat
 
 _MEMO: OrderedDict = OrderedDict()
 MEMO_SIZE = 32
+MEMO_MAX_FILES = 2_000
 
 
 def _input_signature(df: DataFrame) -> tuple | None:
@@ -111,7 +112,7 @@ def _input_signature(df: DataFrame) -> tuple | None:
         files = sorted(df.inputFiles())
     except Exception:
         return None
-    if not files:
+    if not files or len(files) > MEMO_MAX_FILES:
         return None
     sc = df.sparkSession.sparkContext
     jvm = sc._jvm

@@ -25,7 +25,6 @@ FOREST = {"numTrees": 100, "maxDepth": 5, "impurity": "gini", "seed": 42, "boots
 PARAMS = {"n_estimators": "100", "max_depth": "5", "random_state": "42", "criterion": "gini",
           "min_samples_split": "2"}
 TAGS = {"model_type": "RandomForest", "dataset": "specimens"}
-TRAIN_PARTITIONS = 8
 
 
 def complete(df: DataFrame) -> DataFrame:
@@ -44,9 +43,11 @@ def forest_pipeline() -> Pipeline:
 
 
 def training_rows(split: DataFrame) -> DataFrame:
-    """Complete train-side rows in a fixed partitioning and order, so seeded fits repeat."""
+    """Complete train-side rows in a fixed partitioning and order, so seeded fits repeat
+    on the same cluster configuration."""
     rows = complete(split.where(F.col("split") == "train")).withColumn("label", F.col("target").cast("double"))
-    return (rows.repartition(TRAIN_PARTITIONS, "specimen_id", "ingested_at")
+    parts = max(1, split.sparkSession.sparkContext.defaultParallelism)
+    return (rows.repartition(parts, "specimen_id", "ingested_at")
             .sortWithinPartitions("specimen_id", "ingested_at"))
 
 

@@ -107,9 +107,11 @@ def string_mismatch_comparison_of(split: DataFrame, columns: list[str] = CATEGOR
 def date_leakage_duplicates_of(split: DataFrame) -> DataFrame:
     timed = split.where(F.col("collected_at").isNotNull())
     train_times = timed.where(F.col("split") == "train").select("collected_at").distinct()
-    test = timed.where(F.col("split") == "test").select("collected_at")
+    # test rows are counted per time before the join, so a hot time is one row
+    test = timed.where(F.col("split") == "test").groupBy("collected_at").agg(F.count(F.lit(1)).alias("_n"))
     s = (test.join(train_times.withColumn("_hit", F.lit(True)), "collected_at", "left")
-         .agg(F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("_hit").isNotNull()).alias("n_shared")))
+         .agg(F.sum("_n").alias("n_test"), F.sum(F.when(F.col("_hit").isNotNull(), F.col("_n"))).alias("n_shared")))
+    s = s.select(F.coalesce("n_test", F.lit(0)).alias("n_test"), F.coalesce("n_shared", F.lit(0)).alias("n_shared"))
     share = F.try_divide(F.col("n_shared").cast("double"), F.col("n_test"))
     return s.select(F.col("n_test").cast("bigint"), F.col("n_shared").cast("bigint"), share.alias("share"),
                     _status(share > 0).alias("status"))
@@ -129,9 +131,10 @@ def date_leakage_overlap_of(split: DataFrame) -> DataFrame:
 
 def index_leakage_of(split: DataFrame) -> DataFrame:
     train_ids = split.where(F.col("split") == "train").select("specimen_id").distinct()
-    test = split.where(F.col("split") == "test").select("specimen_id")
+    test = split.where(F.col("split") == "test").groupBy("specimen_id").agg(F.count(F.lit(1)).alias("_n"))
     s = (test.join(train_ids.withColumn("_hit", F.lit(True)), "specimen_id", "left")
-         .agg(F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("_hit").isNotNull()).alias("n_leaked")))
+         .agg(F.sum("_n").alias("n_test"), F.sum(F.when(F.col("_hit").isNotNull(), F.col("_n"))).alias("n_leaked")))
+    s = s.select(F.coalesce("n_test", F.lit(0)).alias("n_test"), F.coalesce("n_leaked", F.lit(0)).alias("n_leaked"))
     share = F.try_divide(F.col("n_leaked").cast("double"), F.col("n_test"))
     return s.select(F.col("n_test").cast("bigint"), F.col("n_leaked").cast("bigint"), share.alias("share"),
                     _status(share > 0).alias("status"))
@@ -140,10 +143,12 @@ def index_leakage_of(split: DataFrame) -> DataFrame:
 def samples_mix_of(split: DataFrame, threshold: float = 0.05) -> DataFrame:
     train = (split.where(F.col("split") == "train").select(*[F.col(c).alias(f"_t_{c}") for c in MIX_COLUMNS])
              .distinct().withColumn("_hit", F.lit(True)))
-    test = split.where(F.col("split") == "test").select(*MIX_COLUMNS)
+    # identical test rows are counted once before the join, so repeated rows cannot skew it
+    test = split.where(F.col("split") == "test").groupBy(*MIX_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     cond = [test[c].eqNullSafe(train[f"_t_{c}"]) for c in MIX_COLUMNS]
     s = (test.join(train, cond, "left")
-         .agg(F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("_hit").isNotNull()).alias("n_mixed")))
+         .agg(F.sum("_n").alias("n_test"), F.sum(F.when(F.col("_hit").isNotNull(), F.col("_n"))).alias("n_mixed")))
+    s = s.select(F.coalesce("n_test", F.lit(0)).alias("n_test"), F.coalesce("n_mixed", F.lit(0)).alias("n_mixed"))
     share = F.try_divide(F.col("n_mixed").cast("double"), F.col("n_test"))
     return s.select(F.col("n_test").cast("bigint"), F.col("n_mixed").cast("bigint"), share.alias("share"),
                     F.when(share > threshold, "fail").otherwise("pass").alias("status"))
