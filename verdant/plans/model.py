@@ -21,7 +21,7 @@ from verdant.sources.sinks import append_new
 from verdant.sources.tables import MEASUREMENTS, specimens
 
 FOREST = {"numTrees": 100, "maxDepth": 5, "impurity": "gini", "seed": 42, "bootstrap": True,
-          "featureSubsetStrategy": "sqrt", "minInstancesPerNode": 1}
+          "featureSubsetStrategy": "sqrt", "minInstancesPerNode": 1, "cacheNodeIds": True}
 PARAMS = {"n_estimators": "100", "max_depth": "5", "random_state": "42", "criterion": "gini",
           "min_samples_split": "2"}
 TAGS = {"model_type": "RandomForest", "dataset": "specimens"}
