@@ -1,6 +1,6 @@
 -- Accuracy and support-weighted precision, recall and F1 per deployed model.
 WITH s AS (SELECT DISTINCT score_id, run_id, predicted FROM scoring_log),
-f AS (SELECT score_id, arg_max(actual, received_at) AS actual FROM feedback GROUP BY score_id),
+f AS (SELECT score_id, arg_max_null(actual, received_at) AS actual FROM feedback GROUP BY score_id),
 r AS (SELECT run_id, actual, predicted FROM s JOIN f USING (score_id) WHERE actual IS NOT NULL),
 classes AS (SELECT DISTINCT run_id, actual AS c FROM r UNION SELECT DISTINCT run_id, predicted FROM r),
 pc AS (
