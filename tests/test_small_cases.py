@@ -108,3 +108,22 @@ def test_class_quotas():
     assert class_quotas({0: 50, 1: 50, 2: 50}, 0.2) == {0: 10, 1: 10, 2: 10}
     assert class_quotas({0: 7, 1: 5, 2: 3}, 0.2) == {0: 1, 1: 1, 2: 1}
     assert sum(class_quotas({0: 5, 1: 3, 2: 1}, 0.2).values()) == math.ceil(9 * 0.2)
+
+
+def test_column_building_blocks(spark):
+    from verdant.operators.columns import add_gaussian_noise, array_to_columns, attach_label, scale_columns, \
+        select_features
+
+    df = spark.createDataFrame([(1, [0.1, 0.9], 2.0, 0), (2, None, 3.0, 1), (3, [0.5], 4.0, 1)],
+                               "id int, p array<double>, x double, y int")
+    cols = {r.id: (r.a, r.b) for r in array_to_columns(df, "p", ["a", "b"], ["id"]).collect()}
+    assert cols == {1: (0.1, 0.9), 2: (None, None), 3: (0.5, None)}
+    features, labels = select_features(df, "y", ["id"])
+    assert "y" not in features.columns
+    assert sorted(attach_label(features, labels, ["id"]).select("id", "y").collect()) == \
+        sorted(df.select("id", "y").collect())
+    scaled = {r.id: r.x for r in scale_columns(df, {"x": 1.5}, where=F.col("y") == 1).collect()}
+    assert scaled == {1: 2.0, 2: 4.5, 3: 6.0}
+    a = add_gaussian_noise(df, "x", 0.1, [F.col("id")]).orderBy("id").collect()
+    b = add_gaussian_noise(df.repartition(3), "x", 0.1, [F.col("id")]).orderBy("id").collect()
+    assert a == b and all(abs(r.x - s) < 1 for r, s in zip(a, [2.0, 3.0, 4.0]))

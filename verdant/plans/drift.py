@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.functions.hashing import standard_normal
 from verdant.operators import drift as D
+from verdant.operators.columns import add_gaussian_noise, scale_columns
 from verdant.operators.distribution import (BASELINE, CURRENT, box_stats, finite, histogram,
                                             distances_from_counts, numeric_long)
 from verdant.operators.splits import ordered_split as _ordered_split
@@ -32,12 +32,9 @@ def ordered_split(spark: SparkSession, folder: str) -> DataFrame:
 def perturb_current(pair: DataFrame, seed: int = 42) -> DataFrame:
     """Scale two measurements and add seeded noise to a third, on the current side only."""
     cur = F.col("side") == CURRENT
-    z = standard_normal("noise1", "noise2", F.col("specimen_id"), F.unix_micros("ingested_at"), seed=seed)
-    return pair.withColumns({
-        "sepal_length_cm": F.when(cur, F.col("sepal_length_cm") * 1.15).otherwise(F.col("sepal_length_cm")),
-        "petal_width_cm": F.when(cur, F.col("petal_width_cm") * 1.2).otherwise(F.col("petal_width_cm")),
-        "sepal_width_cm": F.when(cur, F.col("sepal_width_cm") + 0.1 * z).otherwise(F.col("sepal_width_cm")),
-    })
+    scaled = scale_columns(pair, {"sepal_length_cm": 1.15, "petal_width_cm": 1.2}, where=cur)
+    return add_gaussian_noise(scaled, "sepal_width_cm", 0.1, [F.col("specimen_id"), F.unix_micros("ingested_at")],
+                              where=cur, seed=seed)
 
 
 def drift_scenario(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from verdant.functions.text import trim_spaces
 from verdant.operators import drift as D
 from verdant.operators import metrics as M
+from verdant.operators.columns import array_to_columns, attach_label
 from verdant.operators.splits import ordered_split
 from verdant.session import shared_path
 from verdant.sources import keyed_table
@@ -42,7 +43,7 @@ def latest_feedback(spark: SparkSession, folder: str) -> DataFrame:
 
 def labelled_predictions(spark: SparkSession, folder: str) -> DataFrame:
     scores = distinct_scores(spark, folder).select("score_id", "specimen_id", "run_id", "scored_at", "predicted")
-    return scores.join(latest_feedback(spark, folder), "score_id", "left")
+    return attach_label(scores, latest_feedback(spark, folder), ["score_id"])
 
 
 def feedback_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,8 +72,7 @@ def per_class_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def probabilities_to_columns(spark: SparkSession, folder: str, classes: int = 3) -> DataFrame:
     log = read_table(spark, folder, "scoring_log")
-    return log.select("score_id", "predicted",
-                      *[F.try_element_at("probabilities", F.lit(i + 1)).alias(f"prob_{i}") for i in range(classes)])
+    return array_to_columns(log, "probabilities", [f"prob_{i}" for i in range(classes)], ["score_id", "predicted"])
 
 
 def feedback_delay_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
