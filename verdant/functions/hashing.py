@@ -16,6 +16,7 @@ TWO_POW_52 = float(2 ** 52)
 
 
 def seeded_hash(salt: str, *parts: Column, seed: int = 42) -> Column:
+    """First 13 hex digits of md5('<seed>:<salt>:<parts>') as a bigint."""
     text = F.concat_ws(":", F.lit(str(seed)), F.lit(salt), *[p.cast("string") for p in parts])
     return F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("bigint")
 

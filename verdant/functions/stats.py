@@ -127,12 +127,15 @@ def ks_pvalue(lam: Column, terms: int = 100) -> Column:
 
 
 def chi2_pvalue(stat: Column, dof: Column) -> Column:
+    """Chi-square upper tail as a column."""
     return _udf("chi2", _chi2_series)(stat.cast("double"), dof.cast("bigint"))
 
 
 def normal_pvalue(z: Column) -> Column:
+    """Two-sided normal p-value as a column."""
     return _udf("normal", _normal_series)(z.cast("double"))
 
 
 def erf(x: Column) -> Column:
+    """The error function as a column."""
     return _udf("erf", _erf_series)(x.cast("double"))

@@ -24,6 +24,7 @@ def is_special(c: Column) -> Column:
 
 
 def is_numeric_text(c: Column) -> Column:
+    """The trimmed value is a number written as text."""
     return F.regexp_like(trim_spaces(c), F.lit(NUMERIC_TEXT))
 
 

@@ -17,6 +17,7 @@ BASELINE, CURRENT = "baseline", "current"
 
 
 def finite(c: Column) -> Column:
+    """Not null, not NaN and not infinite."""
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 

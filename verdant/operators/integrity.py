@@ -24,6 +24,7 @@ def _names(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def single_value_columns(df: DataFrame) -> DataFrame:
+    """Distinct non-null values per column (NaN one value); one or none fails."""
     counts = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in df.columns])
     return counts.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("n_distinct")) for c in df.columns
@@ -32,6 +33,7 @@ def single_value_columns(df: DataFrame) -> DataFrame:
 
 
 def special_characters(df: DataFrame, columns: list[str], threshold: float = 0.001) -> DataFrame:
+    """Share of non-null values made only of symbols; above ``threshold`` warns."""
     s = _stack_text(df, columns).where(F.col("value").isNotNull()).groupBy("column_name").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(is_special(F.col("value"))).alias("n_special"))
     out = _names(df, columns).join(s, "column_name", "left").select(
@@ -41,6 +43,7 @@ def special_characters(df: DataFrame, columns: list[str], threshold: float = 0.0
 
 
 def mixed_nulls(df: DataFrame) -> DataFrame:
+    """Null forms per column: real nulls, NaN, and null-like text as stored."""
     forms = []
     for f in df.schema.fields:
         c = F.col(f.name)
@@ -61,6 +64,7 @@ def mixed_nulls(df: DataFrame) -> DataFrame:
 
 
 def mixed_data_types(df: DataFrame, columns: list[str], low: float = 0.01, high: float = 0.10) -> DataFrame:
+    """Shares of numeric and word values among trimmed, non-empty text values."""
     stacked = _stack_text(df, columns).where(F.col("value").isNotNull() & (trim_spaces(F.col("value")) != ""))
     s = stacked.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_values"),
                                            F.count_if(is_numeric_text(F.col("value"))).alias("_num"))
@@ -73,6 +77,7 @@ def mixed_data_types(df: DataFrame, columns: list[str], low: float = 0.01, high:
 
 
 def string_mismatch(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Base forms with at least two raw spellings per column."""
     stacked = (_stack_text(df, columns).where(F.col("value").isNotNull())
                .withColumn("base_form", base_form(F.col("value"))).where(F.col("base_form") != ""))
     per_value = stacked.groupBy("column_name", "base_form", "value").agg(F.count(F.lit(1)).alias("n"))
@@ -95,6 +100,7 @@ def data_duplicates(df: DataFrame, threshold: float = 0.05) -> DataFrame:
 
 
 def string_length_outliers(df: DataFrame, columns: list[str], spans: float = 4.0) -> DataFrame:
+    """Values whose length is more than ``spans`` spans outside the 3rd-97th percentile range."""
     lengths = (_stack_text(df, columns).where(F.col("value").isNotNull())
                .select("column_name", F.length("value").cast("double").alias("len")))
     q = lengths.groupBy("column_name").agg(
@@ -112,6 +118,7 @@ def string_length_outliers(df: DataFrame, columns: list[str], spans: float = 4.0
 
 
 def conflicting_labels(df: DataFrame, features: list[str], label: str) -> DataFrame:
+    """Groups of equal features holding several labels, and their rows."""
     labelled = df.where(F.col(label).isNotNull())
     groups = labelled.groupBy(*features).agg(F.count(F.lit(1)).alias("_n"),
                                              F.count_distinct(label).alias("_labels"))
@@ -191,4 +198,5 @@ def label_power(values: DataFrame, label: str, fold: Column, group_cols: list[st
 
 
 def fold_of(salt: str, *parts: Column, folds: int = 4, seed: int = 42) -> Column:
+    """Fold number from the seeded hash of the key."""
     return F.pmod(seeded_hash(salt, *parts, seed=seed), F.lit(folds))

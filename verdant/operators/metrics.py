@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 def confusion(df: DataFrame, group_cols: list[str], actual: str = "actual",
               predicted: str = "predicted") -> DataFrame:
+    """Counts per group, actual and predicted class."""
     return (df.groupBy(*group_cols, F.col(actual).alias("actual"), F.col(predicted).alias("predicted"))
             .agg(F.count(F.lit(1)).alias("n")))
 

@@ -26,6 +26,7 @@ def drift_pair(spark: SparkSession, folder: str, fraction: float = 0.7) -> DataF
 
 
 def ordered_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Specimen keys with their side of the drift pair: the first 70% in collection order are the baseline."""
     return drift_pair(spark, folder).select("specimen_id", "ingested_at", "collected_at", "side")
 
 
@@ -38,6 +39,7 @@ def perturb_current(pair: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def drift_scenario(spark: SparkSession, folder: str) -> DataFrame:
+    """The drift pair with the current side perturbed: two measurements scaled, one with seeded noise."""
     return perturb_current(drift_pair(spark, folder)).select(
         "specimen_id", "ingested_at", "side", *MEASUREMENTS, "target")
 
@@ -61,42 +63,52 @@ def statistics_of(pair: DataFrame, features: list[str] = MEASUREMENTS, rounded:
 
 
 def drift_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline and current mean and deviation of each measurement, with the relative mean change."""
     return statistics_of(drift_pair(spark, folder))
 
 
 def ks_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov test of each measurement between the sides of the drift pair."""
     return D.ks_drift(numeric_long(drift_pair(spark, folder), MEASUREMENTS), ["feature"])
 
 
 def wasserstein_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Wasserstein-1 distance of each measurement between the sides, scaled by the baseline spread."""
     return D.wasserstein_drift(numeric_long(drift_pair(spark, folder), MEASUREMENTS), ["feature"])
 
 
 def chi_square_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Chi-square goodness of fit of current category counts to baseline shares."""
     return D.chi_square_drift(D.category_counts(drift_pair(spark, folder), CATEGORIES))
 
 
 def jensen_shannon_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Jensen-Shannon distance between baseline and current category shares."""
     return D.jensen_shannon_drift(D.category_counts(drift_pair(spark, folder), CATEGORIES))
 
 
 def z_test_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-proportion z-test on the share of unlabelled specimens between the sides."""
     return D.z_test_drift(drift_pair(spark, folder), F.col("target").isNull(), "target_missing")
 
 
 def select_drift_test(spark: SparkSession, folder: str) -> DataFrame:
+    """The drift test each specimen column gets from its kind, distinct values and baseline size."""
     return D.select_drift_test(drift_pair(spark, folder), MEASUREMENTS, CATEGORIES)
 
 
 def column_drift_of(pair: DataFrame) -> DataFrame:
+    """Chosen test, score, threshold and verdict per column of a drift pair."""
     return D.column_drift(pair, MEASUREMENTS, CATEGORIES)
 
 
 def column_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Chosen test, score, threshold and verdict for every specimen column, label included."""
     return column_drift_of(drift_pair(spark, folder))
 
 
 def dataset_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of drifted columns; the table drifts when at least half of them do."""
     return D.dataset_drift(column_drift(spark, folder))
 
 
@@ -111,14 +123,17 @@ def findings_of(pair: DataFrame, minor_pct: float = 1.0) -> DataFrame:
 
 
 def drift_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each measurement's drift labelled significant, minor or none."""
     return findings_of(drift_pair(spark, folder))
 
 
 def feature_histogram(spark: SparkSession, folder: str, bins: int = 20) -> DataFrame:
+    """Counts of each measurement in 20 equal-width bins per side, each side on its own range."""
     return histogram(numeric_long(drift_pair(spark, folder), MEASUREMENTS), ["side", "feature"], bins)
 
 
 def box_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot statistics of each measurement per side: quartiles, mean, whiskers and outliers."""
     return box_stats(numeric_long(drift_pair(spark, folder), MEASUREMENTS), ["side", "feature"])
 
 
@@ -185,6 +200,7 @@ def monthly_drift_trend(spark: SparkSession, folder: str, threshold: float = 0.1
 
 
 def normalised_station(c):
+    """Station code without surrounding white space, upper-cased."""
     return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 

@@ -19,34 +19,42 @@ SUITE = "data_integrity"
 
 
 def single_value_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Specimen columns holding one value or none."""
     return I.single_value_columns(specimens(spark, folder))
 
 
 def special_characters(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of text values made only of symbols, per text column."""
     return I.special_characters(specimens(spark, folder), TEXT_COLUMNS)
 
 
 def mixed_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of missing values per specimen column."""
     return I.mixed_nulls(specimens(spark, folder))
 
 
 def mixed_data_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Text columns mixing numbers written as text with words."""
     return I.mixed_data_types(specimens(spark, folder), TEXT_COLUMNS)
 
 
 def string_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Category values written in several spellings of one base form."""
     return I.string_mismatch(specimens(spark, folder), CATEGORY_TEXT)
 
 
 def data_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of exactly repeated specimen rows."""
     return I.data_duplicates(specimens(spark, folder))
 
 
 def string_length_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Text values whose length lies far outside the usual range of their column."""
     return I.string_length_outliers(specimens(spark, folder), TEXT_COLUMNS)
 
 
 def conflicting_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled rows whose features also occur with another label."""
     return I.conflicting_labels(specimens(spark, folder), CONFLICT_FEATURES, "target")
 
 
@@ -61,11 +69,13 @@ def feature_power_of(df: DataFrame, group_cols: list[str] | None = None) -> Data
 
 
 def feature_label_power(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """Predictive power of each feature alone for the label; high power signals leakage."""
     p = feature_power_of(specimens(spark, folder))
     return p.withColumn("status", F.when(F.col("power") >= threshold, "fail").otherwise("pass"))
 
 
 def identifier_label_power(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictive power of the specimen key and the collection time for the label."""
     df = specimens(spark, folder).where(F.col("target").isNotNull())
     df = df.withColumn("_collected_s", F.unix_seconds("collected_at")).withColumn(
         "_fold", I.fold_of("fold", F.col("specimen_id"), F.unix_micros("ingested_at")))
@@ -77,10 +87,12 @@ def identifier_label_power(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairwise association of specimen features; near-duplicates fail."""
     return feature_feature_correlation_of(specimens(spark, folder))
 
 
 def feature_feature_correlation_of(df: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """Spearman, symmetric Theil's U or correlation ratio per feature pair of ``df``."""
     features = sorted([*MEASUREMENTS, *POWER_CATEGORIES])
     pairs = list(combinations(features, 2))
     num_pairs = [(a, b) for a, b in pairs if a in MEASUREMENTS and b in MEASUREMENTS]

@@ -37,6 +37,7 @@ def complete(df: DataFrame) -> DataFrame:
 
 
 def forest_pipeline() -> Pipeline:
+    """Assembler and random forest (100 trees, depth 5, Gini, seed 42)."""
     assembler = VectorAssembler(inputCols=MEASUREMENTS, outputCol="features")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", **FOREST)
     return Pipeline(stages=[assembler, forest])
@@ -52,6 +53,7 @@ def training_rows(split: DataFrame) -> DataFrame:
 
 
 def fit_forest(split: DataFrame) -> PipelineModel:
+    """Fit the forest on the complete train-side rows of a split."""
     return forest_pipeline().fit(training_rows(split))
 
 
@@ -65,6 +67,7 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def random_forest_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the forest on the training side and describe the fitted model."""
     split = specimen_split(spark, folder)
     train = training_rows(split).checkpoint(eager=True)
     model = forest_pipeline().fit(train)
@@ -79,6 +82,7 @@ def random_forest_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_path(spark: SparkSession, folder: str, run_id: str) -> str:
+    """Where the model of one training run is saved."""
     return shared_path(spark, "models", folder_tag(folder), run_id)
 
 
@@ -129,6 +133,7 @@ def train_and_evaluate_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every complete distinct specimen delivery with the latest trained forest."""
     model = latest_model(spark, folder)
     rows = complete(specimens(spark, folder).dropDuplicates(["specimen_id", "ingested_at"]))
     return predict(model, rows).select("specimen_id", "ingested_at", "prediction", "probability")

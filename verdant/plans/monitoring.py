@@ -35,6 +35,7 @@ def distinct_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    """The feedback row with the greatest receipt time per score (a null verdict stays null)."""
     fb = read_table(spark, folder, "feedback")
     return (fb.groupBy("score_id")
             .agg(F.max_by(F.struct("actual", "received_at"), F.col("received_at")).alias("_f"))
@@ -42,6 +43,7 @@ def latest_feedback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct prediction with its latest feedback, if any."""
     scores = distinct_scores(spark, folder).select("score_id", "specimen_id", "run_id", "scored_at", "predicted")
     return attach_label(scores, latest_feedback(spark, folder), ["score_id"])
 
@@ -57,25 +59,30 @@ def _labelled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled predictions per deployed model by true and predicted class."""
     conf = M.confusion(_labelled(spark, folder), ["run_id"])
     return conf.select("run_id", "actual", "predicted", F.col("n").cast("bigint"))
 
 
 def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy and support-weighted precision, recall and F1 per deployed model."""
     return M.weighted(M.confusion(_labelled(spark, folder), ["run_id"]), ["run_id"])
 
 
 def per_class_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall, F1 and support per deployed model and class."""
     pc = M.per_class(M.confusion(_labelled(spark, folder), ["run_id"]), ["run_id"])
     return pc.select("run_id", "class", "support", "n_predicted", "precision", "recall", "f1")
 
 
 def probabilities_to_columns(spark: SparkSession, folder: str, classes: int = 3) -> DataFrame:
+    """One column per class probability of each logged prediction."""
     log = read_table(spark, folder, "scoring_log")
     return array_to_columns(log, "probabilities", [f"prob_{i}" for i in range(classes)], ["score_id", "predicted"])
 
 
 def feedback_delay_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile feedback delay per source."""
     fb = read_table(spark, folder, "feedback").distinct()
     scores = distinct_scores(spark, folder).select("score_id", "scored_at")
     delays = (fb.join(scores, "score_id")
@@ -100,6 +107,7 @@ def prediction_drift(spark: SparkSession, folder: str, threshold: float = 0.1) -
 
 
 def normalised_station(c):
+    """Station code without surrounding white space, upper-cased."""
     return F.upper(trim_spaces(c))
 
 
@@ -110,6 +118,7 @@ def _stations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_quality_report(spark: SparkSession, folder: str, late_days: int = 7) -> DataFrame:
+    """Volume, repeats, missing measurements, unlabelled and late rows per station."""
     df = specimens(spark, folder).withColumn("_station", normalised_station(F.col("station_code")))
     missing = sum((F.col(c).isNull() | F.isnan(F.col(c))).cast("int") for c in MEASUREMENTS)
     late = F.col("collected_at").isNotNull() & (

@@ -22,10 +22,12 @@ SIDES = (BASELINE, CURRENT)
 
 
 def column_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """Role, type and distinct values of every specimen column."""
     return Q.column_roles(specimens(spark, folder), DECLARED_ROLES)
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column counts of each side of the drift pair and of the whole table."""
     pair = drift_pair(spark, folder)
     n_cols = len(SPECIMENS.fields)
     agg = pair.agg(F.count_if(F.col("side") == BASELINE).alias("b"),
@@ -38,10 +40,12 @@ def table_shape(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of each measurement per side of the drift pair."""
     return numeric_summary_of(drift_pair(spark, folder))
 
 
 def numeric_summary_of(pair: DataFrame) -> DataFrame:
+    """Count, missing, moments, quartiles, extremes, distinct values and mode per side and measurement."""
     raw = pair.select("side", F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in MEASUREMENTS])).alias("_kv")
     ).select("side", "_kv.*")
@@ -64,10 +68,12 @@ def numeric_summary_of(pair: DataFrame) -> DataFrame:
 
 
 def categorical_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of each category column per side, with new and unused values."""
     return Q.categorical_summary(drift_pair(spark, folder), CATEGORY_COLUMNS)
 
 
 def datetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of the time columns per side of the drift pair."""
     pair = drift_pair(spark, folder)
     raw = pair.select("side", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in TIME_COLUMNS])).alias("_kv")
@@ -86,10 +92,12 @@ def datetime_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing cells per side and column, and rows with any missing cell."""
     return Q.missing_values(drift_pair(spark, folder).select("side", *SPECIMENS.fieldNames()))
 
 
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, column kinds, missing cells, repeats and degenerate columns per side."""
     roles = {r["column_name"]: r["role"] for r in column_roles(spark, folder).collect()}
     return dataset_summary_of(drift_pair(spark, folder), roles)
 

@@ -26,6 +26,7 @@ def _as_map(kv: DataFrame, name: str) -> DataFrame:
 
 
 def run_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per run: experiment, status, times, and params, metrics and tags as maps."""
     runs = read_table(spark, folder, "runs")
     exps = read_table(spark, folder, "experiments").select("experiment_id", F.col("name").alias("experiment_name"))
     params = _as_map(read_table(spark, folder, "run_params"), "params")
@@ -59,6 +60,7 @@ def _candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_run_per_experiment(spark: SparkSession, folder: str) -> DataFrame:
+    """The finished active run with the highest test accuracy per experiment."""
     c = _candidates(spark, folder)
     return (c.groupBy("experiment_id")
             .agg(F.min_by(F.struct("run_id", "test_accuracy"),
@@ -69,6 +71,7 @@ def best_run_per_experiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_regression_between_runs(spark: SparkSession, folder: str, max_drop: float = 0.02) -> DataFrame:
+    """Test-accuracy change of each finished run against the previous one of its experiment."""
     c = _candidates(spark, folder)
     w = Window.partitionBy("experiment_id").orderBy("start_time", "run_id")
     chained = c.select("experiment_id", "run_id", "test_accuracy",
@@ -86,6 +89,7 @@ def _param_int(name: str) -> F.Column:
 
 
 def run_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Params and headline metrics of every training run side by side."""
     runs = read_table(spark, folder, "runs")
     params = read_table(spark, folder, "run_params").groupBy("run_id").agg(
         F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("_pm"))
@@ -104,6 +108,7 @@ def run_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stale_running_runs(spark: SparkSession, folder: str, max_age_ms: int = 86_400_000) -> DataFrame:
+    """Runs still marked running more than a day before the latest run start."""
     runs = read_table(spark, folder, "runs")
     ref = runs.agg(F.max("start_time")).first()[0]
     if ref is None:
@@ -115,6 +120,7 @@ def stale_running_runs(spark: SparkSession, folder: str, max_age_ms: int = 86_40
 
 
 def run_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Run durations per experiment purpose and status."""
     runs = read_table(spark, folder, "runs").where(F.col("end_time").isNotNull())
     exps = read_table(spark, folder, "experiments").select("experiment_id", "name")
     purpose = F.when(F.col("name").rlike(r"_[0-9]{8}_[0-9]{6}$"),
@@ -129,10 +135,12 @@ def run_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Check outcomes with identical re-uploads counted once."""
     return read_table(spark, folder, "check_log").distinct()
 
 
 def check_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure share of logged check outcomes per check and month."""
     c = distinct_checks(spark, folder).withColumn("month", F.trunc("evaluated_at", "month"))
     s = c.groupBy("suite", "check_name", "month").agg(
         F.count(F.lit(1)).alias("n_outcomes"), F.count_if(F.col("priority") == 1).alias("n_failed"),
@@ -143,6 +151,7 @@ def check_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Passed, warning, failed and skipped outcomes per check run and suite."""
     c = distinct_checks(spark, folder)
     p = F.col("priority")
     s = c.groupBy("run_id", "suite").agg(
@@ -159,12 +168,14 @@ def grade(failures: F.Column) -> F.Column:
 
 
 def quality_grade(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade of each check run from its failures over both suites."""
     c = distinct_checks(spark, folder)
     s = c.groupBy("run_id").agg(F.count_if(F.col("priority") == 1).alias("n_failed"))
     return s.select("run_id", F.col("n_failed").cast("bigint"), grade(F.col("n_failed")).alias("grade"))
 
 
 def orphan_run_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of run-keyed tables that point to a run missing from the run table."""
     runs = read_table(spark, folder, "runs").select("run_id").distinct()
     parts = []
     for name in ["run_params", "run_metrics", "run_tags", "check_log", "scoring_log"]:

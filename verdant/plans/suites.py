@@ -47,6 +47,7 @@ def write_outcomes(outcomes: DataFrame, path: str) -> DataFrame:
 
 
 def integrity_outcomes(df: DataFrame) -> DataFrame:
+    """Outcome rows of every integrity check of ``df``."""
     s = IP.SUITE
     svc = I.single_value_columns(df)
     spc = I.special_characters(df, IP.TEXT_COLUMNS)
@@ -91,6 +92,7 @@ def integrity_outcomes(df: DataFrame) -> DataFrame:
 
 
 def validation_outcomes(split: DataFrame) -> DataFrame:
+    """Outcome rows of every train/test check of a split."""
     s = VP.SUITE
     return _union([
         _rows(VP.size_comparison_of(split), s, "size_comparison", None, "ratio"),
@@ -110,6 +112,7 @@ def validation_outcomes(split: DataFrame) -> DataFrame:
 
 
 def integrity_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """All integrity checks of the specimen table, stored as outcome rows."""
     path = shared_path(spark, "tables", folder_tag(folder), "check_outcomes")
     return write_outcomes(integrity_outcomes(specimens(spark, folder)), path).where(F.col("suite") == IP.SUITE)
 
@@ -122,6 +125,7 @@ def persisted_split(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def validation_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """All train/test checks of the persisted stratified split, stored as outcome rows."""
     base = shared_path(spark, "tables", folder_tag(folder))
     split = persisted_split(spark, specimens(spark, folder), f"{base}/split")
     return write_outcomes(validation_outcomes(split), f"{base}/check_outcomes").where(
@@ -183,6 +187,7 @@ def report_rows(pair: DataFrame, roles: dict) -> DataFrame:
 
 
 def drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The drift and data-quality report of the drift pair as long-form rows."""
     roles = {r["column_name"]: r["role"] for r in PP.column_roles(spark, folder).collect()}
     # the pair feeds several sections: checkpoint it once to the shared folder
     pair = DP.drift_pair(spark, folder).checkpoint(eager=True)

@@ -32,10 +32,12 @@ def split_rows(df: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> Dat
 
 
 def specimen_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The stratified split of the labelled specimen rows, all columns kept."""
     return split_rows(specimens(spark, folder))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys, label and side of the seeded stratified 80/20 split."""
     return specimen_split(spark, folder).select("specimen_id", "ingested_at", "target", "split")
 
 
@@ -44,6 +46,7 @@ def _status(cond) -> F.Column:
 
 
 def size_comparison_of(split: DataFrame, min_ratio: float = 0.01) -> DataFrame:
+    """Test rows over train rows; a tiny test side fails."""
     s = split.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
                   F.count_if(F.col("split") == "test").alias("test_rows"))
     ratio = F.try_divide(F.col("test_rows").cast("double"), F.col("train_rows"))
@@ -52,6 +55,7 @@ def size_comparison_of(split: DataFrame, min_ratio: float = 0.01) -> DataFrame:
 
 
 def new_labels_of(split: DataFrame) -> DataFrame:
+    """Labels seen in test rows but never in train rows."""
     per = split.groupBy("target").agg(F.count_if(F.col("split") == "train").alias("_tr"),
                                       F.count_if(F.col("split") == "test").alias("_te"))
     new = (F.col("_tr") == 0) & (F.col("_te") > 0)
@@ -74,6 +78,7 @@ def _test_rows(split: DataFrame) -> DataFrame:
 
 
 def new_categories_of(split: DataFrame, columns: list[str] = CATEGORY_TEXT) -> DataFrame:
+    """Category values of test rows absent from train rows."""
     vals = _stack(split, columns).where(F.col("value").isNotNull())
     per = vals.groupBy("column_name", "value").agg(F.count_if(F.col("split") == "train").alias("_tr"),
                                                    F.count_if(F.col("split") == "test").alias("_te"))
@@ -89,6 +94,7 @@ def new_categories_of(split: DataFrame, columns: list[str] = CATEGORY_TEXT) -> D
 
 
 def string_mismatch_comparison_of(split: DataFrame, columns: list[str] = CATEGORY_TEXT) -> DataFrame:
+    """Test-only spellings of base forms known from train."""
     vals = (_stack(split, columns).where(F.col("value").isNotNull())
             .withColumn("_base", base_form(F.col("value"))).where(F.col("_base") != ""))
     per = vals.groupBy("column_name", "_base", "value").agg(F.count_if(F.col("split") == "train").alias("_tr"),
@@ -105,6 +111,7 @@ def string_mismatch_comparison_of(split: DataFrame, columns: list[str] = CATEGOR
 
 
 def date_leakage_duplicates_of(split: DataFrame) -> DataFrame:
+    """Test rows sharing an exact collection time with a train row."""
     timed = split.where(F.col("collected_at").isNotNull())
     train_times = timed.where(F.col("split") == "train").select("collected_at").distinct()
     # test rows are counted per time before the join, so a hot time is one row
@@ -118,6 +125,7 @@ def date_leakage_duplicates_of(split: DataFrame) -> DataFrame:
 
 
 def date_leakage_overlap_of(split: DataFrame) -> DataFrame:
+    """Test rows collected before the latest train row."""
     timed = split.where(F.col("collected_at").isNotNull())
     mx = timed.where(F.col("split") == "train").agg(F.max("collected_at").alias("max_train_time")).first()[0]
     test = timed.where(F.col("split") == "test")
@@ -130,6 +138,7 @@ def date_leakage_overlap_of(split: DataFrame) -> DataFrame:
 
 
 def index_leakage_of(split: DataFrame) -> DataFrame:
+    """Test rows of specimens that also have a train row."""
     train_ids = split.where(F.col("split") == "train").select("specimen_id").distinct()
     test = split.where(F.col("split") == "test").groupBy("specimen_id").agg(F.count(F.lit(1)).alias("_n"))
     s = (test.join(train_ids.withColumn("_hit", F.lit(True)), "specimen_id", "left")
@@ -141,6 +150,7 @@ def index_leakage_of(split: DataFrame) -> DataFrame:
 
 
 def samples_mix_of(split: DataFrame, threshold: float = 0.05) -> DataFrame:
+    """Test rows equal to a train row in every feature and the label."""
     train = (split.where(F.col("split") == "train").select(*[F.col(c).alias(f"_t_{c}") for c in MIX_COLUMNS])
              .distinct().withColumn("_hit", F.lit(True)))
     # identical test rows are counted once before the join, so repeated rows cannot skew it
@@ -155,6 +165,7 @@ def samples_mix_of(split: DataFrame, threshold: float = 0.05) -> DataFrame:
 
 
 def feature_label_power_change_of(split: DataFrame) -> DataFrame:
+    """Label power of each feature on each side and its change."""
     train = feature_power_of(split.where(F.col("split") == "train")).withColumnRenamed("power", "train_power")
     test = feature_power_of(split.where(F.col("split") == "test")).withColumnRenamed("power", "test_power")
     out = train.join(test, "feature", "full").withColumn("difference", F.col("train_power") - F.col("test_power"))
@@ -163,6 +174,7 @@ def feature_label_power_change_of(split: DataFrame) -> DataFrame:
 
 
 def feature_drift_of(split: DataFrame, threshold: float = 0.2) -> DataFrame:
+    """KS statistic or Cramer's V of each feature between the sides of a split."""
     sided = split.withColumn("side", F.when(F.col("split") == "train", "baseline").otherwise("current"))
     ks = two_sample_distances(numeric_long(sided, MEASUREMENTS), ["feature"]).select(
         "feature", F.lit("ks").alias("method"), F.col("statistic").alias("value"))
@@ -174,6 +186,7 @@ def feature_drift_of(split: DataFrame, threshold: float = 0.2) -> DataFrame:
 
 
 def label_drift_of(split: DataFrame, threshold: float = 0.15) -> DataFrame:
+    """Cramer's V of side against label."""
     cv = A.cramers_v(A.contingency(split, [("split", "target")], []), [])
     return cv.select("value", F.when(F.col("value") >= threshold, "fail").otherwise("pass").alias("status"))
 

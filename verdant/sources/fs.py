@@ -12,11 +12,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename a path; true on success."""
     fs, hsrc = _fs(spark, src)
     _, hdst = _fs(spark, dst)
     return bool(fs.rename(hsrc, hdst))
@@ -30,6 +32,7 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing it."""
     fs, hpath = _fs(spark, path)
     out = fs.create(hpath, True)
     out.write(bytearray(text.encode("utf-8")))
@@ -37,6 +40,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None when it does not exist."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return None
@@ -48,6 +52,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the entries of a folder."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []

@@ -20,11 +20,13 @@ POINTER = "_CURRENT"
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
+    """Name of the current version folder, or None."""
     name = fs.read_text(spark, f"{path}/{POINTER}")
     return name.strip() if name else None
 
 
 def read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of the table, or None when there is none."""
     version = current_version(spark, path)
     if version is None:
         return None

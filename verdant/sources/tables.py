@@ -117,6 +117,7 @@ SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` lives in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -126,4 +127,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def specimens(spark: SparkSession, folder: str) -> DataFrame:
+    """The specimen deliveries with their declared schema."""
     return read_table(spark, folder, "specimens")

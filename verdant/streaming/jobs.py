@@ -64,6 +64,7 @@ def daily_feature_stats_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def streaming_daily_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily statistics stream (idempotent on restart) and return the day results."""
     base = shared_path(spark, "streams", folder_tag(folder), "daily_feature_stats")
     run_daily_feature_stats(spark, folder, base)
     return daily_feature_stats_table(spark, base)
@@ -97,6 +98,7 @@ def online_accuracy_table(spark: SparkSession, base: str, horizon_days: int = FE
 
 
 def streaming_online_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Land both streams (idempotent on restart) and return daily accuracy per model."""
     base = shared_path(spark, "streams", folder_tag(folder), "online_accuracy")
     run_online_accuracy(spark, folder, base)
     return online_accuracy_table(spark, base)
