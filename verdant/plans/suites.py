@@ -64,13 +64,18 @@ def integrity_outcomes(df: DataFrame) -> DataFrame:
     sm = sm_names.join(sm, "column_name", "left").select(
         "column_name", F.coalesce("n", F.lit(0)).alias("n")).withColumn(
         "status", F.when(F.col("n") > 0, "warn").otherwise("pass"))
-    flp = IP.feature_power_of(df).withColumn("status", F.when(F.col("power") >= 0.8, "fail").otherwise("pass"))
-    labelled = df.where(F.col("target").isNotNull())
-    ident = labelled.withColumn("collected_at", F.unix_seconds("collected_at")).withColumn(
-        "_fold", I.fold_of("fold", F.col("specimen_id"), F.unix_micros("ingested_at")))
-    ilp = I.label_power(I.binned_values(ident, ["specimen_id", "collected_at"], [], extra=["target", "_fold"]),
-                        "target", F.col("_fold")).withColumn(
-        "status", F.when(F.col("power") > 0, "fail").otherwise("pass"))
+    # feature and identifier label power share rows, folds and bins: one pass computes both
+    labelled = df.where(F.col("target").isNotNull()).withColumn("_collected_s", F.unix_seconds("collected_at"))
+    labelled = labelled.withColumn("_fold", I.fold_of("fold", F.col("specimen_id"), F.unix_micros("ingested_at")))
+    powers = I.label_power(I.binned_values(labelled, [*MEASUREMENTS, "specimen_id", "_collected_s"],
+                                           IP.POWER_CATEGORIES, extra=["target", "_fold"]),
+                           "target", F.col("_fold"))
+    identifiers = F.col("feature").isin("specimen_id", "_collected_s")
+    flp = powers.where(~identifiers).withColumn("status", F.when(F.col("power") >= 0.8, "fail").otherwise("pass"))
+    ilp = (powers.where(identifiers)
+           .withColumn("feature", F.when(F.col("feature") == "_collected_s", F.lit("collected_at"))
+                       .otherwise(F.col("feature")))
+           .withColumn("status", F.when(F.col("power") > 0, "fail").otherwise("pass")))
     ffc = IP.feature_feature_correlation_of(df)
     dup = I.data_duplicates(df)
     conf = I.conflicting_labels(df, IP.CONFLICT_FEATURES, "target")
