@@ -11,6 +11,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,12 @@ class Coder:
         return self.decode(ids[:half]) + self.decode(ids[half:])
 
 
+@lru_cache(maxsize=1)
+def _coder(ranks: bytes) -> Coder:
+    """One coder a worker process, kept from task to task."""
+    return Coder(ranks)
+
+
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     offsets = np.zeros(len(rows) + 1, dtype=np.int32)
     np.cumsum([len(r) for r in rows], out=offsets[1:])
@@ -104,7 +111,7 @@ def encode(documents: DataFrame, ranks: bytes, text: str = "text", round_trip: b
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def make():
-        coder = Coder(shared.value)
+        coder = _coder(shared.value)
 
         def run(texts: pa.Array) -> list[pa.Array]:
             ids = [coder.encode(t) for t in _texts(texts)]
@@ -119,7 +126,7 @@ def decode(tokenized: DataFrame, ranks: bytes, tokens: str = "tokens") -> DataFr
     shared = tokenized.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = Coder(shared.value)
+        coder = _coder(shared.value)
         for ids in batches:
             yield pa.array([None if i is None else coder.decode(np.array(i, dtype=np.int64)).decode("utf-8", "replace")
                             for i in ids.to_pylist()], pa.string())

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from verdant.llm.batches import with_columns
 
 TOKEN_LIMIT = 512
-#: parts whose counts a task remembers before it starts anew
-REMEMBERED = 500_000
+#: parts whose counts a worker remembers before it starts anew
+REMEMBERED = 1_000_000
 _SPACED = re.compile(r"\s ")
 _BOUNDARY = re.compile(r"(?<=\S)(?= )")
 
@@ -34,6 +35,12 @@ def _splits_at_spaces(model: bytes) -> bool:
             and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in rules["added_tokens"]))
 
 
+@lru_cache(maxsize=1)
+def _counter(name: str, model: bytes) -> Counter:
+    """One counter a worker process, kept from task to task."""
+    return Counter(name, model)
+
+
 class Counter:
     """Counts tokens with the library that the file name's ending stands for."""
 
@@ -80,7 +87,7 @@ def count_tokens(documents: DataFrame, path: str, text: str = "text") -> DataFra
     name = os.path.basename(path)
 
     def make():
-        counter = Counter(name, model.value)
+        counter = _counter(name, model.value)
         return lambda texts: [pa.array(np.array(counter.counts([t or "" for t in texts.to_pylist()]), dtype=np.int64))]
 
     return with_columns(documents, text, "n_tokens long", make)
