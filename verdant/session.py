@@ -1,8 +1,8 @@
 """Session set-up and the shared working folder.
 
 Jobs that persist a split, a model or a result table write below the folder the
-cluster names in ``spark.checkpoint.dir``; that folder must be visible to every
-executor (HDFS, an object store or a shared mount).
+cluster names in ``spark.checkpoint.dir``, or below the warehouse where that is unset;
+the folder must be visible to every executor (HDFS, an object store or a shared mount).
 """
 
 from __future__ import annotations
@@ -31,14 +31,14 @@ def build_session(app_name: str = "verdant", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir``, or one below the session's warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     return root.rstrip("/")
 
 
