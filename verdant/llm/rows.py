@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verdant.session import checkpoint_root
+
 
 def fresh(df: DataFrame, name: str) -> str:
     """A column name that ``df`` does not have yet."""
@@ -29,16 +31,8 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Write an intermediate result to the shared checkpoint folder and read it from there.
-
-    The folder is the one that ``spark.checkpoint.dir`` names; a session without it
-    (a local one) must have set a checkpoint folder itself.
-    """
-    spark: SparkSession = df.sparkSession
-    context = spark.sparkContext
+    """Write an intermediate result to the shared checkpoint folder and read it from there."""
+    context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint()
