@@ -12,19 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdant.llm.rows import column, fresh, numbered, settle
+from verdant.llm.rows import column, fresh, numbered, sent, settle
 
 SHINGLE = 5
 CONTAINMENT = 0.75
 #: items of up to twice this many shingles have a sample of this size, each next size class one more half
 SAMPLE = 32
-#: rows of a lookup table that may be sent to every executor, about 30 MB
-SENT_ROWS = 1_000_000
-
-
-def _sent(table: DataFrame) -> DataFrame:
-    """Let a counted, small table go to every executor; leave a larger one to a shuffled join."""
-    return F.broadcast(table) if table.count() <= SENT_ROWS else table
 
 
 def _shingles(texts: DataFrame) -> DataFrame:
@@ -57,15 +50,15 @@ def find_leaks(documents: DataFrame, items: DataFrame, text: str = "text", item_
     spread: Column = F.when(F.col("size") < F.col("n"), 3 * F.sqrt(F.col("size") * containment * (1 - containment)))
     sketch = settle(ranked.where(F.col("rank") <= F.col("size")).select(
         "item", "shingle", (F.col("size") * containment - F.coalesce(spread, F.lit(0))).alias("need")))
-    candidates = settle(_shingles(texts).join(_sent(sketch), "shingle").groupBy("row", "item", "need")
+    candidates = settle(_shingles(texts).join(sent(sketch), "shingle").groupBy("row", "item", "need")
                         .agg(F.countDistinct("shingle").alias("hits")).where("hits >= need").select("row", "item"))
-    held = texts.join(_sent(candidates.select("row").distinct()), "row", "left_semi")
-    found = (_shingles(held).join(_sent(wanted), "shingle").groupBy("row", "item").agg(F.countDistinct("shingle").alias("hits"))
+    held = texts.join(sent(candidates.select("row").distinct()), "row", "left_semi")
+    found = (_shingles(held).join(sent(wanted), "shingle").groupBy("row", "item").agg(F.countDistinct("shingle").alias("hits"))
              .join(sizes, "item").where(F.col("hits") >= containment * F.col("n"))
              .join(candidates, ["row", "item"], "left_semi"))
     found = settle(found.select("row", "item", (F.col("hits") / F.col("n")).alias("containment")))
     pack = lambda df, drop: F.struct(*[column(df, c) for c in df.columns if c not in drop])
-    return (found.join(_sent(found.select("row").distinct()).join(
+    return (found.join(sent(found.select("row").distinct()).join(
         left.select(column(left, docs).alias("row"), pack(left, {docs, text}).alias("document")), "row"), "row")
         .join(right.select(column(right, tests).alias("item"), pack(right, {tests, item_text}).alias("test")), "item")
         .select("document", F.col("test").alias("item"), "containment"))

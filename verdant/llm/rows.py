@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdant.session import checkpoint_root
 
+#: rows that may be sent to every executor, about 30 MB of ids and hashes
+SENT_ROWS = 1_000_000
+
 
 def fresh(df: DataFrame, name: str) -> str:
     """A column name that ``df`` does not have yet."""
@@ -31,8 +36,17 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Write an intermediate result to the shared checkpoint folder and read it from there."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint()
+    """Write an intermediate result to the shared checkpoint folder and read it from there.
+
+    What reads it starts from files, however long the plan that made them. The files stay in the
+    folder ``steps`` there and may be deleted once no result that rests on them is read any more.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def sent(table: DataFrame) -> DataFrame:
+    """Let a settled table of few, short rows go to every executor; a larger one is joined by a shuffle."""
+    return F.broadcast(table) if table.count() <= SENT_ROWS else table
