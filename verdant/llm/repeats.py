@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdant.llm import words as W
-from verdant.llm.rows import column, fresh, numbered, settle
+from verdant.llm.rows import column, fresh, numbered, sent, settle
 
 WINDOW = 35
 NODE = 8
@@ -91,20 +91,25 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW, node: int = NODE) ->
     """
     edges = texts.mapInArrow(lambda it: (out for b in it for out in _edges(b, window, node)),
                              "node long, edge long, row long, first int, last int")
-    again = edges.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
-    edges = settle(edges.join(again, "node", "left_semi"))
-    kinds = settle(edges.groupBy("node", "edge").agg(F.count("*").alias("copies"),
+    again = (edges.groupBy("node").agg(F.count("*").alias("n"), F.min("edge").alias("lo"), F.max("edge").alias("hi"))
+             .where("n > 1").select("node", (F.col("lo") != F.col("hi")).alias("branching")))
+    edges = settle(edges.join(again, "node"))
+    # a node with a single edge is the inside of a path: all its windows repeat
+    whole = edges.where("NOT branching")
+    forks = edges.where("branching")
+    kinds = settle(forks.groupBy("node", "edge").agg(F.count("*").alias("copies"),
                                                      F.min(F.struct("row", "first", "last")).alias("example")))
-    whole = edges.join(kinds.where("copies > 1").select("node", "edge"), ["node", "edge"], "left_semi")
-    branching = (kinds.groupBy("node").agg(F.count("*").alias("n"), F.min("copies").alias("least"))
-                 .where("n > 1 AND least = 1").select("node"))
-    examples = (kinds.join(branching, "node", "left_semi").select("example.*", (F.col("copies") == 1).alias("single"))
-                .groupBy("row").agg(F.collect_list(F.struct("first", "last", "single")).alias("examples")))
+    whole = whole.select("row", "first", "last").unionByName(
+        forks.join(kinds.where("copies > 1").select("node", "edge"), ["node", "edge"], "left_semi").select("row", "first", "last"))
+    unsure = kinds.groupBy("node").agg(F.min("copies").alias("least")).where("least = 1").select("node")
+    examples = settle(kinds.join(unsure, "node", "left_semi").select("example.*", (F.col("copies") == 1).alias("single"))
+                      .groupBy("row").agg(F.collect_list(F.struct("first", "last", "single")).alias("examples")))
+    texts = texts.join(sent(examples.select("row")), "row", "left_semi")
     windows = settle(texts.join(examples, "row").select("row", "text", "examples").mapInArrow(
         lambda it: (out for b in it for out in _windows(b, window)), "words long, row long, first int, single boolean"))
     twice = windows.groupBy("words").agg(F.count("*").alias("n")).where("n > 1").select("words")
     parts = windows.where("single").join(twice, "words", "left_semi").select("row", "first", F.col("first").alias("last"))
-    return whole.select("row", "first", "last").unionByName(parts).select(
+    return whole.unionByName(parts).select(
         "row", "first", (F.col("last") + window).alias("end"))
 
 
