@@ -23,7 +23,9 @@ from verdant.llm.words import byte_view
 
 SAMPLE = 20_000
 VOTERS = 512
-LEAST_LEAN = 2.5
+LEAST_LEAN = 2.0
+#: correlation within a class from which on voters count as repeating each other
+REPEATING = 0.3
 THRESHOLD = 0.3
 SHORTEST, LONGEST = 4, 7
 _LETTER = np.zeros(256, dtype=bool)
@@ -109,28 +111,28 @@ class Voters:
         return np.divmod(np.unique(np.concatenate(found)), max(1, len(self.codes)))
 
 
-def label_model(votes: np.ndarray, rates: np.ndarray, share: float, rounds: int = 10) -> np.ndarray:
-    """Probability of each text to be toxic, from the votes (texts by voters) alone.
+def label_model(votes: np.ndarray, rates: np.ndarray, share: float, rounds: int = 5) -> np.ndarray:
+    """Probability of each text to be toxic, from the votes (texts by voters).
 
     ``rates`` (2 by voters) starts the estimate of how often each voter votes in clean and in toxic
-    texts and stays in it with the weight of 50 texts. A voter whose votes go with those of others,
+    texts; where a voter is silent, it says nothing. The start keeps the weight of four times as many texts, for without that hold the classes drift
+    towards texts with many and with few votes. A voter whose votes go with those of others,
     beyond what the class explains, counts for less.
     """
-    start, toxic, weight = rates, np.full(len(votes), share), np.ones(votes.shape[1])
+    start, held, toxic, weight = rates, 4 * len(votes) * np.array([[1 - share], [share]]), np.full(len(votes), share), np.ones(votes.shape[1])
     for _ in range(rounds):
-        gain = np.log(rates[1] / rates[0]) * weight
-        loss = np.log((1 - rates[1]) / (1 - rates[0])) * weight
-        odds = np.log(share / (1 - share)) + votes @ (gain - loss) + loss.sum()
+        odds = np.log(share / (1 - share)) + votes @ (np.log(rates[1] / rates[0]) * weight)
         toxic = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         both = np.stack([1 - toxic, toxic])
-        rates = np.clip((both @ votes + 50 * start) / (both.sum(axis=1, keepdims=True) + 50), 1e-5, 1 - 1e-5)
+        rates = np.clip((both @ votes + held * start) / (both.sum(axis=1, keepdims=True) + held), 1e-5, 1 - 1e-5)
         rest = votes - np.outer(1 - toxic, rates[0]) - np.outer(toxic, rates[1])
         spread = np.sqrt((rest ** 2).sum(axis=0)) + 1e-9
-        weight = 1 / np.maximum(1, np.maximum(0, rest.T @ rest / np.outer(spread, spread)).sum(axis=0))
+        alike = rest.T @ rest / np.outer(spread, spread)
+        weight = 1 / np.maximum(1, np.where(alike > REPEATING, alike, 0).sum(axis=0))
     return toxic
 
 
-def linear_model(votes: np.ndarray, target: np.ndarray, rounds: int = 12, penalty: float = 0.5) -> np.ndarray:
+def linear_model(votes: np.ndarray, target: np.ndarray, rounds: int = 12, penalty: float = 0.05) -> np.ndarray:
     """Weights of a logistic regression on the votes and a constant (last), fitted to probabilities."""
     x = np.column_stack([votes, np.ones(len(votes))])
     weights, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
@@ -175,7 +177,8 @@ def fit(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str =
     if not clean or not toxic:
         return Model(Voters(np.zeros(0, np.uint64)), np.array([np.log(share / (1 - share))]))
     a, b = F.col("toxic") + 0.5, F.col("clean") + 0.5
-    lean = F.abs(F.log(a / b * (clean + 1) / (toxic + 1))) / F.sqrt(1 / a + 1 / b)
+    # how far the odds lean at least, two standard errors from the estimate
+    lean = F.abs(F.log(a / b * (clean + 1) / (toxic + 1))) - 2 * F.sqrt(1 / a + 1 / b)
     stem = (texts.mapInArrow(_leanings, "stem long, clean long, toxic long").groupBy("stem")
             .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
             .withColumn("lean", lean).where(F.col("lean") >= LEAST_LEAN).orderBy(F.desc("lean"), "stem").limit(VOTERS).collect())
