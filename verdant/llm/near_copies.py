@@ -6,8 +6,9 @@ Every bucket hashes the whole set anew, because short texts would leave the buck
 hash empty. Texts that agree on a band of five registers are compared: first by the share of equal
 registers, corrected for those equal by chance, then on their full sets.
 
-Equal sets are merged before any comparison. Within a band, texts are compared with a few pivots
-first; more pivots follow only while the texts of the band still belong to different groups. That
+Equal sets are merged before any comparison. Within a band, all texts are first compared with a few
+pivots, which joins the copies of one text at little cost. Where the texts of a band still belong to
+different groups, their registers are compared block by block, and only likely pairs come out. That
 finds every link between groups without listing all pairs of a large group.
 """
 
@@ -22,13 +23,16 @@ from pyspark.sql import functions as F
 
 from verdant.llm import words as W
 from verdant.llm.components import components
-from verdant.llm.rows import column, fresh, numbered, settle
+from verdant.llm.rows import column, fresh, numbered, sent, settle
 
 SHINGLE = 5
 SIMILARITY = 0.75
 BANDS, BAND = 40, 5
 REGISTERS = BANDS * BAND
-PIVOTS = 4
+PIVOTS = 3
+BLOCK = 256
+#: estimates from here on are checked exactly: four standard deviations below the similarity
+LIKELY = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 _FACTORS = W.mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 _MANTISSA = 10
 #: chance that two registers of unrelated sets agree: same leading zeros (1/3) and same mantissa
@@ -91,12 +95,33 @@ def _sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
                                          names=["row", "shingles"])
 
 
+def _corrected(equal: np.ndarray) -> np.ndarray:
+    """Jaccard estimate from the number of equal registers, corrected for collisions."""
+    return np.maximum(0, (equal / REGISTERS - _BY_CHANCE) / (1 - _BY_CHANCE))
+
+
+def _registers(packed: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), ">u2").reshape(len(packed), REGISTERS)
+
+
 def _estimate(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Jaccard estimate from two columns of registers, corrected for collisions."""
-    equal = [np.count_nonzero(np.frombuffer(x, ">u2") == np.frombuffer(y, ">u2"))
-             for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)]
-    share = np.array(equal, dtype=np.float64) / REGISTERS
-    return pa.array(np.maximum(0, (share - _BY_CHANCE) / (1 - _BY_CHANCE)))
+    """Similarity of two columns of registers, row by row."""
+    return pa.array(_corrected((_registers(a) == _registers(b)).sum(axis=1)))
+
+
+def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The pairs of likely copies between two blocks of texts that belong to different groups so far."""
+    out = []
+    for x, y in zip(left, right, strict=True):
+        (a, b), (ra, rb) = ([v.field(f).to_numpy() for v in (x.values, y.values)] for f in ("node", "root"))
+        mine, yours = (_registers(v.values.field("registers")) for v in (x, y))
+        found, same = [], len(a) == len(b) and bool((a == b).all())
+        for i in range(len(a)):
+            other = np.flatnonzero((rb != ra[i]) & (b > a[i] if same else True))
+            near = other[_corrected((yours[other] == mine[i]).sum(axis=1)) >= LIKELY]
+            found += [{"a": min(a[i], j), "b": max(a[i], j)} for j in b[near]]
+        out.append(found)
+    return pa.array(out, pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64()})))
 
 
 def _common(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -114,54 +139,45 @@ def _links(texts: DataFrame, classes: DataFrame) -> DataFrame | None:
     bands = classes.select("node", "n", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.substring("registers", i * (2 * BAND) + 1, F.lit(2 * BAND)))))
     bands = bands.select(F.xxhash64("pos", "col").alias("band"), "node", "n", F.xxhash64("node").alias("lot"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("m"), F.min("lot").alias("least")).where("m > 1")
-    # a text becomes a pivot in turn: about four of a band at first, then eight times as many each turn
-    draw = (F.col("lot") / 2.0**64 + 0.5) * F.col("m") / PIVOTS
-    turn = F.when((F.col("lot") == F.col("least")) | (draw <= 1), 0).otherwise(F.ceil(F.log(8.0, draw))).cast("int")
-    members = settle(bands.join(shared, "band").select("band", "node", "n", turn.alias("turn")))
+    shared = bands.groupBy("band").agg(F.count("*").alias("m")).where("m > 1")
+    members = settle(bands.join(shared, "band"))
     if members.isEmpty():
         return None
-    nodes = members.select("node").distinct()
-    sets = settle(texts.join(nodes, texts["row"] == nodes["node"], "left_semi").select("row", "text").mapInArrow(
+    # the text whose bands are the fullest is closest to what the copies of a band come from
+    crowd = members.groupBy("node").agg(F.sum("m").alias("crowd"))
+    centre = members.join(crowd, "node").groupBy("band").agg(F.max(F.struct("crowd", "node")).node.alias("centre"))
+    chosen = (F.col("node") == F.col("centre")) | ((F.col("lot") / 2.0**64 + 0.5) * F.col("m") <= PIVOTS)
+    members = settle(members.join(centre, "band").select("band", "m", "node", "n", chosen.alias("pivot")))
+    nodes = settle(members.select("node").distinct())
+    sets = settle(texts.join(sent(nodes), texts["row"] == nodes["node"], "left_semi").select("row", "text").mapInArrow(
         lambda it: (out for b in it for out in _sets(b)), "row long, shingles binary"))
     registers = settle(classes.join(nodes, "node", "left_semi").select("node", "registers"))
-    last = members.agg(F.max("turn")).first()[0]
-    margin = 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
-    groups = None
-    for now in range(last + 1):
-        if groups is None:
-            placed = members.withColumn("root", F.col("node"))
-        else:
-            placed = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            split = placed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi")
-            placed = settle(placed.where(F.col("turn") >= now).join(split.select("band"), "band", "left_semi"))
-        pivots = placed.where(F.col("turn") == now).select(
-            "band", F.col("node").alias("p"), F.col("n").alias("pn"), F.col("root").alias("p_root"))
-        # a member that is a pivot of this turn too meets each other pivot once
-        pairs = (placed.where(F.col("turn") >= now).join(pivots, "band")
-                 .where("root != p_root AND (turn > %d OR node < p)" % now)
-                 .where(F.least("n", "pn") >= SIMILARITY * F.greatest("n", "pn"))
-                 .select(F.least("node", "p").alias("a"), F.greatest("node", "p").alias("b")).distinct())
-        likeness = F.arrow_udf(_estimate, "double")("ra", "rb")
-        pairs = (pairs.join(registers.toDF("a", "ra"), "a").join(registers.toDF("b", "rb"), "b")
-                 .where(likeness >= SIMILARITY - margin).select("a", "b"))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
         both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
         both = both.select("a", "b", F.arrow_udf(_common, "long")("sa", "sb").alias("i"),
                            ((F.length("sa") + F.length("sb")) / 8).cast("long").alias("both"))
-        links = settle(both.where(F.col("i") >= SIMILARITY * (F.col("both") - F.col("i"))).select("a", "b"))
-        if links.isEmpty():
-            continue
-        if groups is None:
-            groups = components(links)
-            continue
-        at = groups.toDF("node", "root")
-        joined = (links.join(at.toDF("a", "ra"), "a", "left").join(at.toDF("b", "rb"), "b", "left")
-                  .select(F.coalesce("ra", "a").alias("a"), F.coalesce("rb", "b").alias("b")))
-        merged = components(joined).toDF("root", "to")
-        old = at.unionByName(joined.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-                             .join(at, "node", "left_anti").withColumn("root", F.col("node")))
-        groups = settle(old.join(merged, "root", "left").select("node", F.coalesce("to", "root").alias("root")).distinct())
-    return groups
+        return settle(both.where(F.col("i") >= SIMILARITY * (F.col("both") - F.col("i"))).select("a", "b"))
+
+    pivots = members.where("pivot").select("band", F.col("node").alias("p"), F.col("n").alias("pn"))
+    pairs = (members.join(pivots, "band").where("node != p")
+             .where(F.least("n", "pn") >= SIMILARITY * F.greatest("n", "pn"))
+             .select(F.least("node", "p").alias("a"), F.greatest("node", "p").alias("b")).distinct())
+    likeness = F.arrow_udf(_estimate, "double")("ra", "rb")
+    pairs = (pairs.join(registers.toDF("a", "ra"), "a").join(registers.toDF("b", "rb"), "b")
+             .where(likeness >= LIKELY).select("a", "b"))
+    links = confirmed(pairs)
+    groups = components(links)
+
+    placed = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = placed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi AND hi IS NOT NULL")
+    placed = placed.where("m > 2").join(split.select("band"), "band", "left_semi").join(registers, "node")
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("m") / BLOCK)).alias("block")
+    blocks = settle(placed.groupBy("band", block).agg(F.collect_list(F.struct("node", "root", "registers")).alias("texts")))
+    met = blocks.toDF("band", "i", "left").join(blocks.toDF("band", "j", "right"), "band").where("i <= j")
+    alike = F.arrow_udf(_alike, "array<struct<a:long,b:long>>")("left", "right")
+    more = confirmed(met.select(F.explode(alike).alias("pair")).select("pair.*").distinct())
+    return groups if more.isEmpty() else components(links.unionByName(more))
 
 
 def near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
