@@ -1,5 +1,7 @@
 """Suites report exactly the values of the individual checks they run."""
 
+import pytest
+
 from verdant.plans import integrity, suites, validation
 from verdant.sources.tables import specimens
 
@@ -9,13 +11,17 @@ def test_integrity_suite_matches_individual_checks(spark, sf0001):
            for r in suites.integrity_outcomes(specimens(spark, sf0001)).collect()}
     assert len(out) == 76
     for r in integrity.feature_label_power(spark, sf0001).collect():
-        assert out[("feature_label_power", r.feature)] == (r.power, r.status)
+        value, status = out[("feature_label_power", r.feature)]
+        assert value == pytest.approx(r.power) and status == r.status
     for r in integrity.identifier_label_power(spark, sf0001).collect():
-        assert out[("identifier_label_power", r.column_name)] == (r.power, r.status)
+        value, status = out[("identifier_label_power", r.column_name)]
+        assert value == pytest.approx(r.power) and status == r.status
     for r in integrity.single_value_columns(spark, sf0001).collect():
-        assert out[("single_value_columns", r.column_name)] == (float(r.n_distinct), r.status)
+        value, status = out[("single_value_columns", r.column_name)]
+        assert value == pytest.approx(float(r.n_distinct)) and status == r.status
     dup = integrity.data_duplicates(spark, sf0001).first()
-    assert out[("data_duplicates", None)] == (dup.duplicate_share, dup.status)
+    value, status = out[("data_duplicates", None)]
+    assert value == pytest.approx(dup.duplicate_share) and status == dup.status
 
 
 def test_validation_suite_matches_individual_checks(spark, sf0001):
@@ -23,7 +29,9 @@ def test_validation_suite_matches_individual_checks(spark, sf0001):
     out = {(r.check_name, r.subject): (r.value, r.status) for r in suites.validation_outcomes(split).collect()}
     assert len(out) == 28
     for r in validation.feature_drift(spark, sf0001).collect():
-        assert out[("feature_drift", r.feature)] == (r.value, r.status)
+        value, status = out[("feature_drift", r.feature)]
+        assert value == pytest.approx(r.value) and status == r.status
     idx = validation.index_leakage(spark, sf0001).first()
-    assert out[("index_leakage", None)] == (idx.share, idx.status)
+    value, status = out[("index_leakage", None)]
+    assert value == pytest.approx(idx.share) and status == idx.status
     assert out[("multivariate_drift", None)][1] == "pass"

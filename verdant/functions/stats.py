@@ -114,16 +114,21 @@ def _erf_series(x: pd.Series) -> pd.Series:
     return _series(math.erf, x)
 
 
-def ks_pvalue(lam: Column, terms: int = 100) -> Column:
-    """Kolmogorov tail as a JVM expression: a fold over the first ``terms`` terms."""
+def ks_pvalue(lam: Column) -> Column:
+    """Kolmogorov tail as a JVM expression.
+
+    The usual series converges slowly near 0, where its transformed twin is exact after a few terms.
+    """
     x = lam.cast("double")
-    total = F.aggregate(
-        F.sequence(F.lit(1), F.lit(terms)), F.lit(0.0),
-        lambda acc, k: acc + F.when(k % 2 == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
-        * F.exp(F.lit(-2.0) * k * k * x * x))
+    terms = F.sequence(F.lit(1), F.lit(20))
+    high = 2 * F.aggregate(terms, F.lit(0.0), lambda acc, k: acc + F.when(k % 2 == 1, 1.0).otherwise(-1.0)
+                           * F.exp(-2.0 * k * k * x * x))
+    odd = lambda k: (2 * k - 1) * (2 * k - 1)
+    low = 1 - math.sqrt(2 * math.pi) / x * F.aggregate(
+        terms, F.lit(0.0), lambda acc, k: acc + F.exp(-odd(k) * (math.pi ** 2 / 8) / (x * x)))
     return (F.when(x.isNull() | F.isnan(x), F.lit(None).cast("double"))
-            .when(x <= 0, F.lit(1.0))
-            .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.lit(2.0) * total))))
+            .when(x <= 1e-6, F.lit(1.0))
+            .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.when(x < 1, low).otherwise(high)))))
 
 
 def chi2_pvalue(stat: Column, dof: Column) -> Column:

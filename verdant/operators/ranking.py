@@ -92,7 +92,8 @@ def _candidates(base: DataFrame, states: list[_State], m: int, group_type: T.Dat
         rows = [(s.group, s.comp, s.lo, s.hi, _width(s.lo, s.hi, buckets), [int(v) for v in s.prefix])
                 for s in states]
         params = base.sparkSession.createDataFrame(rows, schema)
-        with_params = base.join(F.broadcast(params), "_rg")
+        params = params.withColumnRenamed("_rg", "_pg")
+        with_params = base.join(F.broadcast(params), F.col("_rg").eqNullSafe(F.col("_pg"))).drop("_pg")
     comp = F.element_at(keys, F.col("_c") + 1)
     return (with_params
             .where((F.slice(keys, 1, F.col("_c")) == F.col("_pre"))
@@ -289,7 +290,9 @@ def flag_first_k(df: DataFrame, keys: list[Column], k_for: Callable[[dict], dict
             "_copies": _by_group(states, lambda s: s.copies, T.LongType()),
         }).withColumn("_key", key_struct)
     else:
-        tagged = grouped.join(F.broadcast(lookup), "_rg", "left").withColumn("_key", key_struct)
+        lookup = lookup.withColumnRenamed("_rg", "_lg")
+        tagged = (grouped.join(F.broadcast(lookup), F.col("_rg").eqNullSafe(F.col("_lg")), "left").drop("_lg")
+                  .withColumn("_key", key_struct))
     at_cut = (F.col("_mode") == "cut") & (F.col("_key") == F.col("_cut"))
     plain = (F.when(F.col("_mode") == "all", True)
              .when(F.col("_mode") == "cut",
@@ -317,7 +320,9 @@ def flag_first_k(df: DataFrame, keys: list[Column], k_for: Callable[[dict], dict
         T.StructField("_m0", T.LongType()),
     ])
     off = df.sparkSession.createDataFrame(offsets, off_schema)
-    numbered = (copies.join(F.broadcast(off), ["_rg", "_pid"])
+    off = off.toDF("_og", "_op", "_off", "_m0")
+    numbered = (copies.join(F.broadcast(off), F.col("_rg").eqNullSafe(F.col("_og")) & (F.col("_pid") == F.col("_op")))
+                .drop("_og", "_op")
                 .withColumn(flag, (F.col("_off") + F.col("_mid") - F.col("_m0")) < F.col("_take"))
                 .drop("_pid", "_mid", "_off", "_m0"))
     return rest.unionByName(numbered).drop(*helper)

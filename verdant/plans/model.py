@@ -145,11 +145,13 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_forest(split)
     path = shared_path(spark, "models", folder_tag(folder), f"roundtrip-{uuid.uuid4().hex}")
     model.write().save(path)
-    # a new session has its own SQL state; the reloaded model reads only the saved files
-    spark.newSession()
-    reloaded = PipelineModel.load(path)
+    # the other session shares no SQL state with this one and knows the model only from its files
+    other = spark.newSession()
+    reloaded = PipelineModel.read().session(other).load(path)
     test = complete(split.where(F.col("split") == "test")).select("specimen_id", "ingested_at", *MEASUREMENTS)
     before = predict(model, test).select("specimen_id", "ingested_at", F.col("prediction").alias("prediction_before"))
-    after = predict(reloaded, test).select("specimen_id", "ingested_at",
-                                           F.col("prediction").alias("prediction_after"))
+    test.write.parquet(f"{path}-rows")
+    predict(reloaded, other.read.parquet(f"{path}-rows")).select(
+        "specimen_id", "ingested_at", F.col("prediction").alias("prediction_after")).write.parquet(f"{path}-scores")
+    after = spark.read.parquet(f"{path}-scores")
     return before.join(after, ["specimen_id", "ingested_at"])

@@ -48,6 +48,16 @@ def labelled_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return attach_label(scores, latest_feedback(spark, folder), ["score_id"])
 
 
+def label_delay_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model and week of scoring, the share of predictions with feedback within 7, 14 and 30 days."""
+    first = read_table(spark, folder, "feedback").groupBy("score_id").agg(F.min("received_at").alias("first"))
+    scores = distinct_scores(spark, folder).select("score_id", "run_id", "scored_at").join(first, "score_id", "left")
+    week = F.to_date(F.date_trunc("week", "scored_at")).alias("week")
+    share = lambda days: (F.count_if(F.col("first") <= F.col("scored_at") + F.expr(f"INTERVAL {24 * days} HOURS"))
+                          / F.count("*")).alias(f"share_{days}d")
+    return scores.groupBy("run_id", week).agg(F.count("*").alias("n_scored"), share(7), share(14), share(30))
+
+
 def feedback_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Latest feedback per logged prediction, merged into a persistent table keyed by score_id."""
     path = shared_path(spark, "tables", folder_tag(folder), "labelled_predictions")

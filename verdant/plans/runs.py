@@ -47,10 +47,11 @@ def run_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_record_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Run records, appended to a persistent run-record table for runs not yet recorded."""
+    """Current run records; runs seen for the first time are also appended to a persistent table."""
     path = shared_path(spark, "tables", folder_tag(folder), "run_records")
-    stored = append_new(spark, path, run_records(spark, folder), ["run_id"])
-    return stored.join(read_table(spark, folder, "runs").select("run_id"), "run_id", "left_semi")
+    records = run_records(spark, folder)
+    append_new(spark, path, records, ["run_id"])
+    return records
 
 
 def _candidates(spark: SparkSession, folder: str) -> DataFrame:

@@ -203,16 +203,12 @@ def multivariate_drift_of(split: DataFrame, threshold: float = 0.25, holdout: fl
     fit_rows = data.where(F.col("_u") >= holdout)
     held = data.where(F.col("_u") < holdout)
     idx_model = Pipeline(stages=indexers).fit(fit_rows)
-    def prep(frame):
-        out = idx_model.transform(frame)
-        for c in POWER_CATEGORIES:
-            out = out.withColumn(f"_{c}_num", F.col(f"_{c}_ix") + F.lit(0.0))
-        return out
-    assembler = VectorAssembler(inputCols=[*MEASUREMENTS, *[f"_{c}_num" for c in POWER_CATEGORIES]],
+    assembler = VectorAssembler(inputCols=[*MEASUREMENTS, *[f"_{c}_ix" for c in POWER_CATEGORIES]],
                                 outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(maxDepth=2, maxIter=10, seed=seed)
-    model = Pipeline(stages=[assembler, gbt]).fit(prep(fit_rows))
-    scored = model.transform(prep(held))
+    categories = max(len(stage.labels) + 1 for stage in idx_model.stages)
+    gbt = GBTClassifier(maxDepth=2, maxIter=10, seed=seed, maxBins=max(32, categories))
+    model = Pipeline(stages=[assembler, gbt]).fit(idx_model.transform(fit_rows))
+    scored = model.transform(idx_model.transform(held))
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
     score = max(2 * auc - 1, 0.0)
     return spark.createDataFrame([(float(auc), float(score), "fail" if score >= threshold else "pass")],

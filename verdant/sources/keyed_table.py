@@ -1,7 +1,7 @@
 """A keyed, versioned Parquet table with idempotent latest-wins merges.
 
-Each merge writes a complete new version folder and then switches a small pointer
-file to it, so readers see either the old or the new version, never a partial
+Each merge writes a complete new version folder and then a small pointer file under
+the next number. The highest pointer counts and none is ever removed, so readers see either the old or the new version, never a partial
 one, and re-running a merge with rows already merged yields identical content.
 The latest row per key is chosen with ``max_by`` over the ordering columns, which
 aggregates partially on the map side, so a hot key does not overload one task.
@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 
 from verdant.sources import fs
 
-POINTER = "_CURRENT"
+POINTER = "_CURRENT-"
+
+
+def _pointers(spark: SparkSession, path: str) -> list[str]:
+    return [n for n in fs.list_names(spark, path) if n.startswith(POINTER) and not n.endswith(".tmp")]
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Name of the current version folder, or None."""
-    name = fs.read_text(spark, f"{path}/{POINTER}")
-    return name.strip() if name else None
+    names = _pointers(spark, path)
+    return fs.read_text(spark, f"{path}/{names[-1]}").strip() if names else None
 
 
 def read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -48,8 +52,8 @@ def merge(spark: SparkSession, path: str, rows: DataFrame, key: list[str], order
     merged = latest_per_key(combined, key, order)
     version = f"v-{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(f"{path}/{version}")
-    fs.write_text(spark, f"{path}/{POINTER}.tmp", version)
-    if fs.exists(spark, f"{path}/{POINTER}"):
-        fs.remove_own(spark, f"{path}/{POINTER}")
-    fs.rename(spark, f"{path}/{POINTER}.tmp", f"{path}/{POINTER}")
+    names = _pointers(spark, path)
+    pointer = f"{path}/{POINTER}{int(names[-1].removeprefix(POINTER)) + 1 if names else 1:012d}"
+    fs.write_text(spark, f"{pointer}.tmp", version)
+    fs.rename(spark, f"{pointer}.tmp", pointer)
     return spark.read.parquet(f"{path}/{version}")

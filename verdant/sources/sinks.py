@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdant.sources import fs
@@ -16,12 +17,18 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"
 
 
 # Nulls are written as this unquoted marker so that they stay distinct from empty text.
+# Text that equals it, with any number of backslashes, gets one more when written.
 NULL_MARK = "\\N"
 
 
+def _marked(df: DataFrame, pattern: str, change) -> DataFrame:
+    return df.withColumns({f.name: F.when(F.col(f"`{f.name}`").rlike(pattern), change(F.col(f"`{f.name}`")))
+                          .otherwise(F.col(f"`{f.name}`")) for f in df.schema if isinstance(f.dataType, T.StringType)})
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with CSV files that keep nulls, empty text, quotes and line breaks."""
-    writer = df.write.mode("overwrite")
+    writer = _marked(df, r"\A\\+N\z", lambda c: F.concat(F.lit("\\"), c)).write.mode("overwrite")
     for k, v in CSV_OPTIONS.items():
         if v is not None:
             writer = writer.option(k, v)
@@ -34,7 +41,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     for k, v in CSV_OPTIONS.items():
         if v is not None:
             reader = reader.option(k, v)
-    return reader.option("nullValue", NULL_MARK).option("emptyValue", "").option("nanValue", "NaN").csv(path)
+    rows = reader.option("nullValue", NULL_MARK).option("emptyValue", "").option("nanValue", "NaN").csv(path)
+    return _marked(rows, r"\A\\{2,}N\z", lambda c: F.substring(c, 2, 1 << 30))
 
 
 def load_or_materialize(spark: SparkSession, path: str, build: DataFrame) -> DataFrame:

@@ -15,9 +15,11 @@ g AS (SELECT st, feature, sum(nb) OVER w0 AS n, sum(nc) OVER w0 AS m,
 d AS (SELECT st, feature, any_value(n) AS n, any_value(m) AS m, max(gap) AS statistic FROM g GROUP BY ALL
       HAVING any_value(n) >= 50 AND any_value(m) >= 50),
 l AS (SELECT *, statistic * sqrt(n * m / (n + m)) AS lam FROM d),
-p AS (SELECT st, feature, CASE WHEN lam <= 0 THEN 1.0 ELSE
-        greatest(0.0, least(1.0, 2 * (SELECT sum(CASE WHEN k % 2 = 1 THEN 1 ELSE -1 END * exp(-2 * k * k * lam * lam))
-                                       FROM range(1, 101) r(k)))) END AS p_value FROM l)
+p AS (SELECT st, feature, CASE WHEN lam <= 1e-6 THEN 1.0
+        WHEN lam < 1 THEN greatest(0.0, least(1.0, 1 - sqrt(2 * pi()) / lam * (
+          SELECT sum(exp(-(2 * k - 1) * (2 * k - 1) * pi() * pi() / (8 * lam * lam))) FROM range(1, 21) r(k))))
+        ELSE greatest(0.0, least(1.0, 2 * (SELECT sum(CASE WHEN k % 2 = 1 THEN 1 ELSE -1 END * exp(-2 * k * k * lam * lam))
+                                           FROM range(1, 21) r(k)))) END AS p_value FROM l)
 SELECT st AS station_code, feature, n::BIGINT AS n_baseline, m::BIGINT AS n_current, statistic, p_value,
        p_value < 0.05 AS drifted
 FROM l JOIN p USING (st, feature)

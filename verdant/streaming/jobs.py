@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from verdant.operators.distribution import finite
 from verdant.plans.monitoring import folder_tag
 from verdant.session import shared_path
-from verdant.sources import keyed_table
+from verdant.sources import fs, keyed_table
 from verdant.sources.tables import FEEDBACK, MEASUREMENTS, SCORING_LOG, SPECIMENS
 
 LATE_DAYS = 7
@@ -23,8 +23,11 @@ FEEDBACK_DAYS = 30
 
 def read_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int = 1) -> DataFrame:
     """A file stream of one table (``<folder>/<name>.parquet``) with its declared schema."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files).parquet(folder))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    path = f"{folder}/{name}.parquet"
+    if fs.is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def _batch_writer(path: str):
