@@ -8,8 +8,9 @@ registers, corrected for those equal by chance, then on their full sets.
 
 Equal sets are merged before any comparison. Within a band, all texts are first compared with a few
 pivots, which joins the copies of one text at little cost. Where the texts of a band still belong to
-different groups, their registers are compared block by block, and only likely pairs come out. That
-finds every link between groups without listing all pairs of a large group.
+different groups, their registers are compared block by block to see which groups are near each other.
+The full sets of near groups are then compared block by block as well, and only links that join two
+groups come out. That finds every link between groups without listing all pairs of a large group.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ SIMILARITY = 0.75
 BANDS, BAND = 40, 5
 REGISTERS = BANDS * BAND
 PIVOTS = 3
-BLOCK = 256
+#: texts that are compared at a time, and bytes of their sets
+BLOCK, BLOCK_BYTES = 256, 1 << 24
 #: estimates from here on are checked exactly: four standard deviations below the similarity
 LIKELY = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 _FACTORS = W.mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -109,21 +111,52 @@ def _estimate(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(_corrected((_registers(a) == _registers(b)).sum(axis=1)))
 
 
+def _joining(node: np.ndarray, root: np.ndarray, registers: np.ndarray, block: np.ndarray,
+             sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Links that join the groups among which some texts are likely copies, or true ones where ``sets`` are given.
+
+    Texts of one group are not compared, nor are groups that a link has already joined. If the texts
+    come from two blocks, only those of different blocks are compared.
+    """
+    label, links, across = root.copy(), [], len(block) > 0 and block.min() != block.max()
+    for i in range(len(node)):
+        other = np.flatnonzero(label[i + 1:] != label[i]) + i + 1
+        if across:
+            other = other[block[other] != block[i]]
+        near = other[_corrected((registers[other] == registers[i]).sum(axis=1)) >= LIKELY]
+        if sets is not None and len(near):
+            size = np.array([len(sets[j]) for j in near])
+            values = np.concatenate([sets[j] for j in near])
+            at = np.minimum(np.searchsorted(sets[i], values), len(sets[i]) - 1)
+            both = np.add.reduceat((sets[i][at] == values).astype(np.int64), np.cumsum(size) - size)
+            near = near[both >= SIMILARITY * (size + len(sets[i]) - both)]
+        for j in near[np.unique(label[near], return_index=True)[1]]:
+            links.append((int(node[i]), int(node[j])))
+            label[label == label[j]] = label[i]
+    return links
+
+
 def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
-    """The pairs of likely copies between two blocks of texts that belong to different groups so far."""
+    """Links between groups with likely copies, for pairs of blocks of texts."""
     out = []
     for x, y in zip(left, right, strict=True):
-        (a, b), (ra, rb) = ([v.field(f).to_numpy() for v in (x.values, y.values)] for f in ("node", "root"))
-        mine, yours = (_registers(v.values.field("registers")) for v in (x, y))
-        found, same = [], len(a) == len(b) and bool((a == b).all())
-        for i in range(len(a)):
-            other = np.flatnonzero((rb != ra[i]) & (b > a[i] if same else True))
-            near = other[_corrected((yours[other] == mine[i]).sum(axis=1)) >= LIKELY]
-            found += [{"a": min(a[i], j), "b": max(a[i], j)} for j in b[near]]
-        out.append(found)
+        parts = [x.values] if x.values.equals(y.values) else [x.values, y.values]
+        node, root = (np.concatenate([v.field(f).to_numpy() for v in parts]) for f in ("node", "root"))
+        registers = np.concatenate([_registers(v.field("registers")) for v in parts])
+        block = np.repeat(np.arange(len(parts)), [len(v) for v in parts])
+        name = dict(zip(node.tolist(), root.tolist(), strict=True))
+        out.append([{"a": name[a], "b": name[b]} for a, b in _joining(node, root, registers, block)])
     return pa.array(out, pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64()})))
 
 
+def _copies(texts: pa.Table) -> pa.Table:
+    """Links between groups with true copies, for the texts of one or two blocks."""
+    node, root, block = (texts[c].to_numpy() for c in ("node", "root", "block"))
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in texts["shingles"]]
+    links = _joining(node, root, _registers(texts["registers"]), block, sets)
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
 def _common(a: pa.Array, b: pa.Array) -> pa.Array:
     """Number of common members of two columns of packed sorted sets."""
     out = []
@@ -169,17 +202,41 @@ def _links(texts: DataFrame, classes: DataFrame) -> DataFrame | None:
     links = confirmed(pairs)
     groups = components(links)
 
-    placed = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed_once = settle(nodes.join(groups, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
+    placed = members.join(placed_once, "node")
     split = placed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi AND hi IS NOT NULL")
     placed = placed.where("m > 2").join(split.select("band"), "band", "left_semi").join(registers, "node")
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("m") / BLOCK)).alias("block")
     blocks = settle(placed.groupBy("band", block).agg(F.collect_list(F.struct("node", "root", "registers")).alias("texts")))
     met = blocks.toDF("band", "i", "left").join(blocks.toDF("band", "j", "right"), "band").where("i <= j")
     alike = F.arrow_udf(_alike, "array<struct<a:long,b:long>>")("left", "right")
-    more = confirmed(met.select(F.explode(alike).alias("pair")).select("pair.*").distinct())
+    near = components(settle(met.select(F.explode(alike).alias("pair")).select("pair.*").distinct())).toDF("root", "place")
+    more = _between_groups(placed_once.join(near, "root").join(registers, "node").join(sets.toDF("node", "shingles"), "node"))
     return groups if more.isEmpty() else components(links.unionByName(more))
 
 
+def _between_groups(texts: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that join all groups of a place between which true copies exist.
+
+    The largest group of a place has blocks of its own, which are compared with all other blocks
+    but not with each other.
+    """
+    texts = settle(texts)
+    groups = texts.groupBy("place", "root").agg(F.count("*").alias("n"), F.sum(F.length("shingles")).alias("bytes"))
+    sizes = groups.groupBy("place").agg(F.max(F.struct("n", "root", "bytes")).alias("main"),
+                                        F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
+    blocks = lambda n, size: F.ceil(F.greatest(n / BLOCK, size / BLOCK_BYTES))
+    sizes = settle(sizes.select("place", F.col("main.root").alias("main"), blocks(F.col("main.n"), F.col("main.bytes")).alias("own"),
+                                blocks(F.col("n") - F.col("main.n"), F.col("bytes") - F.col("main.bytes")).alias("others")))
+    main, lot = F.col("root") == F.col("main"), F.xxhash64("node")
+    dealt = texts.join(sent(sizes), "place").withColumn(
+        "block", F.when(main, F.pmod(lot, "own")).otherwise(F.col("own") + F.pmod(lot, "others")))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.when(main, F.col("own")).otherwise(0), F.col("own") + F.col("others") - 1)))
+    met = met.select("place", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                     "block", "node", "root", "registers", "shingles")
+    return settle(met.groupBy("place", "i", "j").applyInArrow(_copies, "a long, b long"))
+
+
 def near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``kept`` to ``documents``.
 
