@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from verdant.operators.ranking import flag_first_k
+from verdant.operators.ranking import flag_first_k, order_key
 from verdant.operators.splits import ordered_split, stratified_split
 
 
@@ -52,9 +52,9 @@ def test_first_k_is_independent_of_partitioning(spark):
     assert dict((r.side, r["count"]) for r in a)["baseline"] == int(len(rows) * 0.5)
 
 
-def test_narrowing_over_many_candidates(spark):
+def test_first_k_of_many_distinct_keys(spark):
     df = spark.range(0, 60000).withColumn("k", (F.col("id") * 7919) % 60013)
-    flagged = flag_first_k(df, [F.col("k")], lambda c: {g: 12345 for g in c}, "f")
+    flagged = flag_first_k(df, order_key("k"), lambda sizes: sizes.withColumn("k", F.lit(12345)), "f")
     assert flagged.where("f").count() == 12345
     assert flagged.where("f").agg(F.max("k")).first()[0] < flagged.where("not f").agg(F.min("k")).first()[0]
 
@@ -70,3 +70,24 @@ def test_stratified_split_is_disjoint_complete_and_stable(spark):
     assert ra == rb and len(ra) == 300
     counts = dict(((r.target, r.split), r["count"]) for r in a.groupBy("target", "split").count().collect())
     assert all(counts[(k, "test")] == 20 for k in range(3))
+
+
+def test_a_null_group_among_many_is_split_like_the_others(spark):
+    rows = [(None if g == 0 else g, i) for g in range(150) for i in range(20)]
+    out = ordered_split(spark.createDataFrame(rows, "g int, t int"), ["t"], 0.7, group=F.col("g"))
+    counts = {(r.g, r.side): r["count"] for r in out.groupBy("g", "side").count().collect()}
+    assert len(counts) == 300 and all(n == (14 if side == "baseline" else 6) for (_, side), n in counts.items())
+
+
+def test_large_table_with_ties_nulls_and_interleaved_copies(spark):
+    # two groups whose copies lie side by side in every partition, and a tenth of all times missing
+    df = spark.range(90_000, numPartitions=7).selectExpr("id % 2 AS g", "IF(id % 10 < 1, NULL, id div 2 % 3) AS t")
+    for fraction in (0.1, 0.7, 0.95):
+        out = ordered_split(df, ["t"], fraction, group=F.col("g"))
+        sides = out.groupBy("g", "side").agg(F.count("*").alias("n"), F.min(F.coalesce("t", F.lit(9))).alias("lo"),
+                                             F.max(F.coalesce("t", F.lit(9))).alias("hi")).collect()
+        found = {(r.g, r.side): r for r in sides}
+        for g in (0, 1):
+            assert found[g, "baseline"].n == int(45_000 * fraction)
+            assert found[g, "baseline"].n + found[g, "current"].n == 45_000
+            assert found[g, "baseline"].hi <= found[g, "current"].lo

@@ -104,10 +104,14 @@ def test_grades(spark):
         "excellent", "good", "needs improvement"]
 
 
-def test_class_quotas():
-    assert class_quotas({0: 50, 1: 50, 2: 50}, 0.2) == {0: 10, 1: 10, 2: 10}
-    assert class_quotas({0: 7, 1: 5, 2: 3}, 0.2) == {0: 1, 1: 1, 2: 1}
-    assert sum(class_quotas({0: 5, 1: 3, 2: 1}, 0.2).values()) == math.ceil(9 * 0.2)
+def test_class_quotas(spark):
+    def quotas(sizes, fraction):
+        df = spark.createDataFrame(list(sizes.items()), "group int, n long")
+        return {r.group: r.k for r in class_quotas(df, fraction).collect()}
+
+    assert quotas({0: 50, 1: 50, 2: 50}, 0.2) == {0: 10, 1: 10, 2: 10}
+    assert quotas({0: 7, 1: 5, 2: 3}, 0.2) == {0: 1, 1: 1, 2: 1}
+    assert sum(quotas({0: 5, 1: 3, 2: 1}, 0.2).values()) == math.ceil(9 * 0.2)
 
 
 def test_column_building_blocks(spark):

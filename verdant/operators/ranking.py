@@ -1,365 +1,79 @@
-"""Exact first-k selection in a total order, per group, without a global sort.
+"""Exact first-k selection in a total order, per group, without sorting whole rows or one task per group.
 
-A global ``row_number()`` over an unpartitioned window sends every row to one task.
-Instead the position of the k-th row is located by narrowing: each pass counts the
-candidate rows in up to ``buckets`` equal-width ranges of the current key component
-(a small aggregate), keeps the range that holds the k-th row and recurses inside it,
-moving to the next key component once a component is pinned to one value. When few
-candidates remain they are counted per distinct key and the k-th key is read off.
-Rows are then flagged by comparing their key with the cut key, a broadcast lookup
-of one row per group, so the data itself is never shuffled.
+Rows are counted per distinct key, and the counts are dealt to ranges of the order. The totals of the
+ranges say in which one the k-th row lies; running totals inside that range give its key, the cut.
+Rows are then flagged by comparing their key with the cut of their group.
 
-Keys are lists of non-null bigint expressions compared lexicographically. Rows equal
-in every key component must be identical; when such copies straddle the cut, the
-right number of them is flagged using a per-partition numbering.
+Where copies of one key straddle the cut, they are numbered within the partitions that hold them, so
+that exactly k rows are flagged.
 """
 
 from __future__ import annotations
 
-import math
-from collections import OrderedDict
 from collections.abc import Callable
-from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-MAX_GROUPS = 100_000
-LAST = 2 ** 63 - 1
+from verdant.session import settle
 
 
-@dataclass
-class _State:
-    group: object
-    n: int
-    k: int
-    mode: str = "search"          # search | none | all | cut
-    r: int = 0                    # rank still to find among candidates (1-based)
-    comp: int = 0
-    lo: int = 0
-    hi: int = 0
-    prefix: list = field(default_factory=list)
-    cand: int = 0
-    cut: tuple | None = None
-    take: int = 0                 # copies of the cut key that are within the first k
-    copies: int = 0
+def order_key(*order: str) -> Column:
+    """A struct that sorts ascending by the columns ``order``, nulls last."""
+    return F.struct(*[c.alias(f"k{i}") for i, c in enumerate(
+        part for name in order for part in (F.col(name).isNull(), F.col(name)))])
 
 
-def _width(lo: int, hi: int, buckets: int) -> int:
-    return max(1, -(-(hi - lo + 1) // buckets))
+def find_cuts(df: DataFrame, key: Column, k_of: Callable[[DataFrame], DataFrame], group: Column) -> DataFrame:
+    """Per group with k > 0: ``_cut``, the key of its k-th row, the ``_copies`` of that key and how many to ``_take``.
 
-
-def _key_array(m: int) -> Column:
-    return F.array(*[F.col(f"_rk{i}") for i in range(m)])
-
-
-INLINE_GROUPS = 64
-
-
-def _by_group(states: list[_State], value, otype: T.DataType) -> Column:
-    """A per-group literal: ``CASE _rg WHEN g THEN value(g) ... END``."""
-    expr = None
-    for s in states:
-        v = F.lit(value(s)).cast(otype)
-        cond = F.col("_rg").isNull() if s.group is None else F.col("_rg") == F.lit(s.group)
-        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-    return expr
-
-
-def _candidates(base: DataFrame, states: list[_State], m: int, group_type: T.DataType,
-                buckets: int) -> DataFrame:
-    keys = _key_array(m)
-    if len(states) <= INLINE_GROUPS:
-        # few groups: the narrowing parameters are literals, so the pass is a filter
-        # and an aggregate over the scan, with no join
-        with_params = base.withColumns({
-            "_c": _by_group(states, lambda s: s.comp, T.IntegerType()),
-            "_lo": _by_group(states, lambda s: s.lo, T.LongType()),
-            "_hi": _by_group(states, lambda s: s.hi, T.LongType()),
-            "_w": _by_group(states, lambda s: _width(s.lo, s.hi, buckets), T.LongType()),
-            "_pre": _by_group(states, lambda s: [int(v) for v in s.prefix], T.ArrayType(T.LongType())),
-        }).where(F.col("_c").isNotNull())
-    else:
-        schema = T.StructType([
-            T.StructField("_rg", group_type),
-            T.StructField("_c", T.IntegerType()),
-            T.StructField("_lo", T.LongType()),
-            T.StructField("_hi", T.LongType()),
-            T.StructField("_w", T.LongType()),
-            T.StructField("_pre", T.ArrayType(T.LongType())),
-        ])
-        rows = [(s.group, s.comp, s.lo, s.hi, _width(s.lo, s.hi, buckets), [int(v) for v in s.prefix])
-                for s in states]
-        params = base.sparkSession.createDataFrame(rows, schema)
-        params = params.withColumnRenamed("_rg", "_pg")
-        with_params = base.join(F.broadcast(params), F.col("_rg").eqNullSafe(F.col("_pg"))).drop("_pg")
-    comp = F.element_at(keys, F.col("_c") + 1)
-    return (with_params
-            .where((F.slice(keys, 1, F.col("_c")) == F.col("_pre"))
-                   & comp.between(F.col("_lo"), F.col("_hi")))
-            .withColumn("_v", comp)
-            .withColumn("_v2", F.try_element_at(keys, F.col("_c") + 2)))
-
-
-_MEMO: OrderedDict = OrderedDict()
-MEMO_SIZE = 32
-MEMO_MAX_FILES = 2_000
-
-
-def _input_signature(df: DataFrame) -> tuple | None:
-    """Files under the plan with their sizes and modification times, or None when unknown."""
-    try:
-        files = sorted(df.inputFiles())
-    except Exception:
-        return None
-    if not files or len(files) > MEMO_MAX_FILES:
-        return None
-    sc = df.sparkSession.sparkContext
-    jvm = sc._jvm
-    conf = sc._jsc.hadoopConfiguration()
-    out = []
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        st = path.getFileSystem(conf).getFileStatus(path)
-        out.append((f, int(st.getLen()), int(st.getModificationTime())))
-    return tuple(out)
-
-
-def find_cuts(narrow: DataFrame, keys: list[Column], k_for: Callable[[dict], dict],
-              group: Column | None = None, buckets: int = 4096,
-              final_rows: int = 20_000, materialize: bool = False) -> tuple[DataFrame, list[_State]]:
-    """Locate, per group, the key of the k-th row (memoised per unchanged input).
-
-    The result is reused when the same plan over the same, unmodified files asks
-    for the same cut, which saves the narrowing passes for queries that share a split.
-    With ``materialize`` the key projection is checkpointed to the shared folder
-    once, so passes over an expensive input (such as a de-duplication) do not
-    recompute it.
-    """
-    base = narrow.select((group if group is not None else F.lit(0)).alias("_rg"),
-                         *[k.cast("bigint").alias(f"_rk{i}") for i, k in enumerate(keys)])
-    signature = _input_signature(base)
-    memo_key = None
-    if signature is not None:
-        counts_probe = getattr(k_for, "memo_token", None)
-        if counts_probe is not None:
-            memo_key = (base.semanticHash(), signature, counts_probe, buckets, final_rows)
-            if memo_key in _MEMO:
-                _MEMO.move_to_end(memo_key)
-                states = _MEMO[memo_key]
-                return _lookup(narrow, base, states, len(keys)), states
-    search_base = base.checkpoint(eager=True) if materialize else base
-    states = _search(search_base, len(keys), k_for, buckets, final_rows)
-    if memo_key is not None:
-        _MEMO[memo_key] = states
-        while len(_MEMO) > MEMO_SIZE:
-            _MEMO.popitem(last=False)
-    return _lookup(narrow, base, states, len(keys)), states
-
-
-def _search(base: DataFrame, m: int, k_for: Callable[[dict], dict], buckets: int,
-            final_rows: int) -> list[_State]:
-    """Narrow down to the k-th key of every group.
-
-    ``k_for`` receives ``{group: row count}`` and returns ``{group: k}``.
+    ``k_of`` gets one row per group (``group``, ``n``) and adds ``k``. A k above n counts as n.
     """
-    group_type = base.schema["_rg"].dataType
-    last = F.col("_rk0") == F.lit(LAST)
-    stats = base.groupBy("_rg").agg(F.count(F.lit(1)).alias("n"), F.min("_rk0").alias("lo"),
-                                    F.max(F.when(~last, F.col("_rk0"))).alias("hi"),
-                                    F.count_if(last).alias("n_last"),
-                                    F.min(F.when(last, F.col("_rk1") if m > 1 else F.lit(None))).alias("lo1"),
-                                    F.max(F.when(last, F.col("_rk1") if m > 1 else F.lit(None))).alias("hi1")
-                                    ).collect()
-    if len(stats) > MAX_GROUPS:
-        raise ValueError(f"first-k selection supports at most {MAX_GROUPS} groups")
-    ks = k_for({r["_rg"]: r["n"] for r in stats})
-    states: list[_State] = []
-    for r in stats:
-        s = _State(group=r["_rg"], n=r["n"], k=int(ks.get(r["_rg"], 0)))
-        if s.k <= 0:
-            s.mode = "none"
-        elif s.k >= s.n:
-            s.mode = "all"
-        elif s.k <= s.n - r["n_last"]:
-            s.r, s.lo, s.hi, s.cand = s.k, r["lo"], r["hi"], s.n - r["n_last"]
-        else:
-            # the cut lies among the rows whose first component is the "sorted last" value
-            s.r, s.cand = s.k - (s.n - r["n_last"]), r["n_last"]
-            s.prefix, s.comp = [LAST], 1
-            if m == 1:
-                s.mode, s.cut, s.take, s.copies = "cut", (LAST,), s.r, s.cand
-            else:
-                s.lo, s.hi = r["lo1"], r["hi1"]
-        states.append(s)
-    buckets = max(16, min(buckets, 400_000 // max(1, len(states))))
-
-    while True:
-        large = [s for s in states if s.mode == "search" and s.cand > final_rows]
-        if not large:
-            break
-        by_group = {s.group: s for s in large}
-        # exact integer buckets while the range fits a bigint, else a monotone double
-        # approximation (still exact overall: ranges are re-read from the rows)
-        exact = all(s.hi - s.lo < LAST for s in large)
-        bucket = F.expr("(_v - _lo) div _w") if exact else F.floor(
-            (F.col("_v").cast("double") - F.col("_lo").cast("double")) / F.col("_w").cast("double"))
-        counts = (_candidates(base, large, m, group_type, buckets)
-                  .withColumn("_b", bucket.cast("bigint"))
-                  .groupBy("_rg", "_b")
-                  .agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("vmin"), F.max("_v").alias("vmax"),
-                       F.min("_v2").alias("v2min"), F.max("_v2").alias("v2max"))
-                  .collect())
-        grouped: dict = {}
-        for row in counts:
-            grouped.setdefault(row["_rg"], []).append(row)
-        for g, rows in grouped.items():
-            s = by_group[g]
-            rows.sort(key=lambda x: x["_b"])
-            before = 0
-            for row in rows:
-                if before + row["n"] >= s.r:
-                    break
-                before += row["n"]
-            s.r -= before
-            s.cand = row["n"]
-            if row["vmin"] == row["vmax"]:
-                s.prefix.append(row["vmin"])
-                s.comp += 1
-                if s.comp == m:
-                    s.mode, s.cut, s.take, s.copies = "cut", tuple(s.prefix), s.r, s.cand
-                else:
-                    s.lo, s.hi = row["v2min"], row["v2max"]
-            else:
-                s.lo, s.hi = row["vmin"], row["vmax"]
-
-    small = [s for s in states if s.mode == "search"]
-    if small:
-        by_group = {s.group: s for s in small}
-        rows = (_candidates(base, small, m, group_type, buckets)
-                .groupBy("_rg", *[f"_rk{i}" for i in range(m)]).count().collect())
-        grouped = {}
-        for row in rows:
-            grouped.setdefault(row["_rg"], []).append(row)
-        for g, items in grouped.items():
-            s = by_group[g]
-            items.sort(key=lambda x: tuple(x[f"_rk{i}"] for i in range(m)))
-            before = 0
-            for row in items:
-                if before + row["count"] >= s.r:
-                    break
-                before += row["count"]
-            s.mode = "cut"
-            s.cut = tuple(row[f"_rk{i}"] for i in range(m))
-            s.take, s.copies = s.r - before, row["count"]
-
-    return states
-
-
-def _lookup(narrow: DataFrame, base: DataFrame, states: list[_State], m: int) -> DataFrame:
-    """One row per group: ``_rg``, ``_mode``, ``_cut``, ``_take``, ``_copies``."""
-    cut_type = T.StructType([T.StructField(f"_rk{i}", T.LongType()) for i in range(m)])
-    schema = T.StructType([
-        T.StructField("_rg", base.schema["_rg"].dataType), T.StructField("_mode", T.StringType()),
-        T.StructField("_cut", cut_type), T.StructField("_take", T.LongType()),
-        T.StructField("_copies", T.LongType()),
-    ])
-    return narrow.sparkSession.createDataFrame(
-        [(s.group, s.mode, s.cut, s.take, s.copies) for s in states], schema)
-
-
-def flag_first_k(df: DataFrame, keys: list[Column], k_for: Callable[[dict], dict], flag: str,
-                 group: Column | None = None, narrow: DataFrame | None = None,
-                 materialize: bool = False) -> DataFrame:
-    """Add boolean ``flag``: the row is among the first k rows of its group.
-
-    ``narrow`` may be a projection of ``df`` holding the key columns; the
-    narrowing passes read it instead of ``df``.
+    # inside a struct, a null group equals another null in joins
+    keys = df.select(F.struct(group.alias("group")).alias("_group"), key.alias("_key"))
+    counts = keys.groupBy("_group", "_key").agg(F.count("*").alias("_n"))
+    ranges = settle(counts.repartitionByRange("_group", "_key").withColumn("_range", F.spark_partition_id()))
+    totals = ranges.groupBy("_group", "_range").agg(F.sum("_n").alias("_total"))
+    before = F.sum("_total").over(Window.partitionBy("_group").orderBy("_range")) - F.col("_total")
+    wanted = k_of(totals.groupBy("_group").agg(F.sum("_total").alias("n")).select("_group", "_group.group", "n"))
+    home = (totals.withColumn("_before", before)
+            .join(wanted.select("_group", F.least("k", "n").alias("_k")), "_group")
+            .where("_k > _before AND _k <= _before + _total")
+            .select("_group", "_range", (F.col("_k") - F.col("_before")).alias("_rank")))
+    upto = F.sum("_n").over(Window.partitionBy("_group", "_range").orderBy("_key"))
+    cuts = (ranges.join(home, ["_group", "_range"]).withColumn("_upto", upto)
+            .where("_rank <= _upto AND _rank > _upto - _n")
+            .select("_group", F.col("_key").alias("_cut"), (F.col("_rank") - F.col("_upto") + F.col("_n")).alias("_take"),
+                    F.col("_n").alias("_copies")))
+    return settle(cuts)
+
+
+def flag_first_k(df: DataFrame, key: Column, k_of: Callable[[DataFrame], DataFrame], flag: str,
+                 group: Column | None = None) -> DataFrame:
+    """Add boolean ``flag``: the row is among the first k rows of its group in the order of ``key``.
+
+    Of rows with equal keys, any may come first.
     """
-    m = len(keys)
-    lookup, states = find_cuts(narrow if narrow is not None else df, keys, k_for, group,
-                               materialize=materialize)
-    key_struct = F.struct(*[k.cast("bigint").alias(f"_rk{i}") for i, k in enumerate(keys)])
-    grouped = df.withColumn("_rg", group if group is not None else F.lit(0))
-    if len(states) <= INLINE_GROUPS:
-        tagged = grouped.withColumns({
-            "_mode": _by_group(states, lambda s: s.mode, T.StringType()),
-            "_cut": _struct_by_group(states, m),
-            "_take": _by_group(states, lambda s: s.take, T.LongType()),
-            "_copies": _by_group(states, lambda s: s.copies, T.LongType()),
-        }).withColumn("_key", key_struct)
+    own = F.struct((F.lit(0) if group is None else group).alias("group"))
+    cuts = find_cuts(df, key, k_of, own["group"])
+    tagged = df.withColumns({"_group": own, "_key": key})
+    if group is None:
+        cut = cuts.select(F.struct("_cut", "_take", "_copies")).scalar()
+        tagged = tagged.withColumn("_found", cut).select("*", "_found.*").drop("_found")
     else:
-        lookup = lookup.withColumnRenamed("_rg", "_lg")
-        tagged = (grouped.join(F.broadcast(lookup), F.col("_rg").eqNullSafe(F.col("_lg")), "left").drop("_lg")
-                  .withColumn("_key", key_struct))
-    at_cut = (F.col("_mode") == "cut") & (F.col("_key") == F.col("_cut"))
-    plain = (F.when(F.col("_mode") == "all", True)
-             .when(F.col("_mode") == "cut",
-                   (F.col("_key") < F.col("_cut")) | (at_cut & (F.col("_take") >= F.col("_copies"))))
-             .otherwise(False))
-    helper = ["_rg", "_mode", "_cut", "_take", "_copies", "_key"]
-    if not any(s.mode == "cut" and s.take < s.copies for s in states):
-        return tagged.withColumn(flag, plain).drop(*helper)
-
-    split = at_cut & (F.col("_take") < F.col("_copies"))
-    rest = tagged.where(~split).withColumn(flag, plain)
-    copies = (tagged.where(split)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    parts = copies.groupBy("_rg", "_pid").agg(F.count(F.lit(1)).alias("n"),
-                                              F.min("_mid").alias("_m0")).collect()
-    offsets, running = [], {}
-    for row in sorted(parts, key=lambda x: (str(x["_rg"]), x["_pid"])):
-        start = running.get(row["_rg"], 0)
-        offsets.append((row["_rg"], row["_pid"], start, row["_m0"]))
-        running[row["_rg"]] = start + row["n"]
-    off_schema = T.StructType([
-        T.StructField("_rg", tagged.schema["_rg"].dataType),
-        T.StructField("_pid", T.IntegerType()), T.StructField("_off", T.LongType()),
-        T.StructField("_m0", T.LongType()),
-    ])
-    off = df.sparkSession.createDataFrame(offsets, off_schema)
-    off = off.toDF("_og", "_op", "_off", "_m0")
-    numbered = (copies.join(F.broadcast(off), F.col("_rg").eqNullSafe(F.col("_og")) & (F.col("_pid") == F.col("_op")))
-                .drop("_og", "_op")
-                .withColumn(flag, (F.col("_off") + F.col("_mid") - F.col("_m0")) < F.col("_take"))
-                .drop("_pid", "_mid", "_off", "_m0"))
-    return rest.unionByName(numbered).drop(*helper)
-
-
-def _struct_by_group(states: list[_State], m: int) -> Column:
-    expr = None
-    for s in states:
-        if s.cut is None:
-            v = F.lit(None).cast(T.StructType([T.StructField(f"_rk{i}", T.LongType()) for i in range(m)]))
-        else:
-            v = F.struct(*[F.lit(int(x)).cast("bigint").alias(f"_rk{i}") for i, x in enumerate(s.cut)])
-        cond = F.col("_rg").isNull() if s.group is None else F.col("_rg") == F.lit(s.group)
-        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-    return expr
-
-
-def order_keys(df: DataFrame, order: list[str]) -> list[Column]:
-    """Bigint key components for ascending order by ``order``, nulls last."""
-    keys: list[Column] = []
-    for name in order:
-        dtype = df.schema[name].dataType
-        c = F.col(name)
-        if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-            value = F.unix_micros(c.cast("timestamp"))
-        elif isinstance(dtype, T.DateType):
-            value = F.unix_date(c)
-        elif isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.BooleanType)):
-            value = c.cast("bigint")
-        else:
-            raise TypeError(f"ordering on {dtype} is not supported; use integral or time columns")
-        if not df.schema[name].nullable:
-            keys.append(value)
-        elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-            # times never reach the largest bigint, so it can stand for "null, sorted last"
-            keys.append(F.coalesce(value, F.lit(LAST)))
-        else:
-            keys.append(c.isNull().cast("bigint"))
-            keys.append(F.coalesce(value, F.lit(0).cast("bigint")))
-    return keys
+        tagged = tagged.join(cuts, "_group", "left")
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    first = F.coalesce(F.col("_key") <= F.col("_cut"), F.lit(False)).alias(flag)
+    if cuts.where("_take < _copies").isEmpty():
+        return tagged.select(*columns, first)
+
+    straddles = F.coalesce((F.col("_key") == F.col("_cut")) & (F.col("_take") < F.col("_copies")), F.lit(False))
+    copies = settle(tagged.where(straddles).withColumns(
+        {"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))
+    parts = copies.groupBy("_group", "_part").agg(F.count("*").alias("_n"))
+    parts = parts.select("_group", "_part", (F.sum("_n").over(
+        Window.partitionBy("_group").orderBy("_part")) - F.col("_n")).alias("_before"))
+    number = F.col("_before") + F.row_number().over(Window.partitionBy("_group", "_part").orderBy("_at"))
+    numbered = copies.join(parts, ["_group", "_part"]).withColumn("_number", number)
+    return tagged.where(~straddles).select(*columns, first).unionByName(
+        numbered.select(*columns, (F.col("_number") <= F.col("_take")).alias(flag)))

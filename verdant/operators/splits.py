@@ -1,19 +1,16 @@
 """Reproducible splits: ordered (first fraction in a total order) and stratified.
 
-Both are exact and independent of partitioning: the ordered split locates the cut
-row with the narrowing selection in :mod:`ranking`, and the stratified split ranks
-rows within each class by a seeded hash of their key.
+Both are exact and independent of partitioning: the ordered split finds the cut row with
+:mod:`ranking`, and the stratified split ranks rows within each class by a seeded hash of their key.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.functions.hashing import seeded_hash
-from verdant.operators.ranking import flag_first_k, order_keys
+from verdant.operators.ranking import flag_first_k, order_key
 
 
 def ordered_split(df: DataFrame, order: list[str], fraction: float = 0.7,
@@ -21,32 +18,31 @@ def ordered_split(df: DataFrame, order: list[str], fraction: float = 0.7,
                   first: str = "baseline", rest: str = "current") -> DataFrame:
     """Label the first ``floor(n * fraction)`` rows (per group) in ``order`` as ``first``.
 
-    ``order`` lists integral or time columns, ascending with nulls last. The
-    product is taken in double precision, so ``int(90 * 0.7)`` is 62.
+    ``order`` lists columns, ascending with nulls last. The product is taken in double
+    precision, so 70% of 90 rows are 62.
     """
-    keys = order_keys(df, order)
-
-    def k_for(counts: dict) -> dict:
-        return {g: int(n * float(fraction)) for g, n in counts.items()}
-
-    k_for.memo_token = ("first_fraction", float(fraction))
-    flagged = flag_first_k(df, keys, k_for, "_first", group=group)
+    share = lambda sizes: sizes.withColumn("k", F.floor(F.col("n") * F.lit(float(fraction))))
+    flagged = flag_first_k(df, order_key(*order), share, "_first", group=group)
     return (flagged.withColumn(side_col, F.when(F.col("_first"), F.lit(first)).otherwise(F.lit(rest)))
             .drop("_first"))
 
 
-def class_quotas(counts: dict, fraction: float) -> dict:
-    """Test rows per class: ``floor(n_k t / n)`` plus largest remainders, ties to the smaller label."""
-    n = sum(counts.values())
-    if n == 0:
-        return {}
-    t = math.ceil(n * float(fraction))
-    quota = {k: (c * t) // n for k, c in counts.items()}
-    left = t - sum(quota.values())
-    order = sorted(counts, key=lambda k: (-((counts[k] * t) % n), k))
-    for k in order[:left]:
-        quota[k] += 1
-    return quota
+def class_quotas(sizes: DataFrame, fraction: float) -> DataFrame:
+    """Add ``k``, the test rows of each class, to ``sizes`` (``group``, ``n``; one row per class).
+
+    Of all n rows, t = ceil(n * fraction) are for testing. A class of n_k rows gives floor(n_k t / n);
+    the largest remainders get the rows still missing, ties going to the smaller label.
+    """
+    everything = Window.partitionBy()
+    exact = "decimal(18,0)"
+    shares = (sizes.withColumn("_all", F.sum("n").over(everything))
+              .withColumn("_test", F.ceil(F.col("_all") * F.lit(float(fraction))))
+              .withColumn("_product", F.col("n").cast(exact) * F.col("_test").cast(exact))
+              .withColumn("_whole", F.expr("_product div _all"))
+              .withColumn("_missing", F.col("_test") - F.sum("_whole").over(everything))
+              .withColumn("_place", F.row_number().over(Window.orderBy(F.desc(F.col("_product") % F.col("_all")), "group"))))
+    k = F.col("_whole") + (F.col("_place") <= F.col("_missing")).cast("long")
+    return shares.withColumn("k", k).drop("_all", "_test", "_product", "_whole", "_missing", "_place")
 
 
 def stratified_split(df: DataFrame, label: str, key: list[str], test_fraction: float = 0.2,
@@ -60,13 +56,7 @@ def stratified_split(df: DataFrame, label: str, key: list[str], test_fraction: f
     parts = [F.unix_micros(F.col(k)) if str(df.schema[k].dataType).startswith("Timestamp") else F.col(k)
              for k in key]
     hashed = df.withColumn("_h", seeded_hash(salt, *parts, seed=seed))
-    keys = [F.col("_h"), *parts]
-    narrow = hashed.select(F.col(label), *[F.col(k) for k in key], "_h")
-
-    def k_for(counts: dict) -> dict:
-        return class_quotas(counts, test_fraction)
-
-    k_for.memo_token = ("class_quota", float(test_fraction))
-    flagged = flag_first_k(hashed, keys, k_for, "_test", group=F.col(label), narrow=narrow, materialize=True)
+    flagged = flag_first_k(hashed, order_key("_h", *key), lambda sizes: class_quotas(sizes, test_fraction), "_test",
+                           group=F.col(label))
     return (flagged.withColumn(split_col, F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")))
             .drop("_test", "_h"))

@@ -7,7 +7,9 @@ the folder must be visible to every executor (HDFS, an object store or a shared
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -50,3 +52,14 @@ LAYOUT_VERSION = "layout-1"
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared working folder."""
     return "/".join([checkpoint_root(spark), "verdant", LAYOUT_VERSION, *parts])
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Write an intermediate result below the shared working folder and read it from there.
+
+    Later steps then see the same rows in each use, and Spark knows the size of the result.
+    """
+    spark = df.sparkSession
+    path = shared_path(spark, "steps", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
