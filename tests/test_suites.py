@@ -2,7 +2,7 @@
 
 import pytest
 
-from verdant.plans import integrity, suites, validation
+from verdant.plans import integrity, profile, suites, validation
 from verdant.sources.tables import specimens
 
 
@@ -35,3 +35,21 @@ def test_validation_suite_matches_individual_checks(spark, sf0001):
     value, status = out[("index_leakage", None)]
     assert value == pytest.approx(idx.share) and status == idx.status
     assert out[("multivariate_drift", None)][1] == "pass"
+
+
+def test_results_of_an_earlier_run_stay_readable(spark, sf0001):
+    first = suites.integrity_suite(spark, sf0001)
+    second = suites.integrity_suite(spark, sf0001)
+    assert first.count() == second.count() == 76
+    assert not set(first.inputFiles()) & set(second.inputFiles())
+
+
+def test_drift_report_holds_time_columns_and_correlations(spark, sf0001):
+    out = {(r.section, r.side, r.column_name, r.metric): r.text if r.value is None else r.value
+           for r in suites.drift_report(spark, sf0001).collect()}
+    for r in profile.datetime_summary(spark, sf0001).collect():
+        assert out["datetime_summary", r.side, r.column_name, "n_distinct"] == r.n_distinct
+    pairs = profile.correlation_matrix(spark, sf0001).collect()
+    assert pairs
+    for r in pairs:
+        assert out["correlation", r.side, f"{r.column_a} ~ {r.column_b}", r.method] == pytest.approx(r.value)

@@ -74,7 +74,11 @@ def categorical_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def datetime_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of the time columns per side of the drift pair."""
-    pair = drift_pair(spark, folder)
+    return datetime_summary_of(drift_pair(spark, folder))
+
+
+def datetime_summary_of(pair: DataFrame) -> DataFrame:
+    """Count, missing and distinct values, mode, first and last of each time column per side."""
     raw = pair.select("side", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in TIME_COLUMNS])).alias("_kv")
     ).select("side", "_kv.*")
@@ -144,8 +148,12 @@ def dataset_summary_of(pair: DataFrame, roles: dict, almost: float = 0.95) -> Da
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlations of column pairs on each side of the drift pair."""
+    return correlation_matrix_of(drift_pair(spark, folder))
+
+
+def correlation_matrix_of(pair: DataFrame) -> DataFrame:
     """Pearson, Spearman and Kendall tau-b for measurement pairs, Cramer's V for category pairs."""
-    pair = drift_pair(spark, folder)
     num_pairs = list(combinations(sorted(MEASUREMENTS), 2))
     cat_pairs = list(combinations(sorted(["habitat", "station_code", "target"]), 2))
     stacked = pair.select("side", F.explode(F.array(*[

@@ -6,6 +6,8 @@ so a suite is a union and its summary an aggregate.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def run_path(spark: SparkSession, folder: str, job: str) -> str:
+    """A new folder for the tables of one run, so that results of earlier runs stay readable."""
+    return shared_path(spark, "tables", folder_tag(folder), job, uuid.uuid4().hex)
+
+
 def write_outcomes(outcomes: DataFrame, path: str) -> DataFrame:
     """Write outcome rows partitioned by suite; re-running replaces the same partitions."""
     (outcomes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -118,7 +125,7 @@ def validation_outcomes(split: DataFrame) -> DataFrame:
 
 def integrity_suite(spark: SparkSession, folder: str) -> DataFrame:
     """All integrity checks of the specimen table, stored as outcome rows."""
-    path = shared_path(spark, "tables", folder_tag(folder), "check_outcomes")
+    path = f"{run_path(spark, folder, 'integrity')}/check_outcomes"
     return write_outcomes(integrity_outcomes(specimens(spark, folder)), path).where(F.col("suite") == IP.SUITE)
 
 
@@ -131,7 +138,7 @@ def persisted_split(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def validation_suite(spark: SparkSession, folder: str) -> DataFrame:
     """All train/test checks of the persisted stratified split, stored as outcome rows."""
-    base = shared_path(spark, "tables", folder_tag(folder))
+    base = run_path(spark, folder, "validation")
     split = persisted_split(spark, specimens(spark, folder), f"{base}/split")
     return write_outcomes(validation_outcomes(split), f"{base}/check_outcomes").where(
         F.col("suite") == VP.SUITE)
@@ -149,7 +156,7 @@ def summarise(outcomes: DataFrame) -> DataFrame:
 
 def data_check_job(spark: SparkSession, folder: str) -> DataFrame:
     """Check the labelled table and its split, store every outcome and a graded summary."""
-    base = shared_path(spark, "tables", folder_tag(folder))
+    base = run_path(spark, folder, "data_check")
     df = specimens(spark, folder)
     split = persisted_split(spark, df, f"{base}/split")
     outcomes = integrity_outcomes(df).unionByName(validation_outcomes(split))
@@ -182,6 +189,8 @@ def report_rows(pair: DataFrame, roles: dict) -> DataFrame:
               "mode"]),
         long(Q.categorical_summary(pair, PP.CATEGORY_COLUMNS), "categorical_summary", "side", "column_name",
              ["count", "n_missing", "n_distinct", "mode_share", "n_new", "n_unused"], ["mode"]),
+        long(PP.datetime_summary_of(pair), "datetime_summary", "side", "column_name", ["count", "n_missing", "n_distinct"],
+             ["mode", "first", "last"]),
         long(Q.missing_values(pair.select("side", *SPECIMENS.fieldNames())), "missing_values", "side", "column_name",
              ["n_missing", "share", "rows_with_missing"]),
         long(PP.dataset_summary_of(pair, roles), "dataset_summary", "side", None,
@@ -196,12 +205,15 @@ def drift_report(spark: SparkSession, folder: str) -> DataFrame:
     roles = {r["column_name"]: r["role"] for r in PP.column_roles(spark, folder).collect()}
     # the pair feeds several sections: checkpoint it once to the shared folder
     pair = DP.drift_pair(spark, folder).checkpoint(eager=True)
-    return report_rows(pair, roles)
+    correlations = PP.correlation_matrix_of(pair).select(
+        F.lit("correlation").alias("section"), "side", F.concat_ws(" ~ ", "column_a", "column_b").alias("column_name"),
+        F.col("method").alias("metric"), "value", F.lit(None).cast("string").alias("text"))
+    return report_rows(pair, roles).unionByName(correlations)
 
 
 def drift_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
     """Perturb the current side, write the report, histograms, box statistics and the statistics table."""
-    base = shared_path(spark, "tables", folder_tag(folder), "drift_analysis")
+    base = run_path(spark, folder, "drift_analysis")
     roles = {r["column_name"]: r["role"] for r in PP.column_roles(spark, folder).collect()}
     pair_path = f"{base}/pair"
     DP.perturb_current(DP.drift_pair(spark, folder)).write.mode("overwrite").parquet(pair_path)
