@@ -59,4 +59,4 @@ def test_mixed_nulls_and_special_characters(spark):
 def test_drift_report_has_every_section(spark, sf0001):
     sections = {r.section for r in suites.drift_report(spark, sf0001).select("section").distinct().collect()}
     assert sections == {"column_drift", "dataset_drift", "numeric_summary", "categorical_summary",
-                        "missing_values", "dataset_summary"}
+                        "missing_values", "dataset_summary", "datetime_summary", "correlation"}
