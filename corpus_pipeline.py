@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, taught by the table ``labels``, does not reject."""
     model = toxicity.fit(docs, toxicity.for_learning(spark.read.parquet(f"{folder}/labels.parquet")))
     score = fresh(docs, "score")
-    return toxicity.score(docs, model, into=score).where(F.col(score) < toxicity.THRESHOLD).drop(score)
+    return toxicity.score(docs, model, into=score).where(~model.rejects(F.col(score))).drop(score)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_toxic
 from verdant.llm import quality, toxicity
 
 
@@ -39,6 +40,21 @@ def test_held_out_toxicity(spark):
     assert {r["score"] for r in toxicity.score(df, same).select(F.round("score", 6).alias("score")).collect()} == {0.5}
 
 
+def test_label_share_rejects_no_clean_texts(spark, tmp_path):
+    # texts made up for this test; the marked word stands in for an insult
+    rng = random.Random(4)
+    rows = [(i, " ".join([f"{rng.choice('abcdefgh')}{rng.randrange(400)}word" for _ in range(30)] + ["snarkle"] * (i % 2))) for i in range(800)]
+    rows += [(i, "nothing known here") for i in range(800, 840)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    insults = {i for i in range(800) if i % 2}
+    every = spark.range(800).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    for name, labels, dropped in [("half", every, insults), ("most", every.where("toxic = 1 or doc_id % 8 = 0"), insults),
+                                  ("none", every.limit(0), set()), ("toxic", every.where("toxic = 1"), set()), ("clean", every.where("toxic = 0"), set())]:
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        kept = {r["doc_id"] for r in drop_toxic(spark, df, f"{tmp_path}/{name}").collect()}
+        assert {i for i, _ in rows} - kept == dropped, name
+
+
 def test_probabilities_sum_to_one():
     rng = np.random.default_rng(2)
     counts = rng.poisson(0.7, (6, 6, 6)) * rng.integers(0, 5, (6, 6, 6))

@@ -27,6 +27,8 @@ LEAST_LEAN = 2.0
 #: correlation within a class from which on voters count as repeating each other
 REPEATING = 0.3
 THRESHOLD = 0.3
+#: most that a text without any vote scores: labels are often gathered where insults are frequent, so their share of toxic texts says little about other texts
+PRIOR = 0.15
 SHORTEST, LONGEST = 4, 7
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -111,8 +113,12 @@ class Voters:
         return np.divmod(np.unique(np.concatenate(found)), max(1, len(self.codes)))
 
 
-def label_model(votes: np.ndarray, rates: np.ndarray, share: float, rounds: int = 5) -> np.ndarray:
-    """Probability of each text to be toxic, from the votes (texts by voters).
+def _odds(share: float) -> float:
+    return float(np.log(share / (1 - share)))
+
+
+def label_model(votes: np.ndarray, rates: np.ndarray, share: float, prior: float, rounds: int = 5) -> np.ndarray:
+    """Probability of each text to be toxic, from the votes (texts by voters); ``prior`` for a text without votes.
 
     ``rates`` (2 by voters) starts the estimate of how often each voter votes in clean and in toxic
     texts; where a voter is silent, it says nothing. The start keeps the weight of four times as many texts, for without that hold the classes drift
@@ -121,7 +127,7 @@ def label_model(votes: np.ndarray, rates: np.ndarray, share: float, rounds: int
     """
     start, held, toxic, weight = rates, 4 * len(votes) * np.array([[1 - share], [share]]), np.full(len(votes), share), np.ones(votes.shape[1])
     for _ in range(rounds):
-        odds = np.log(share / (1 - share)) + votes @ (np.log(rates[1] / rates[0]) * weight)
+        odds = _odds(prior) + votes @ (np.log(rates[1] / rates[0]) * weight)
         toxic = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         both = np.stack([1 - toxic, toxic])
         rates = np.clip((both @ votes + held * start) / (both.sum(axis=1, keepdims=True) + held), 1e-5, 1 - 1e-5)
@@ -132,24 +138,23 @@ def label_model(votes: np.ndarray, rates: np.ndarray, share: float, rounds: int
     return toxic
 
 
-def linear_model(votes: np.ndarray, target: np.ndarray, rounds: int = 12, penalty: float = 0.05) -> np.ndarray:
-    """Weights of a logistic regression on the votes and a constant (last), fitted to probabilities."""
-    x = np.column_stack([votes, np.ones(len(votes))])
-    weights, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
-    ridge[-1] = 1e-3
+def linear_model(votes: np.ndarray, target: np.ndarray, prior: float, rounds: int = 12, penalty: float = 0.05) -> np.ndarray:
+    """Weights of a logistic regression on the votes, fitted to probabilities, and the constant (last) that ``prior`` sets."""
+    weights, constant = np.zeros(votes.shape[1]), _odds(prior)
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge)
-        weights = weights + np.linalg.solve(slope, x.T @ (target - p) - ridge * weights)
-    return weights
+        p = 1 / (1 + np.exp(-np.clip(votes @ weights + constant, -30, 30)))
+        slope = (votes * (p * (1 - p) + 1e-6)[:, None]).T @ votes + penalty * np.eye(len(weights))
+        weights = weights + np.linalg.solve(slope, votes.T @ (target - p) - penalty * weights)
+    return np.append(weights, constant)
 
 
 @dataclass
 class Model:
-    """Voters with a weight each, and the constant."""
+    """Voters with a weight each, and the constant; ``informed`` if texts of both classes taught it."""
 
     voters: Voters
     weights: np.ndarray
+    informed: bool = True
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Scores from 0 to 1."""
@@ -157,12 +162,17 @@ class Model:
         odds = np.bincount(text, self.weights[voter], len(texts)) + self.weights[-1]
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
+    def rejects(self, score: Column) -> Column:
+        """Whether a text of that score counts as toxic; a model that is not informed rejects nothing."""
+        return F.lit(self.informed) & (score >= THRESHOLD)
+
 
 def fit(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic",
         sample: int = SAMPLE) -> Model:
     """Learn from the labelled documents, or from about ``sample`` of them, drawn by a hash of the id.
 
-    Rows without a label take no part. With no labels or only one class, every text gets the same score.
+    Rows without a label take no part. With no labels or only one class, every text gets the same
+    score and the model rejects none.
     """
     marked = labels.select(column(labels, id).alias("id"), (column(labels, label) > 0).alias("toxic")).dropna()
     size = marked.count()
@@ -174,8 +184,9 @@ def fit(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str =
     count = dict(texts.groupBy("toxic").count().collect())
     clean, toxic = count.get(False, 0), count.get(True, 0)
     share = (toxic + 0.5) / (clean + toxic + 1)
+    prior = min(share, PRIOR) if toxic else share
     if not clean or not toxic:
-        return Model(Voters(np.zeros(0, np.uint64)), np.array([np.log(share / (1 - share))]))
+        return Model(Voters(np.zeros(0, np.uint64)), np.array([_odds(prior)]), informed=False)
     a, b = F.col("toxic") + 0.5, F.col("clean") + 0.5
     # how far the odds lean at least, two standard errors from the estimate
     lean = F.abs(F.log(a / b * (clean + 1) / (toxic + 1))) - 2 * F.sqrt(1 / a + 1 / b)
@@ -197,7 +208,7 @@ def fit(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str =
 
     packed = [r[0] for r in texts.mapInArrow(cast, "votes binary").collect()]
     votes = np.unpackbits(np.frombuffer(b"".join(packed), np.uint8).reshape(len(packed), -1), axis=1)[:, :len(codes)].astype(np.float32)
-    return Model(voters, linear_model(votes, label_model(votes, rates, share)))
+    return Model(voters, linear_model(votes, label_model(votes, rates, share, prior), prior))
 
 
 def for_learning(labels: DataFrame, id: str = "doc_id") -> DataFrame:
@@ -222,5 +233,6 @@ def toxicity_report(spark, folder: str) -> DataFrame:
     """Each document's toxicity score and class; a quarter of all ids is kept out of learning."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = score(documents, fit(documents, for_learning(labels)))
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    model = fit(documents, for_learning(labels))
+    scored = score(documents, model)
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", model.rejects(F.col("score")).cast("int").alias("predicted"))
