@@ -1,5 +1,8 @@
 import numpy as np
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+from verdant.llm import neighbours
 from verdant.llm.neighbours import nearest, neighbour_report
 
 
@@ -52,3 +55,21 @@ def test_copies_odd_rows_and_small_tables(spark):
     few = spark.createDataFrame([(1, same), (2, other), (3, [-1.0, 0.0, 0.0])], schema)
     assert found(nearest(few, few.where("vec_id = 1"))) == {1: [(2, 0.5), (3, -1.0)]}
     assert nearest(df.limit(0), df).collect() == nearest(df, df.limit(0)).collect() == []
+
+
+def test_queries_of_a_bucket_are_split(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors, largest, apply = rng.normal(size=(600, 8)), [], PandasCogroupedOps.applyInArrow
+
+    def watched(groups, function, schema):
+        for side in (groups._gd1, groups._gd2):
+            largest.append(side._df.groupBy("bucket").count().agg(F.max("count")).first()[0])
+        return apply(groups, function, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", watched)
+    df = spark.createDataFrame([(20 * i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    whole = found(nearest(df, df))
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 100, raising=False)
+    monkeypatch.setattr(neighbours, "PART_ROWS", 200)
+    assert found(nearest(df, df)) == whole
+    assert largest[0] > 300 and largest[2] < 150

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.llm.rows import column, settle
+from verdant.llm.words import mix
 
 TABLES, PROJECTIONS, WIDTH = 2, 5, 2.5
 SLOTS = 5
@@ -28,6 +29,8 @@ PILOTS = 64
 RECALL = 0.97
 #: rows for each part of a bucket, with room for buckets that hold a tenth of all vectors
 PART_ROWS = 200_000
+#: queries that meet a part of a bucket at once; most queries may visit the same bucket
+QUERY_ROWS = 50_000
 
 def normal_below(z: np.ndarray) -> np.ndarray:
     """Normal distribution function by the rational approximation 26.2.17 of Abramowitz and Stegun."""
@@ -37,6 +40,11 @@ def normal_below(z: np.ndarray) -> np.ndarray:
     return np.where(z > 0, 1 - tail, tail)
 
 
+def _dealt(ids: np.ndarray, shares: int) -> np.ndarray:
+    """Share of each id, about equally many in each even if all ids are multiples of a number."""
+    return (mix(ids.astype(np.int64).view(np.uint64)) % np.uint64(shares)).astype(np.int64)
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return values.reshape(len(vectors), -1) if len(vectors) else np.zeros((0, 0))
@@ -151,26 +159,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id: str = "vec_
     hashing = Hashing.drawn(size, longest * (1 + 1e-12))
     if total > k + 1:
         hashing = _fitted(rows, hashing, np.array([r[0] for r in pilots], dtype=np.float64), k)
-    parts = math.ceil(total / PART_ROWS)
+    parts, blocks = math.ceil(total / PART_ROWS), math.ceil(same.count() / QUERY_ROWS)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, matrix = batch.column(0), _matrix(batch.column(1))
             for t in range(TABLES if len(ids) else 0):
                 bucket = hashing.buckets(matrix, t) + t * SLOTS ** PROJECTIONS
-                part = ids.to_numpy() % parts
-                yield pa.RecordBatch.from_arrays([pa.array(bucket * parts + part), ids, batch.column(1)],
-                                                 names=["bucket", "id", "vector"])
+                part = bucket * parts + _dealt(ids.to_numpy(), parts)
+                for block in range(blocks):
+                    yield pa.RecordBatch.from_arrays([pa.array(part * blocks + block), ids, batch.column(1)],
+                                                     names=["bucket", "id", "vector"])
 
     def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
-                matrix = _matrix(batch.column(1))
+                matrix, block = _matrix(batch.column(1)), _dealt(batch.column(0).to_numpy(), blocks)
                 for t in range(TABLES):
                     q, bucket = np.nonzero(hashing.met(matrix, t) < hashing.target)
                     q, bucket = np.repeat(q, parts), np.repeat(bucket + t * SLOTS ** PROJECTIONS, parts) * parts
-                    bucket += np.arange(len(bucket)) % parts
+                    bucket = (bucket + np.arange(len(bucket)) % parts) * blocks + block[q]
                     yield pa.RecordBatch.from_arrays([pa.array(bucket), batch.column(0).take(pa.array(q)),
                                                       batch.column(1).take(pa.array(q))], names=["bucket", "q", "vector"])
 
