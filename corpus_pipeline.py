@@ -41,7 +41,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no text of the table ``benchmark``."""
+    """Documents that hold no text of the table ``benchmark``; texts under five words are ordinary phrases and don't count."""
     row = fresh(docs, "row")
     rows = numbered(docs, row)
     found = leaks.find_leaks(rows.select(row, "text"), spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", "text"))

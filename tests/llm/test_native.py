@@ -32,6 +32,16 @@ def test_leaks_equal_brute_force(spark):
     assert leaks.find_leaks(left.limit(0), right).collect() == leaks.find_leaks(left, right.limit(0)).collect() == []
 
 
+def test_short_items_are_reported(spark, tmp_path):
+    # texts made up for this test
+    docs = ["so Blue  green\nred it is", "blue green", "red", "one two three four five six", "", None, "green red blue"]
+    items = ["blue green red", "red", "one two three four", "two three four five six", "", None, " "]
+    spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = {(r["doc_id"], r["item_id"]): r["containment"] for r in leaks.leak_report(spark, str(tmp_path)).collect()}
+    assert found == dict.fromkeys([(0, 0), (0, 1), (2, 1), (6, 1), (3, 2), (3, 3)], 1.0)
+
+
 def test_shards_are_even_and_numbered(spark):
     rng = random.Random(6)
     records = spark.createDataFrame([(None if i == 7 else i, rng.randint(1, 2000)) for i in range(5000)], "id long, size long")

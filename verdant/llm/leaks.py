@@ -9,6 +9,8 @@ candidate. The candidates are then checked on all shingles of the items.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,28 +22,51 @@ CONTAINMENT = 0.75
 SAMPLE = 32
 
 
-def _shingles(texts: DataFrame) -> DataFrame:
-    """``(row, shingle)``: a hash for each five consecutive lower-case words; shorter texts give null."""
-    words = texts.select("row", F.split(F.btrim(F.lower("text"), F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+").alias("words"))
-    starts = F.when(F.size("words") >= SHINGLE, F.sequence(F.lit(0), F.size("words") - SHINGLE))
-    at = words.select("row", "words", F.explode_outer(starts).alias("at"))
+def _words(texts: DataFrame) -> DataFrame:
+    """``(row, words)``: the lower-case words of each text; an empty text has one empty word."""
+    return texts.select("row", F.split(F.btrim(F.lower("text"), F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+").alias("words"))
+
+
+def _shingles(texts: DataFrame, length: int = SHINGLE) -> DataFrame:
+    """``(row, shingle)``: a hash for each ``length`` consecutive lower-case words; shorter texts give null."""
+    starts = F.when(F.size("words") >= length, F.sequence(F.lit(0), F.size("words") - length))
+    at = _words(texts).select("row", "words", F.explode_outer(starts).alias("at"))
     return at.select("row", F.when(F.col("at").isNotNull(), F.xxhash64(
-        *[F.get("words", F.col("at") + k) for k in range(SHINGLE)])).alias("shingle"))
+        *[F.get("words", F.col("at") + k) for k in range(length)])).alias("shingle"))
+
+
+def _phrases(items: DataFrame, shortest: int) -> DataFrame:
+    """``(row, shingle, length)``: one hash of all words for each item of ``shortest`` up to four words."""
+    brief = _words(items).withColumn("length", F.size("words")).where(
+        F.col("length").between(shortest, SHINGLE - 1) & (F.get("words", F.lit(0)) != ""))
+    # words that are missing at the end are null and leave the hash as it is
+    return brief.select("row", F.xxhash64(*[F.get("words", F.lit(k)) for k in range(SHINGLE)]).alias("shingle"), "length")
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, text: str = "text", item_text: str = "text",
-               containment: float = CONTAINMENT) -> DataFrame:
+               containment: float = CONTAINMENT, shortest: int = SHINGLE) -> DataFrame:
     """Pairs ``(document, item, containment)`` of rows in which the document holds the test item.
 
     ``document`` and ``item`` are structs of the other columns of both tables. Case and white space
-    do not matter. Items with fewer than five words cannot be told from ordinary phrases and are
-    never reported, nor are null or empty texts. Repeated rows are reported one by one.
+    do not matter. Items with fewer than five words cannot be told from ordinary phrases; those of
+    ``shortest`` words or more are reported where a document holds all their words in a row. Null
+    and empty texts are never reported. Repeated rows are reported one by one.
     """
     docs, tests = fresh(documents, "row"), fresh(items, "row")
     left, right = numbered(documents, docs), numbered(items, tests)
     texts = left.select(column(left, docs).alias("row"), column(left, text).alias("text"))
-    wanted = settle(_shingles(right.select(column(right, tests).alias("row"), column(right, item_text).alias("text")))
-                    .where("shingle IS NOT NULL").distinct().withColumnRenamed("row", "item"))
+    asked = right.select(column(right, tests).alias("row"), column(right, item_text).alias("text"))
+    wanted, lengths = _shingles(asked).where("shingle IS NOT NULL").distinct(), [SHINGLE]
+    if shortest < SHINGLE:
+        phrases = settle(_phrases(asked, shortest))
+        wanted = wanted.unionByName(phrases.drop("length"))
+        lengths += sorted(r[0] for r in phrases.select("length").distinct().collect())
+    wanted = settle(wanted.withColumnRenamed("row", "item"))
+
+    def cut(rows: DataFrame) -> DataFrame:
+        """Shingles of documents, in all lengths that items have."""
+        return reduce(DataFrame.unionByName, [_shingles(rows, length) for length in lengths])
+
     sizes = wanted.groupBy("item").agg(F.count("*").alias("n"))
     # size classes double; a larger item needs a larger sample for the same certainty
     sample = F.lit(SAMPLE) + SAMPLE / 2 * F.greatest(F.lit(0), F.floor(F.log2(F.col("n") / F.lit(SAMPLE))))
@@ -50,10 +75,10 @@ def find_leaks(documents: DataFrame, items: DataFrame, text: str = "text", item_
     spread: Column = F.when(F.col("size") < F.col("n"), 3 * F.sqrt(F.col("size") * containment * (1 - containment)))
     sketch = settle(ranked.where(F.col("rank") <= F.col("size")).select(
         "item", "shingle", (F.col("size") * containment - F.coalesce(spread, F.lit(0))).alias("need")))
-    candidates = settle(_shingles(texts).join(sent(sketch), "shingle").groupBy("row", "item", "need")
+    candidates = settle(cut(texts).join(sent(sketch), "shingle").groupBy("row", "item", "need")
                         .agg(F.countDistinct("shingle").alias("hits")).where("hits >= need").select("row", "item"))
     held = texts.join(sent(candidates.select("row").distinct()), "row", "left_semi")
-    found = (_shingles(held).join(sent(wanted), "shingle").groupBy("row", "item").agg(F.countDistinct("shingle").alias("hits"))
+    found = (cut(held).join(sent(wanted), "shingle").groupBy("row", "item").agg(F.countDistinct("shingle").alias("hits"))
              .join(sizes, "item").where(F.col("hits") >= containment * F.col("n"))
              .join(candidates, ["row", "item"], "left_semi"))
     found = settle(found.select("row", "item", (F.col("hits") / F.col("n")).alias("containment")))
@@ -65,7 +90,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, text: str = "text", item_
 
 
 def leak_report(spark, folder: str) -> DataFrame:
-    """Documents that hold a text of ``benchmark``, with the item and the share of it that they hold."""
+    """Documents that hold a text of ``benchmark``, however short, with the item and the share of it that they hold."""
     found = find_leaks(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"),
-                       spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", "text"))
+                       spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", "text"), shortest=1)
     return found.select("document.doc_id", "item.item_id", "containment")
