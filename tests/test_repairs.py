@@ -42,14 +42,25 @@ def test_a_pointer_is_never_missing_between_merges(spark, tmp_path):
     assert len(keyed_table._pointers(spark, path)) == 2
 
 
-def test_stream_reads_a_table_of_several_files(spark, sf0001, tmp_path):
-    one = jobs.streaming_daily_feature_stats(spark, sf0001)
-    folder = f"{tmp_path}/tables"
-    spark.read.parquet(f"{sf0001}/specimens.parquet").repartitionByRange(3, "ingested_at").write.parquet(f"{folder}/specimens.parquet")
-    jobs.run_daily_feature_stats(spark, folder, f"{tmp_path}/base")
-    many = jobs.daily_feature_stats_table(spark, f"{tmp_path}/base")
-    assert many.select("feature").distinct().count() == 4
-    assert abs(many.agg(F.sum("n")).first()[0] - one.agg(F.sum("n")).first()[0]) <= 0.01 * one.agg(F.sum("n")).first()[0]
+STREAMS = {
+    "daily": (jobs.run_daily_feature_stats, jobs.daily_feature_stats_table, jobs.streaming_daily_feature_stats, ["specimens"]),
+    "accuracy": (jobs.run_online_accuracy, jobs.online_accuracy_table, jobs.streaming_online_accuracy, ["scoring_log", "feedback"]),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_take_files_in_any_order_and_go_on_after_a_stop(spark, sf0001, tmp_path, name):
+    run, table, whole, inputs = STREAMS[name]
+    folder, order = f"{tmp_path}/tables", {"specimens": "ingested_at", "scoring_log": "scored_at", "feedback": "received_at"}
+    rows = {t: spark.read.parquet(f"{sf0001}/{t}.parquet") for t in inputs}
+    middle = {t: df.select(F.median(F.unix_seconds(order[t]))).first()[0] for t, df in rows.items()}
+    for late in (True, False):
+        for t, df in rows.items():
+            half = (F.unix_seconds(order[t]) >= middle[t]) == late
+            df.where(half).repartition(2, order[t]).write.mode("append").parquet(f"{folder}/{t}.parquet")
+        run(spark, folder, f"{tmp_path}/base")
+    rounded = lambda df: sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.fillna(-1).collect())
+    assert rounded(table(spark, f"{tmp_path}/base")) == rounded(whole(spark, sf0001))
 
 
 def test_run_records_follow_the_run(spark, sf0001, tmp_path):

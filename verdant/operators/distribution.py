@@ -3,9 +3,10 @@
 * long form: one ``(side, feature, value)`` row per finite measurement;
 * value counts: ``(feature, value, n_baseline, n_current)``, one shuffle with
   map-side combining, so a hot value never lands whole in one task;
-* bucketed running totals: cumulative counts over sorted distinct values without a
-  window over a whole feature; distinct values are cut into ranges by approximate
-  quantiles, range totals become offsets, and the window runs within one range.
+* running totals: cumulative counts over sorted distinct values without a window over a
+  whole feature; distinct values are dealt to range partitions, as many as Spark sees fit,
+  range totals become offsets, and the window runs within one range. Ranks, quantiles and
+  distances between distributions follow from them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdant.session import settle
+
 BASELINE, CURRENT = "baseline", "current"
 
 
@@ -40,30 +43,40 @@ def side_counts(long: DataFrame, group_cols: list[str], value_col: str = "value"
                  F.count_if(F.col("side") == CURRENT).alias("nc")))
 
 
-def running_totals(vc: DataFrame, group_cols: list[str], value_col: str, count_cols: list[str],
-                   buckets: int = 64) -> DataFrame:
-    """Add ``cum_<c>`` (inclusive running sums in value order) and ``next_value``.
+def running_totals(vc: DataFrame, group_cols: list[str], value_col: str, count_cols: list[str]) -> DataFrame:
+    """Add ``cum_<c>`` (inclusive running sums in value order), ``all_<c>`` (sums of the group) and ``next_value``.
 
     ``vc`` holds one row per group and distinct value.
     """
-    levels = [i / buckets for i in range(1, buckets)]
-    bounds = vc.groupBy(*group_cols).agg(F.percentile_approx(value_col, levels, 1000).alias("_bounds"))
-    with_b = (vc.join(bounds, group_cols)
-              .withColumn("_bk", F.size(F.filter("_bounds", lambda b: b < F.col(value_col))))
-              .drop("_bounds"))
-    totals = with_b.groupBy(*group_cols, "_bk").agg(
-        *[F.sum(c).alias(f"_t_{c}") for c in count_cols], F.min(value_col).alias("_bmin"))
-    wb = Window.partitionBy(*group_cols).orderBy("_bk")
-    offsets = totals.select(
-        *group_cols, "_bk",
-        *[(F.sum(f"_t_{c}").over(wb) - F.col(f"_t_{c}")).alias(f"_o_{c}") for c in count_cols],
-        F.lead("_bmin").over(wb).alias("_next_bmin"))
-    wv = Window.partitionBy(*group_cols, "_bk").orderBy(value_col)
-    wcum = wv.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (with_b.join(offsets, [*group_cols, "_bk"])
-            .select(*vc.columns,
-                    *[(F.col(f"_o_{c}") + F.sum(c).over(wcum)).alias(f"cum_{c}") for c in count_cols],
-                    F.coalesce(F.lead(value_col).over(wv), F.col("_next_bmin")).alias("next_value")))
+    ranges = settle(vc.repartitionByRange(*group_cols, value_col).withColumn("_range", F.spark_partition_id()))
+    totals = ranges.groupBy(*group_cols, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in count_cols],
+                                                       F.min(value_col).alias("_first"))
+    group = Window.partitionBy(*group_cols)
+    by_range = group.orderBy("_range")
+    offsets = totals.select(*group_cols, "_range", F.lead("_first").over(by_range).alias("_next_first"),
+                            *[F.sum(f"_t_{c}").over(group).alias(f"all_{c}") for c in count_cols],
+                            *[(F.sum(f"_t_{c}").over(by_range) - F.col(f"_t_{c}")).alias(f"_o_{c}") for c in count_cols])
+    inside = Window.partitionBy(*group_cols, "_range").orderBy(value_col)
+    return (ranges.join(offsets, [*group_cols, "_range"])
+            .select(*vc.columns, *[f"all_{c}" for c in count_cols],
+                    *[(F.col(f"_o_{c}") + F.sum(c).over(inside)).alias(f"cum_{c}") for c in count_cols],
+                    F.coalesce(F.lead(value_col).over(inside), F.col("_next_first")).alias("next_value")))
+
+
+def quantiles_from_counts(vc: DataFrame, group_cols: list[str], levels: dict[str, float]) -> DataFrame:
+    """Quantiles per group from ``(group, value, n)`` counts, one column for each named level.
+
+    A quantile is interpolated linearly at position level x (n - 1) of the ordered values.
+    """
+    steps = running_totals(vc.select(*group_cols, "value", "n"), group_cols, "value", ["n"])
+    parts, out = [], []
+    for name, level in levels.items():
+        place = (F.col("all_n") - 1) * F.lit(level)
+        parts += [F.min(F.when(F.col("cum_n") > F.floor(place), F.col("value"))).alias(f"_{name}"),
+                  F.min(F.when(F.col("cum_n") > F.ceil(place), F.col("value"))).alias(f"_{name}_next"),
+                  F.max(place - F.floor(place)).alias(f"_{name}_share")]
+        out.append((F.col(f"_{name}") * (1 - F.col(f"_{name}_share")) + F.col(f"_{name}_next") * F.col(f"_{name}_share")).alias(name))
+    return steps.groupBy(*group_cols).agg(*parts).select(*group_cols, *out)
 
 
 def two_sample_distances(long: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -77,23 +90,14 @@ def two_sample_distances(long: DataFrame, group_cols: list[str]) -> DataFrame:
 def distances_from_counts(vc: DataFrame, group_cols: list[str]) -> DataFrame:
     """KS statistic and Wasserstein-1 distance from ``(group, value, nb, nc)`` counts."""
     steps = running_totals(vc, group_cols, "value", ["nb", "nc"])
-    totals = vc.groupBy(*group_cols).agg(F.sum("nb").alias("n_baseline"), F.sum("nc").alias("n_current"))
-    gap = F.abs(F.col("cum_nb") / F.col("n_baseline") - F.col("cum_nc") / F.col("n_current"))
-    return (steps.join(totals, group_cols)
-            .where((F.col("n_baseline") > 0) & (F.col("n_current") > 0))
+    gap = F.abs(F.col("cum_nb") / F.col("all_nb") - F.col("cum_nc") / F.col("all_nc"))
+    return (steps.where((F.col("all_nb") > 0) & (F.col("all_nc") > 0))
             .groupBy(*group_cols)
-            .agg(F.first("n_baseline").alias("n_baseline"), F.first("n_current").alias("n_current"),
+            .agg(F.max("all_nb").alias("n_baseline"), F.max("all_nc").alias("n_current"),
                  F.max(gap).alias("statistic"),
                  F.sum(F.coalesce(gap * (F.col("next_value") - F.col("value")), F.lit(0.0))).alias("distance")))
 
 
-def exact_quantiles(long: DataFrame, group_cols: list[str], levels: list[float],
-                    value_col: str = "value") -> DataFrame:
-    """Linear-interpolation quantiles at position p (n - 1), one array per group."""
-    return long.groupBy(*group_cols).agg(
-        F.percentile(value_col, F.array(*[F.lit(q) for q in levels])).alias("_q"))
-
-
 def histogram(long: DataFrame, group_cols: list[str], bins: int = 20) -> DataFrame:
     """Equal-width bins over each group's own range; all bins present.
 
@@ -119,20 +123,16 @@ def histogram(long: DataFrame, group_cols: list[str], bins: int = 20) -> DataFra
 
 def box_stats(long: DataFrame, group_cols: list[str]) -> DataFrame:
     """Quartiles, mean, whiskers (most extreme values within 1.5 IQR) and outliers."""
-    q = (long.groupBy(*group_cols)
-         .agg(F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-              F.avg("value").alias("mean"), F.count(F.lit(1)).alias("n"))
-         .select(*group_cols, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"), "mean", "n"))
-    fences = q.select(*group_cols, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_flo"),
-                      (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_fhi"))
-    v = F.col("value")
-    tails = (long.join(F.broadcast(fences), group_cols)
-             .groupBy(*group_cols)
-             .agg(F.min(F.when(v >= F.col("_flo"), v)).alias("_wl"),
-                  F.max(F.when(v <= F.col("_fhi"), v)).alias("_wh"),
-                  F.count_if((v < F.col("_flo")) | (v > F.col("_fhi"))).alias("n_outliers")))
-    return (q.join(tails, group_cols)
+    vc = settle(long.groupBy(*group_cols, "value").agg(F.count(F.lit(1)).alias("n")))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    quartiles = quantiles_from_counts(vc, group_cols, {"q1": 0.25, "median": 0.5, "q3": 0.75}).withColumns(
+        {"_flo": F.col("q1") - reach, "_fhi": F.col("q3") + reach})
+    v, n = F.col("value"), F.col("n")
+    return (vc.join(quartiles, group_cols)
+            .groupBy(*group_cols, "q1", "median", "q3")
+            .agg((F.sum(v * n) / F.sum(n)).alias("mean"), F.sum(n).alias("n"),
+                 F.min(F.when(v >= F.col("_flo"), v)).alias("_wl"), F.max(F.when(v <= F.col("_fhi"), v)).alias("_wh"),
+                 F.sum(F.when((v < F.col("_flo")) | (v > F.col("_fhi")), n).otherwise(0)).alias("n_outliers"))
             .select(*group_cols, "q1", "median", "q3", "mean",
                     F.least(F.col("_wl"), F.col("q1")).alias("whisker_low"),
                     F.greatest(F.col("_wh"), F.col("q3")).alias("whisker_high"),

@@ -99,7 +99,7 @@ def feature_feature_correlation_of(df: DataFrame, threshold: float = 0.9) -> Dat
     cat_pairs = [(a, b) for a, b in pairs if a in POWER_CATEGORIES and b in POWER_CATEGORIES]
     mixed = [(a, b, a if a in MEASUREMENTS else b) for a, b in pairs
              if (a in MEASUREMENTS) != (b in MEASUREMENTS)]
-    spearman = A.rank_correlation_table(A.pair_grid(df, num_pairs, []), []).select(
+    spearman = A.rank_correlation_table(A.pair_grid(df, num_pairs, []), [], kendall=False).select(
         "column_a", "column_b", F.lit("spearman").alias("method"), F.col("spearman").alias("value"))
     theil = A.theil_u_symmetric(A.contingency(df, cat_pairs, []), []).select(
         "column_a", "column_b", F.lit("theil_u").alias("method"), "value")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from datetime import datetime, timezone
 
@@ -15,15 +16,17 @@ from pyspark.sql import functions as F
 from verdant.operators import metrics as M
 from verdant.plans.monitoring import folder_tag
 from verdant.plans.validation import specimen_split
-from verdant.session import shared_path
+from verdant.session import settle, shared_path
 from verdant.sources import fs
 from verdant.sources.sinks import append_new
-from verdant.sources.tables import MEASUREMENTS, specimens
+from verdant.sources.tables import MEASUREMENTS, specimens, table_path
 
 FOREST = {"numTrees": 100, "maxDepth": 5, "impurity": "gini", "seed": 42, "bootstrap": True,
           "featureSubsetStrategy": "sqrt", "minInstancesPerNode": 1, "cacheNodeIds": True}
 PARAMS = {"n_estimators": "100", "max_depth": "5", "random_state": "42", "criterion": "gini",
           "min_samples_split": "2"}
+#: training rows of a partition, and most partitions
+PART_ROWS, MOST_PARTS = 20_000, 10_000
 TAGS = {"model_type": "RandomForest", "dataset": "specimens"}
 
 
@@ -44,12 +47,12 @@ def forest_pipeline() -> Pipeline:
 
 
 def training_rows(split: DataFrame) -> DataFrame:
-    """Complete train-side rows in a fixed partitioning and order, so seeded fits repeat
-    on the same cluster configuration."""
-    rows = complete(split.where(F.col("split") == "train")).withColumn("label", F.col("target").cast("double"))
-    parts = max(1, split.sparkSession.sparkContext.defaultParallelism)
-    return (rows.repartition(parts, "specimen_id", "ingested_at")
-            .sortWithinPartitions("specimen_id", "ingested_at"))
+    """Keys, measurements and label of the complete train-side rows, settled in a partitioning and order
+    that follow from the rows alone, so that seeded fits repeat on any cluster."""
+    rows = settle(complete(split.where(F.col("split") == "train")).select("specimen_id", "ingested_at", *MEASUREMENTS, "target"))
+    parts = min(MOST_PARTS, max(1, math.ceil(rows.count() / PART_ROWS)))
+    return settle(rows.withColumn("label", F.col("target").cast("double")).repartition(parts, "specimen_id", "ingested_at")
+                  .sortWithinPartitions("specimen_id", "ingested_at"))
 
 
 def fit_forest(split: DataFrame) -> PipelineModel:
@@ -69,7 +72,7 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def random_forest_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the forest on the training side and describe the fitted model."""
     split = specimen_split(spark, folder)
-    train = training_rows(split).checkpoint(eager=True)
+    train = training_rows(split)
     model = forest_pipeline().fit(train)
     forest = model.stages[-1]
     scored = predict(model, train)
@@ -86,9 +89,17 @@ def model_path(spark: SparkSession, folder: str, run_id: str) -> str:
     return shared_path(spark, "models", folder_tag(folder), run_id)
 
 
+def _pointer(spark: SparkSession, folder: str) -> str:
+    """File that names the latest model for the specimen files as they are now."""
+    files = spark.read.parquet(table_path(folder, "specimens")).select(
+        "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0] or 0
+    return shared_path(spark, "models", folder_tag(folder), f"_LATEST-{state % (1 << 64):016x}")
+
+
 def latest_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """The model of the latest training job for ``folder``; trains one if there is none."""
-    pointer = shared_path(spark, "models", folder_tag(folder), "_LATEST")
+    """The model of the latest training job for the specimens in ``folder``; trains one if there is none or they have changed."""
+    pointer = _pointer(spark, folder)
     run_id = fs.read_text(spark, pointer)
     if not run_id:
         train_and_evaluate_job(spark, folder)
@@ -102,7 +113,8 @@ def train_and_evaluate_job(spark: SparkSession, folder: str) -> DataFrame:
     run_id = uuid.uuid4().hex
     start = datetime.now(timezone.utc)
     split_path = shared_path(spark, "splits", tag, run_id)
-    specimen_split(spark, folder).write.mode("errorifexists").parquet(split_path)
+    pointer = _pointer(spark, folder)
+    specimen_split(spark, folder).select("specimen_id", "ingested_at", *MEASUREMENTS, "target", "split").write.parquet(split_path)
     split = spark.read.parquet(split_path)
     model = fit_forest(split)
     scored = predict(model, complete(split).withColumn("label", F.col("target").cast("double")))
@@ -115,7 +127,7 @@ def train_and_evaluate_job(spark: SparkSession, folder: str) -> DataFrame:
                "recall": float(test["recall"]) if test else None,
                "f1_score": float(test["f1"]) if test else None}
     model.write().overwrite().save(model_path(spark, folder, run_id))
-    fs.write_text(spark, shared_path(spark, "models", tag, "_LATEST"), run_id)
+    fs.write_text(spark, pointer, run_id)
     end = datetime.now(timezone.utc)
     record = spark.createDataFrame(
         [(run_id, "specimen_classification_" + start.strftime("%Y%m%d_%H%M%S"), "FINISHED", start, end,

@@ -17,7 +17,7 @@ from verdant.operators import drift as D
 from verdant.operators import metrics as M
 from verdant.operators.columns import array_to_columns, attach_label
 from verdant.operators.splits import ordered_split
-from verdant.session import shared_path
+from verdant.session import settle, shared_path
 from verdant.sources import keyed_table
 from verdant.sources.tables import MEASUREMENTS, SPECIMENS, read_table, specimens
 
@@ -163,11 +163,10 @@ def validate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return tagged.withColumn("station_code", F.col("_code")).drop("_known")
 
 
-
 def specimen_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Accept valid deliveries, quarantine invalid ones with a reason, count rows per reason."""
     base = shared_path(spark, "tables", folder_tag(folder))
-    tagged = validate_deliveries(spark, folder).checkpoint(eager=True)
+    tagged = settle(validate_deliveries(spark, folder))
     invalid = tagged.where(F.col("reason").isNotNull()).withColumn("station_code", F.col("_raw_station"))
     invalid.select(*SPECIMENS.fieldNames(), "reason").write.mode("overwrite").parquet(f"{base}/quarantine")
     accepted = tagged.where(F.col("reason").isNull()).select(*SPECIMENS.fieldNames())

@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 
 from verdant.operators import association as A
 from verdant.operators import profile as Q
-from verdant.operators.distribution import BASELINE, CURRENT, finite
+from verdant.operators.distribution import BASELINE, CURRENT, finite, quantiles_from_counts
 from verdant.plans.drift import drift_pair
+from verdant.session import settle
 from verdant.sources.tables import MEASUREMENTS, SPECIMENS, specimens
 
 DECLARED_ROLES = {"specimen_id": "key", "collected_at": "time", "target": "label"}
@@ -46,25 +47,25 @@ def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def numeric_summary_of(pair: DataFrame) -> DataFrame:
     """Count, missing, moments, quartiles, extremes, distinct values and mode per side and measurement."""
-    raw = pair.select("side", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in MEASUREMENTS])).alias("_kv")
-    ).select("side", "_kv.*")
-    v = F.col("value")
+    keys = ["side", "feature"]
+    vc = settle(pair.select("side", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in MEASUREMENTS])).alias("_kv"))
+        .groupBy("side", "_kv.feature", "_kv.value").agg(F.count(F.lit(1)).alias("n")))
+    v, n = F.col("value"), F.col("n")
     ok = finite(v)
-    stats = raw.groupBy("side", "feature").agg(
-        F.count_if(ok).alias("count"), F.count_if(v.isNull() | F.isnan(v)).alias("n_missing"),
-        F.count_if(v.isNotNull() & (F.abs(v) == F.lit(float("inf")))).alias("n_infinite"),
-        F.avg(F.when(ok, v)).alias("mean"), F.stddev_samp(F.when(ok, v)).alias("std"),
-        F.min(F.when(ok, v)).alias("min"), F.max(F.when(ok, v)).alias("max"),
-        F.percentile(F.when(ok, v), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    modes = (raw.where(ok).groupBy("side", "feature", "value").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("side", "feature").agg(F.count(F.lit(1)).alias("n_distinct"),
-                                             F.min_by("value", F.struct(-F.col("n"), F.col("value"))).alias("mode")))
-    return (stats.join(modes, ["side", "feature"], "left")
-            .select("side", "feature", F.col("count").cast("bigint"), F.col("n_missing").cast("bigint"),
-                    F.col("n_infinite").cast("bigint"), "mean", "std", "min",
-                    F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
-                    "max", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"), "mode"))
+    stats = vc.groupBy(*keys).agg(
+        F.sum(F.when(ok, n).otherwise(0)).alias("count"), F.sum(F.when(v.isNull() | F.isnan(v), n).otherwise(0)).alias("n_missing"),
+        F.sum(F.when(F.abs(v) == F.lit(float("inf")), n).otherwise(0)).alias("n_infinite"),
+        (F.sum(F.when(ok, v * n)) / F.sum(F.when(ok, n))).alias("mean"),
+        F.min(F.when(ok, v)).alias("min"), F.max(F.when(ok, v)).alias("max"), F.count_if(ok).alias("n_distinct"),
+        F.min_by(F.when(ok, v), F.when(ok, F.struct(-n, v))).alias("mode"))
+    present = vc.where(ok)
+    spread = (present.join(stats.select(*keys, "mean"), keys).groupBy(*keys)
+              .agg(F.sqrt(F.try_divide(F.sum(n * (v - F.col("mean")) ** 2), F.sum(n) - 1)).alias("std")))
+    quartiles = quantiles_from_counts(present, keys, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return (stats.join(spread, keys, "left").join(quartiles, keys, "left")
+            .select(*keys, F.col("count").cast("bigint"), F.col("n_missing").cast("bigint"), F.col("n_infinite").cast("bigint"),
+                    "mean", "std", "min", "p25", "p50", "p75", "max", F.col("n_distinct").cast("bigint"), "mode"))
 
 
 def categorical_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from verdant.plans import profile as PP
 from verdant.plans import validation as VP
 from verdant.plans.monitoring import folder_tag
 from verdant.plans.runs import grade
-from verdant.session import shared_path
+from verdant.session import settle, shared_path
 from verdant.sources.tables import MEASUREMENTS, SPECIMENS, specimens
 
 OUTCOME = "suite string, check_name string, subject string, value double, status string"
@@ -196,6 +196,9 @@ def report_rows(pair: DataFrame, roles: dict) -> DataFrame:
         long(PP.dataset_summary_of(pair, roles), "dataset_summary", "side", None,
              ["n_rows", "n_columns", "n_numeric", "n_categorical", "n_missing_cells", "n_duplicate_rows",
               "n_empty_columns", "n_constant_columns", "n_almost_constant_columns", "n_duplicate_columns"]),
+        PP.correlation_matrix_of(pair).select(
+            F.lit("correlation").alias("section"), "side", F.concat_ws(" ~ ", "column_a", "column_b").alias("column_name"),
+            F.col("method").alias("metric"), "value", F.lit(None).cast("string").alias("text")),
     ]
     return _union(parts)
 
@@ -203,12 +206,8 @@ def report_rows(pair: DataFrame, roles: dict) -> DataFrame:
 def drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """The drift and data-quality report of the drift pair as long-form rows."""
     roles = {r["column_name"]: r["role"] for r in PP.column_roles(spark, folder).collect()}
-    # the pair feeds several sections: checkpoint it once to the shared folder
-    pair = DP.drift_pair(spark, folder).checkpoint(eager=True)
-    correlations = PP.correlation_matrix_of(pair).select(
-        F.lit("correlation").alias("section"), "side", F.concat_ws(" ~ ", "column_a", "column_b").alias("column_name"),
-        F.col("method").alias("metric"), "value", F.lit(None).cast("string").alias("text"))
-    return report_rows(pair, roles).unionByName(correlations)
+    # the pair feeds several sections: write it once to the shared folder
+    return report_rows(settle(DP.drift_pair(spark, folder)), roles)
 
 
 def drift_analysis_job(spark: SparkSession, folder: str) -> DataFrame:

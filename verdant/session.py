@@ -46,7 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Bumped whenever the layout of persisted tables or stream checkpoints changes, so
 # that a new layout never resumes from state written by an older one.
-LAYOUT_VERSION = "layout-1"
+LAYOUT_VERSION = "layout-2"
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:

@@ -1,14 +1,15 @@
 """Streaming jobs with checkpointed, idempotent sinks.
 
-Both jobs read their tables as file streams with declared schemas. Each
-micro-batch is written under its batch id (overwriting that batch's folder), so a
-batch replayed after a restart replaces itself instead of adding rows, and the
-checkpoint makes sure no input file is skipped.
+Both jobs read their tables as file streams with declared schemas. A micro-batch first lands
+its rows by month, then computes the days it touches anew from all landed rows, so that files may
+come in any order. Both are written under the batch id (overwriting that batch's folder): a batch
+replayed after a restart replaces itself instead of adding rows, and the checkpoint makes sure no
+input file is skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.operators.distribution import finite
@@ -30,40 +31,53 @@ def read_stream(spark: SparkSession, folder: str, name: str, schema, max_files:
     return stream.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def _batch_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-    return write
+def _landed(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """All rows that batches have landed in ``path``, with the columns of ``like``."""
+    return spark.read.schema(like.schema).parquet(path)
+
+
+def _dated(time: str) -> list[Column]:
+    """The day of a time, and the month by which rows are landed."""
+    return [F.to_date(time).alias("day"), F.trunc(time, "month").alias("month")]
+
+
+def _write(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(f"{path}/batch_id={batch_id}")
+
+
+def _latest(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
+    """The latest result of every key."""
+    return keyed_table.latest_per_key(spark.read.parquet(path), key, ["batch_id"])
+
+
+def _run(stream: DataFrame, base: str, batch) -> None:
+    """Work through all files that the checkpoint doesn't know yet."""
+    (stream.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(batch)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def run_daily_feature_stats(spark: SparkSession, folder: str, base: str) -> None:
     """Per-day measurement statistics by collection day, accepting rows up to 7 days late."""
     rows = (read_stream(spark, folder, "specimens", SPECIMENS)
-            .where(F.col("collected_at").isNotNull()
-                   & (F.col("ingested_at") <= F.col("collected_at") + F.expr(f"INTERVAL {LATE_DAYS} DAYS")))
-            .withWatermark("collected_at", f"{LATE_DAYS} days")
-            .dropDuplicates(["specimen_id", "ingested_at", "collected_at"]))
-    long = rows.select(F.window("collected_at", "1 day").alias("w"), F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in MEASUREMENTS])).alias("_kv")).select(
-        "w", "_kv.*")
-    v = F.when(finite(F.col("value")), F.col("value"))
-    stats = (long.groupBy("w", "feature")
-             .agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"))
-             .select(F.to_date(F.col("w.start")).alias("day"), "feature", "n", "mean", "std"))
-    query = (stats.writeStream.outputMode("update")
-             .option("checkpointLocation", f"{base}/checkpoint")
-             .foreachBatch(_batch_writer(f"{base}/updates"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+            .where(F.col("ingested_at") <= F.col("collected_at") + F.expr(f"INTERVAL {LATE_DAYS} DAYS"))
+            .select("specimen_id", "ingested_at", *MEASUREMENTS, *_dated("collected_at")))
+
+    def batch(accepted: DataFrame, batch_id: int) -> None:
+        _write(accepted, f"{base}/accepted", batch_id, "month")
+        touched = _landed(accepted.sparkSession, f"{base}/accepted/batch_id={batch_id}", accepted).select("month", "day").distinct()
+        every = _landed(accepted.sparkSession, f"{base}/accepted", accepted).join(touched, ["month", "day"], "left_semi")
+        long = every.dropDuplicates(["specimen_id", "ingested_at"]).select("day", F.explode(F.array(*[
+            F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in MEASUREMENTS])).alias("_kv"))
+        v = F.when(finite(F.col("_kv.value")), F.col("_kv.value"))
+        _write(long.groupBy("day", "_kv.feature").agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std")),
+               f"{base}/updates", batch_id)
+
+    _run(rows, base, batch)
 
 
 def daily_feature_stats_table(spark: SparkSession, base: str) -> DataFrame:
-    """The latest update of every (day, feature)."""
-    updates = spark.read.parquet(f"{base}/updates")
-    latest = keyed_table.latest_per_key(updates, ["day", "feature"], ["batch_id"])
-    return latest.select("day", "feature", F.col("n").cast("bigint").alias("n"),
-                         F.when(F.col("n") > 0, F.col("mean")).alias("mean"),
-                         F.when(F.col("n") >= 2, F.col("std")).alias("std"))
+    """The latest statistics of every (day, feature)."""
+    return _latest(spark, f"{base}/updates", ["day", "feature"]).select("day", "feature", "n", "mean", "std")
 
 
 def streaming_daily_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,35 +87,50 @@ def streaming_daily_feature_stats(spark: SparkSession, folder: str) -> DataFrame
     return daily_feature_stats_table(spark, base)
 
 
-def run_online_accuracy(spark: SparkSession, folder: str, base: str) -> None:
-    """Land the prediction and feedback streams in append-only, replay-safe tables."""
-    for name, schema, cols in (("scoring_log", SCORING_LOG, ["score_id", "run_id", "scored_at", "predicted"]),
-                               ("feedback", FEEDBACK, ["score_id", "actual", "received_at"])):
-        stream = read_stream(spark, folder, name, schema).select(*cols)
-        query = (stream.writeStream.option("checkpointLocation", f"{base}/checkpoint_{name}")
-                 .foreachBatch(_batch_writer(f"{base}/{name}"))
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-
-
-def online_accuracy_table(spark: SparkSession, base: str, horizon_days: int = FEEDBACK_DAYS) -> DataFrame:
+def daily_accuracy(predictions: DataFrame, feedback: DataFrame, horizon_days: int = FEEDBACK_DAYS) -> DataFrame:
     """Daily accuracy per model: each prediction labelled by its latest feedback within the horizon."""
-    preds = spark.read.parquet(f"{base}/scoring_log").drop("batch_id").dropDuplicates(["score_id"])
-    fb = spark.read.parquet(f"{base}/feedback").drop("batch_id").dropDuplicates(["score_id", "received_at"])
-    timely = (fb.join(preds.select("score_id", "scored_at"), "score_id")
+    preds = predictions.dropDuplicates(["score_id"])
+    timely = (feedback.join(preds.select("score_id", "scored_at"), "score_id")
               .where(F.col("received_at") <= F.col("scored_at") + F.expr(f"INTERVAL {horizon_days} DAYS"))
               .groupBy("score_id").agg(F.max_by("actual", "received_at").alias("actual")))
-    labelled = preds.join(timely, "score_id", "left")
-    daily = labelled.groupBy("run_id", F.to_date("scored_at").alias("day")).agg(
+    daily = preds.join(timely, "score_id", "left").groupBy("run_id", "day").agg(
         F.count(F.lit(1)).alias("n_scored"), F.count("actual").alias("n_labelled"),
         F.count_if(F.col("actual") == F.col("predicted")).alias("n_correct"))
-    return daily.select("run_id", "day", F.col("n_scored").cast("bigint"), F.col("n_labelled").cast("bigint"),
-                        F.col("n_correct").cast("bigint"),
-                        F.try_divide(F.col("n_correct").cast("double"), F.col("n_labelled")).alias("accuracy"))
+    return daily.withColumn("accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n_labelled")))
+
+
+def run_online_accuracy(spark: SparkSession, folder: str, base: str) -> None:
+    """Join the streams of predictions and feedback, and update the days that new rows of either touch."""
+    scores = read_stream(spark, folder, "scoring_log", SCORING_LOG).select(
+        "score_id", "run_id", "scored_at", "predicted", *_dated("scored_at"))
+    answers = read_stream(spark, folder, "feedback", FEEDBACK).select("score_id", "actual", "received_at")
+    both = (scores.withColumn("is_score", F.lit(True))
+            .unionByName(answers.withColumn("is_score", F.lit(False)), allowMissingColumns=True))
+
+    def batch(rows: DataFrame, batch_id: int) -> None:
+        new, own = {}, rows.sparkSession
+        for name, columns, is_score in (("scoring_log", scores.columns, True), ("feedback", answers.columns, False)):
+            part = rows.where(F.col("is_score") == is_score).select(*columns)
+            _write(part, f"{base}/{name}", batch_id, *(["month"] if is_score else []))
+            new[name] = _landed(own, f"{base}/{name}/batch_id={batch_id}", part)
+        known, answered = (_landed(own, f"{base}/{name}", part) for name, part in new.items())
+        # feedback counts for predictions of the days before it, so older months need not be read
+        oldest = new["feedback"].agg(F.to_date(F.min("received_at")) - FEEDBACK_DAYS).first()[0]
+        labelled = known.where(F.col("month") >= F.trunc(F.lit(oldest), "month")).join(new["feedback"], "score_id", "left_semi")
+        touched = new["scoring_log"].select("month", "day").union(labelled.select("month", "day")).distinct()
+        _write(daily_accuracy(known.join(touched, ["month", "day"], "left_semi"), answered), f"{base}/updates", batch_id)
+
+    _run(both, base, batch)
+
+
+def online_accuracy_table(spark: SparkSession, base: str) -> DataFrame:
+    """The latest accuracy of every model and day."""
+    return _latest(spark, f"{base}/updates", ["run_id", "day"]).select(
+        "run_id", "day", "n_scored", "n_labelled", "n_correct", "accuracy")
 
 
 def streaming_online_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    """Land both streams (idempotent on restart) and return daily accuracy per model."""
+    """Run the accuracy stream (idempotent on restart) and return daily accuracy per model."""
     base = shared_path(spark, "streams", folder_tag(folder), "online_accuracy")
     run_online_accuracy(spark, folder, base)
     return online_accuracy_table(spark, base)
