@@ -37,7 +37,7 @@ def test_held_out_toxicity(spark):
     assert np.mean([a == b for a, b in held]) > 0.97 and got[2000] == got[2001] < 0.3
     assert toxicity.score(df.limit(0), model).collect() == []
     same = toxicity.fit(df, truth.limit(0))
-    assert {r["score"] for r in toxicity.score(df, same).select(F.round("score", 6).alias("score")).collect()} == {0.5}
+    assert {r["score"] for r in toxicity.score(df, same).select(F.round("score", 6).alias("score")).collect()} == {toxicity.PRIOR}
 
 
 def test_label_share_rejects_no_clean_texts(spark, tmp_path):
@@ -81,3 +81,26 @@ def test_sequences_do_not_cross_texts():
     alone = quality.sequences(pa.array(["abcd"]))[1]
     text, index = quality.sequences(pa.array(["xyz", "", None, "abcd"]))
     assert (index[text == 3] == alone).all() and len(index) == 7
+
+
+def test_voters_tell_rare_from_frequent_words(spark):
+    # texts made up for this test: one syllable is usual once, and repeated only in toxic texts
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices(["ka", "lo", "mi", "ne", "ru", "ta"], k=4))
+    rows, labels = [], []
+    for i in range(1200):
+        toxic = i % 6 == 0
+        marked = [f"vequ{word()}" for _ in range(5 if toxic else i % 2)]
+        rows.append((i, " ".join(rng.sample(marked + [word() for _ in range(60)], len(marked) + 60))))
+        labels.append((i, int(toxic)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit(df, spark.createDataFrame(labels, "doc_id long, toxic int").where("doc_id % 4 != 2"))
+    got = {r["doc_id"]: r["score"] >= toxicity.THRESHOLD for r in toxicity.score(df, model).collect()}
+    held = [(got[i], bool(t)) for i, t in labels if i % 4 == 2]
+    assert np.mean([a == b for a, b in held]) > 0.98
+
+
+def test_patterns_in_bytes():
+    places = [p.tolist() for p in toxicity.patterns(np.frombuffer("ok ABC!!! sooo b*d".encode(), np.uint8))]
+    assert places == [[3], [6, 7], [11], [15]]
+    assert [p.tolist() for p in toxicity.patterns(np.zeros(1, np.uint8))] == [[]] * 4

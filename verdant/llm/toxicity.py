@@ -1,7 +1,8 @@
 """Score texts for toxicity with weak supervision.
 
-Voters are word stems: whole short words and the first four to seven bytes of longer ones. Labelled
-texts say which stems lean to which class. A generative label model then treats every stem as a
+Voters look for words and patterns that occur at least once, twice or four times. The words are stems:
+whole short words and the first four to seven bytes of longer ones. The patterns are ways to shout, to
+stress and to mask a word. Labelled texts say which voters lean to which class. A generative label model then treats every stem as a
 noisy voter: it estimates how often each votes in toxic and in clean texts, and how much voters
 repeat each other, and gives each text a probability. A linear classifier learns these
 probabilities and scores the whole corpus.
@@ -34,17 +35,44 @@ _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
-_WHOLE = np.uint64(1 << 63)
+_WHOLE, _PATTERN = np.uint64(1 << 63), np.uint64(1 << 62)
+#: occurrences from which on a voter votes; their place is in bits 56 and 57 of a voter's code
+LEVELS = (1, 2, 4)
+_LEVEL = np.uint64(56)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
+def patterns(data: np.ndarray) -> Iterator[np.ndarray]:
+    """Where each pattern starts: three capitals in a row, repeated exclamation marks, a letter three times, a masked letter."""
+    first, second, third = data[:-2], data[1:-1], data[2:]
+    capital, letter = (data >= 65) & (data <= 90), _LETTER[first] & (first < 128)
+    yield np.flatnonzero(capital[:-2] & capital[1:-1] & capital[2:])
+    yield np.flatnonzero((first == 33) & (second == 33))
+    yield np.flatnonzero(letter & (first == second) & (second == third))
+    yield np.flatnonzero(letter & ((second == 42) | (second == 64) | (second == 36)))
+
+
+def repeated(text: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and voter, each pair once, for every level that the occurrences of a code in a text reach."""
+    order = np.lexsort((text, code))
+    text, code = text[order], code[order]
+    first = np.flatnonzero(np.append(True, (code[1:] != code[:-1]) | (text[1:] != text[:-1]))[:len(code)])
+    times = np.diff(np.append(first, len(code)))
+    reached = [first[times >= least] for least in LEVELS]
+    return (np.concatenate([text[at] for at in reached]),
+            np.concatenate([code[at] | np.uint64(n) << _LEVEL for n, at in enumerate(reached)]))
+
+
 def stems(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Text numbers and stem codes, one pair of arrays for each stem length and one for whole words.
+    """Text numbers and codes of all occurrences, in pairs of arrays: for each pattern, each stem length and whole words.
 
-    A code holds the bytes of the stem in lower case; the top bit marks a whole word.
+    The code of a stem holds its bytes in lower case; the top bit marks a whole word.
     """
     data, offsets = byte_view(texts)
-    part, at = _FOLD[data[offsets[0]:offsets[-1]]], offsets - offsets[0]
+    raw, at = data[offsets[0]:offsets[-1]], offsets - offsets[0]
+    for number, place in enumerate(patterns(raw)):
+        yield np.searchsorted(at, place, side="right") - 1, np.full(len(place), _PATTERN | np.uint64(number))
+    part = _FOLD[raw]
     # Latin letters with accents are two bytes, the second of which holds the case
     accent = np.flatnonzero(part[:-1] == 0xC3) + 1
     part[accent] |= np.where(part[accent] <= 0x9E, 0x20, 0).astype(np.uint8)
@@ -76,11 +104,10 @@ def _leanings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             piece = batch.slice(part.start, part.stop - part.start)
             toxic = piece.column(1).to_numpy(zero_copy_only=False).astype(bool)
             for text, code in stems(piece.column(0)):
-                order = np.lexsort((text, code))
-                text, code = text[order], code[order]
-                new = np.append(True, (code[1:] != code[:-1]) | (text[1:] != text[:-1]))[:len(code)]
-                text, code = text[new], code[new]
-                kinds, at = np.unique(code, return_index=True)
+                text, code = repeated(text, code)
+                # codes of one level are in order already
+                order = np.argsort(code, kind="stable")
+                text, (kinds, at) = text[order], np.unique(code[order], return_index=True)
                 if len(kinds):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(kinds.view(np.int64)), pa.array(np.add.reduceat((~toxic[text]).astype(np.int64), at)),
@@ -89,13 +116,13 @@ def _leanings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Voters:
-    """A sorted list of stem codes to look for in texts."""
+    """A sorted list of voters' codes to look for in texts."""
 
     codes: np.ndarray
 
     def __post_init__(self):
         self.table = np.zeros(1 << 18, dtype=bool)
-        self.table[self._slot(self.codes)] = True
+        self.table[self._slot(self.codes & ~(np.uint64(3) << _LEVEL))] = True
 
     @staticmethod
     def _slot(codes: np.ndarray) -> np.ndarray:
@@ -106,7 +133,7 @@ class Voters:
         found = [np.zeros(0, np.int64)]
         for text, code in stems(texts):
             near = np.flatnonzero(self.table[self._slot(code)])
-            text, code = text[near], code[near]
+            text, code = repeated(text[near], code[near])
             at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
             hit = self.codes[at] == code if len(code) else np.zeros(0, bool)
             found.append(text[hit] * len(self.codes) + at[hit])
@@ -138,13 +165,24 @@ def label_model(votes: np.ndarray, rates: np.ndarray, share: float, prior: float
     return toxic
 
 
-def linear_model(votes: np.ndarray, target: np.ndarray, prior: float, rounds: int = 12, penalty: float = 0.05) -> np.ndarray:
+def linear_model(votes: np.ndarray, target: np.ndarray, prior: float, rounds: int = 12, penalty: float = 1.0) -> np.ndarray:
     """Weights of a logistic regression on the votes, fitted to probabilities, and the constant (last) that ``prior`` sets."""
     weights, constant = np.zeros(votes.shape[1]), _odds(prior)
+
+    def loss(weights: np.ndarray) -> float:
+        odds = votes @ weights + constant
+        return float(np.logaddexp(0, odds).sum() - target @ odds + penalty / 2 * weights @ weights)
+
+    now = loss(weights)
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(votes @ weights + constant, -30, 30)))
-        slope = (votes * (p * (1 - p) + 1e-6)[:, None]).T @ votes + penalty * np.eye(len(weights))
-        weights = weights + np.linalg.solve(slope, votes.T @ (target - p) - penalty * weights)
+        slope = (votes * (p * (1 - p))[:, None]).T @ votes + penalty * np.eye(len(weights))
+        step = np.linalg.solve(slope, votes.T @ (target - p) - penalty * weights)
+        # a full step may overshoot where voters agree
+        better = next(((x, y) for x in (weights + step / 2 ** n for n in range(10)) if (y := loss(x)) < now), None)
+        if better is None:
+            break
+        weights, now = better
     return np.append(weights, constant)
 
 
@@ -171,8 +209,9 @@ def fit(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str =
         sample: int = SAMPLE) -> Model:
     """Learn from the labelled documents, or from about ``sample`` of them, drawn by a hash of the id.
 
-    Rows without a label take no part. With no labels or only one class, every text gets the same
-    score and the model rejects none.
+    Rows without a label take no part; an id that occurs several times, among the labels or the
+    documents, counts each time. With no labels or only one class, every text gets the same low score
+    and the model rejects none.
     """
     marked = labels.select(column(labels, id).alias("id"), (column(labels, label) > 0).alias("toxic")).dropna()
     size = marked.count()
@@ -184,7 +223,7 @@ def fit(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str =
     count = dict(texts.groupBy("toxic").count().collect())
     clean, toxic = count.get(False, 0), count.get(True, 0)
     share = (toxic + 0.5) / (clean + toxic + 1)
-    prior = min(share, PRIOR) if toxic else share
+    prior = min(share, PRIOR)
     if not clean or not toxic:
         return Model(Voters(np.zeros(0, np.uint64)), np.array([_odds(prior)]), informed=False)
     a, b = F.col("toxic") + 0.5, F.col("clean") + 0.5
