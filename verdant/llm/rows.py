@@ -29,9 +29,13 @@ def column(df: DataFrame, name: str) -> Column:
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """Give each row its own number, so that null or repeated keys never merge rows.
 
-    The numbers follow from the partitions of ``df``: read it from files or from a
-    checkpoint, so that each use of the result numbers the rows alike.
+    The numbers follow from the partitions of ``df``: read it from files or from a checkpoint, so
+    that each use of the result numbers the rows alike. Spark cuts files by the number of cores it
+    has at the time; that number is held for the session, for executors may come and go.
     """
+    conf, cut = df.sparkSession.conf, "spark.sql.files.minPartitionNum"
+    if not conf.get(cut, None):
+        conf.set(cut, conf.get("spark.sql.leafNodeDefaultParallelism", None) or str(df.sparkSession.sparkContext.defaultParallelism))
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
