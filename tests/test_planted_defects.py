@@ -40,7 +40,7 @@ def test_planted_outlier_ranks_first(spark):
     rows = [(i, 5 + rng.gauss(0, 0.2), 3 + rng.gauss(0, 0.2), "meadow") for i in range(300)]
     rows.append((999, 40.0, -20.0, "wetland"))
     df = spark.createDataFrame(rows, "id bigint, a double, b double, h string")
-    scores = loop_scores(df, ["id"], ["a", "b"], ["h"], max_anchors=200)
+    scores = loop_scores(df, ["id"], ["a", "b"], ["h"])
     top = scores.orderBy(F.col("score").desc()).first()
     assert top.id == 999 and top.score > 0.9
     assert scores.count() == 301

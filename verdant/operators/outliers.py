@@ -1,98 +1,110 @@
-"""Local outlier probability (LoOP) on Gower distance against a bounded anchor sample.
+"""Local outlier probability (LoOP) of rows with numbers and categories, from exact nearest neighbours.
 
-Every row is scored against at most ``max_anchors`` anchor rows chosen by a seeded
-hash (a bounded broadcast). Gower distance averages per-feature distances over the
-features present in both rows: range-scaled absolute difference for numbers,
-mismatch for categories. The anchors' own neighbourhood statistics are computed
-once from their pairwise distances; rows are scored in Arrow batches.
+Numbers are centred on their median and brought to a logarithmic scale, so that slips of a decimal
+point stay far away without stretching everything else. Two rows are as far apart as their largest
+difference in any number. Neighbours share all categories and have values in the same columns;
+where too few rows do, a row is compared with all others.
+
+Equal rows are merged and counted. The others are dealt to grid cells, and a row first looks for its
+neighbours in its own and the adjacent cells. It has found them once enough rows lie within one cell
+width, for nothing outside these cells can be nearer. Rows that have not go on with cells twice as wide.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from itertools import product
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdant.functions.hashing import uniform
+from verdant.functions.stats import erf
 from verdant.operators.distribution import finite
+from verdant.session import settle
+
+#: width of the narrowest cells, in units of the logarithmic scale
+FINEST = 0.02
+
+
+def _features(df: DataFrame, numeric: list[str], categorical: list[str], k: int) -> DataFrame:
+    """Add ``kind`` (the row's categories and missing numbers, or empty if rare) and ``x`` (its numbers, 0 where missing)."""
+    clean = {c: F.when(finite(F.col(c)), F.col(c).cast("double")) for c in numeric}
+    levels = df.agg(*[F.percentile_approx(v, [0.25, 0.5, 0.75], 10_000).alias(f"q{i}") for i, v in enumerate(clean.values())]).first()
+    x = []
+    for i, v in enumerate(clean.values()):
+        low, middle, high = levels[f"q{i}"] or (0.0, 0.0, 0.0)
+        apart = (v - F.lit(middle)) / F.lit((high - low) or 1.0)
+        x.append(F.coalesce(F.signum(apart) * F.log1p(F.abs(apart)), F.lit(0.0)))
+    kind = F.to_json(F.struct(*[F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(f"c{i}")
+                                for i, c in enumerate(categorical)], *[v.isNull().alias(f"m{i}") for i, v in enumerate(clean.values())]))
+    rows = settle(df.withColumns({"x": F.array(*x), "kind": kind}))
+    common = rows.groupBy("kind").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > k).select("kind", F.lit(True).alias("_common"))
+    return rows.join(common, "kind", "left").withColumn("kind", F.when(F.col("_common"), F.col("kind")).otherwise("")).drop("_common")
+
+
+def _cell(width: float) -> Column:
+    return F.transform("x", lambda v: F.floor(v / width))
+
+
+def _near(rows: DataFrame, points: DataFrame, width: float) -> DataFrame:
+    """All ``(id, near, apart, n)`` of rows and points at most ``width`` apart; a point doesn't count itself."""
+    rows, points = rows.withColumn("cell", _cell(width)), points.withColumn("near_cell", _cell(width))
+    size = len(points.select("x").first()[0])
+    steps = F.array(*[F.array(*map(F.lit, step)) for step in product((-1, 0, 1), repeat=size)])
+    around = (rows.select("kind", "cell").distinct().withColumn("step", F.explode(steps))
+              .select("kind", "cell", F.zip_with("cell", "step", lambda a, b: a + b).alias("near_cell"))
+              .join(points.select("kind", "near_cell").distinct(), ["kind", "near_cell"]))
+    apart = reduce(F.greatest, [F.abs(F.col("x")[i] - F.col("y")[i]) for i in range(size)]) if size > 1 else F.abs(F.col("x")[0] - F.col("y")[0])
+    others = points.select("kind", "near_cell", F.col("id").alias("near"), F.col("x").alias("y"), F.col("n").alias("_n"))
+    return (rows.select("id", "kind", "cell", "x").join(around, ["kind", "cell"]).join(others, ["kind", "near_cell"])
+            .select("id", "near", apart.alias("apart"), (F.col("_n") - (F.col("id") == F.col("near")).cast("int")).alias("n"))
+            .where((F.col("apart") <= width) & (F.col("n") > 0)))
+
+
+def nearest_rows(points: DataFrame, k: int) -> DataFrame:
+    """``(id, near, apart, n)``: every point's ``k`` nearest rows and those as near as the last of them.
+
+    ``points`` has ``id``, ``kind``, the array ``x`` and ``n``, the number of equal rows. Points of the empty
+    kind take neighbours of any kind. If there are fewer than ``k`` other rows, all of them are near.
+    """
+    candidates = points.union(points.where("kind != ''").withColumn("kind", F.lit("")).select(points.columns))
+    span = points.agg(F.max(F.array_max("x")) - F.min(F.array_min("x"))).first()[0] or 0.0
+    own = lambda width: points.groupBy("kind", _cell(width)).agg(F.sum("n").alias("n")).agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0]
+    width = FINEST
+    while width < span and own(width) < 1 + k / 8:
+        width *= 2
+    found, left = [], points
+    while True:
+        last = width > span
+        inner = Window.partitionBy("id")
+        near = _near(left, candidates, width).withColumn("upto", F.sum("n").over(inner.orderBy("apart")))
+        reach = F.min(F.when(F.col("upto") >= k, F.col("apart"))).over(inner)
+        near = near.withColumn("reach", F.coalesce(reach, F.lit(width)) if last else reach)
+        found.append(settle(near.where("apart <= reach").select("id", "near", "apart", "n")))
+        left = settle(left.join(found[-1].select("id").distinct(), "id", "left_anti"))
+        if last or left.isEmpty():
+            return reduce(DataFrame.union, found)
+        width *= 2
+
 
+def loop_scores(df: DataFrame, key: list[str], numeric: list[str], categorical: list[str], k: int = 20, extent: float = 3.0) -> DataFrame:
+    """``(key..., score)`` for every row of ``df``; the score is its local outlier probability.
 
-def _gower(xn: np.ndarray, xc: np.ndarray, an: np.ndarray, ac: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """Distances between rows (xn numeric, xc category codes) and anchors."""
-    total = np.zeros((xn.shape[0], an.shape[0]))
-    weight = np.zeros_like(total)
-    for j in range(xn.shape[1]):
-        d = np.abs(xn[:, j][:, None] - an[:, j][None, :]) / scale[j]
-        ok = ~np.isnan(d)
-        total += np.where(ok, np.minimum(d, 1.0), 0.0)
-        weight += ok
-    for j in range(xc.shape[1]):
-        total += (xc[:, j][:, None] != ac[:, j][None, :]).astype(float)
-        weight += 1.0
-    with np.errstate(invalid="ignore", divide="ignore"):
-        return np.where(weight > 0, total / weight, 1.0)
-
-
-def loop_scores(df: DataFrame, key: list[str], numeric: list[str], categorical: list[str],
-                extent: float = 3.0, max_anchors: int = 5000, min_neighbours: int = 5,
-                seed: int = 42) -> DataFrame:
-    """``(key..., score)`` for every row of ``df``; score is the local outlier probability."""
-    spark = df.sparkSession
-    prepared = df.select(*key, *[F.when(finite(F.col(c)), F.col(c).cast("double")).alias(c) for c in numeric],
-                         *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000null")).alias(c) for c in categorical])
-    stats = prepared.agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(f"lo_{c}") for c in numeric],
-                         *[F.max(c).alias(f"hi_{c}") for c in numeric]).first()
-    n = stats["n"]
-    if n == 0:
-        return spark.createDataFrame([], prepared.select(*key).schema.add("score", "double"))
-    scale = np.array([max((stats[f"hi_{c}"] or 0.0) - (stats[f"lo_{c}"] or 0.0), 1e-12) for c in numeric])
-    u = uniform("anchor", *[F.col(k).cast("string") for k in key], seed=seed)
-    fraction = min(1.0, 1.5 * max_anchors / n)
-    anchors_pdf = (prepared.withColumn("_u", u).where(F.col("_u") <= fraction)
-                   .orderBy("_u").limit(max_anchors).toPandas())
-    m = len(anchors_pdf)
-    k = min(max(min_neighbours, int(math.ceil(0.01 * m))), max(1, m - 1))
-    cats = {c: {v: i for i, v in enumerate(sorted(anchors_pdf[c].unique()))} for c in categorical}
-    an = anchors_pdf[numeric].to_numpy(dtype=float) if numeric else np.zeros((m, 0))
-    ac = (np.stack([anchors_pdf[c].map(cats[c]).to_numpy() for c in categorical], axis=1)
-          if categorical else np.zeros((m, 0)))
-    akeys = [tuple(r) for r in anchors_pdf[key].itertuples(index=False)]
-    dist = _gower(an, ac, an, ac, scale)
-    np.fill_diagonal(dist, np.inf)
-    nn = np.argsort(dist, axis=1)[:, :k]
-    nd = np.take_along_axis(dist, nn, axis=1)
-    pdist_anchor = extent * np.sqrt(np.mean(nd ** 2, axis=1))
-    plof_anchor = pdist_anchor / np.maximum(np.mean(pdist_anchor[nn], axis=1), 1e-12) - 1.0
-    nplof = extent * math.sqrt(float(np.mean(plof_anchor ** 2))) or 1e-12
-    payload = spark.sparkContext.broadcast({
-        "an": an, "ac": ac, "scale": scale, "pdist": pdist_anchor, "nplof": nplof, "k": k,
-        "cats": cats, "akeys": {kk: i for i, kk in enumerate(akeys)}})
-
-    def score(batches):
-        p = payload.value
-        for pdf in batches:
-            for start in range(0, len(pdf), 1000):
-                chunk = pdf.iloc[start:start + 1000]
-                xn = chunk[numeric].to_numpy(dtype=float) if numeric else np.zeros((len(chunk), 0))
-                xc = (np.stack([chunk[c].map(p["cats"][c]).fillna(-1).to_numpy() for c in categorical], axis=1)
-                      if categorical else np.zeros((len(chunk), 0)))
-                d = _gower(xn, xc, p["an"], p["ac"], p["scale"])
-                for row, kk in enumerate(chunk[key].itertuples(index=False)):
-                    idx = p["akeys"].get(tuple(kk))
-                    if idx is not None:
-                        d[row, idx] = np.inf
-                kk_ = min(p["k"], d.shape[1])
-                nn_ = np.argpartition(d, kk_ - 1, axis=1)[:, :kk_]
-                nd_ = np.take_along_axis(d, nn_, axis=1)
-                pd_ = extent * np.sqrt(np.mean(nd_ ** 2, axis=1))
-                plof = pd_ / np.maximum(np.mean(p["pdist"][nn_], axis=1), 1e-12) - 1.0
-                erf = np.vectorize(math.erf)(plof / (p["nplof"] * math.sqrt(2.0)))
-                out = chunk[key].copy()
-                out["score"] = np.maximum(0.0, erf)
-                yield out
-
-    schema = prepared.select(*key).schema.add("score", "double")
-    return prepared.mapInPandas(score, schema)
+    It tells how much further away a row's ``k`` nearest rows are than those of its neighbours. Null and
+    non-finite numbers count as missing. A row with ``k`` equal ones scores 0, and so does a single row.
+    """
+    rows = settle(_features(df.select(*key, *numeric, *categorical), numeric, categorical, k).select(*key, "kind", "x"))
+    points = settle(rows.groupBy("kind", "x").agg(F.count(F.lit(1)).alias("n")).withColumn("id", F.monotonically_increasing_id()))
+    if points.isEmpty():
+        return rows.select(*key, F.lit(0.0).alias("score"))
+    links = nearest_rows(points, k)
+    spread = settle(links.groupBy("id").agg(F.sqrt(F.sum(F.col("n") * F.col("apart") ** 2) / F.sum("n")).alias("spread")))
+    around = (links.join(spread.select(F.col("id").alias("near"), F.col("spread").alias("_spread")), "near")
+              .groupBy("id").agg((F.sum(F.col("n") * F.col("_spread")) / F.sum("n")).alias("usual")))
+    # many equal neighbours would make any distance look large
+    factor = F.coalesce(F.col("spread") / F.greatest("usual", F.lit(FINEST)) - 1, F.lit(0.0))
+    factors = settle(points.join(spread, "id", "left").join(around, "id", "left").withColumn("factor", F.when(F.col("spread") > 0, factor).otherwise(0.0)))
+    scale = extent * (factors.agg(F.sqrt(F.sum(F.col("n") * F.col("factor") ** 2) / F.sum("n"))).first()[0] or 1.0)
+    score = F.greatest(F.lit(0.0), erf(F.col("factor") / F.lit(scale * math.sqrt(2))))
+    return rows.join(factors.select("kind", "x", score.alias("score")), ["kind", "x"]).select(*key, "score")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from verdant.operators import association as A
 from verdant.operators import integrity as I
+from verdant.operators.outliers import loop_scores
 from verdant.sources.tables import MEASUREMENTS, specimens
 
 TEXT_COLUMNS = ["station_code", "habitat", "soil_ph", "collector", "batch_id", "notes"]
@@ -111,10 +112,8 @@ def feature_feature_correlation_of(df: DataFrame, threshold: float = 0.9) -> Dat
 
 def outlier_samples(spark: SparkSession, folder: str, top: int = 100) -> DataFrame:
     """The ``top`` specimen rows with the highest local outlier probability (all rows are scored)."""
-    from verdant.operators.outliers import loop_scores
-
-    df = specimens(spark, folder)
-    scores = loop_scores(df, ["specimen_id", "ingested_at"], MEASUREMENTS, POWER_CATEGORIES)
+    df = specimens(spark, folder).dropDuplicates(["specimen_id", "ingested_at"])
+    scores = loop_scores(df, ["specimen_id", "ingested_at"], MEASUREMENTS, ["habitat"])
     ranked = scores.orderBy(F.col("score").desc(), "specimen_id", "ingested_at").limit(top)
-    return ranked.join(df.dropDuplicates(["specimen_id", "ingested_at"]), ["specimen_id", "ingested_at"]).select(
+    return ranked.join(df, ["specimen_id", "ingested_at"]).select(
         "specimen_id", "ingested_at", "station_code", *MEASUREMENTS, "habitat", "score")
