@@ -43,22 +43,24 @@ def _features(df: DataFrame, numeric: list[str], categorical: list[str], k: int)
     return rows.join(common, "kind", "left").withColumn("kind", F.when(F.col("_common"), F.col("kind")).otherwise("")).drop("_common")
 
 
-def _cell(width: float) -> Column:
-    return F.transform("x", lambda v: F.floor(v / width))
+def _cell(width: float, size: int, name: str) -> dict[str, Column]:
+    """The grid cell of ``x``, one column for each number."""
+    return {f"{name}{i}": F.floor(F.col("x")[i] / width) for i in range(size)}
 
 
-def _near(rows: DataFrame, points: DataFrame, width: float) -> DataFrame:
+def _near(rows: DataFrame, points: DataFrame, width: float, size: int) -> DataFrame:
     """All ``(id, near, apart, n)`` of rows and points at most ``width`` apart; a point doesn't count itself."""
-    rows, points = rows.withColumn("cell", _cell(width)), points.withColumn("near_cell", _cell(width))
-    size = len(points.select("x").first()[0])
-    steps = F.array(*[F.array(*map(F.lit, step)) for step in product((-1, 0, 1), repeat=size)])
-    around = (rows.select("kind", "cell").distinct().withColumn("step", F.explode(steps))
-              .select("kind", "cell", F.zip_with("cell", "step", lambda a, b: a + b).alias("near_cell"))
-              .join(points.select("kind", "near_cell").distinct(), ["kind", "near_cell"]))
-    apart = reduce(F.greatest, [F.abs(F.col("x")[i] - F.col("y")[i]) for i in range(size)]) if size > 1 else F.abs(F.col("x")[0] - F.col("y")[0])
-    others = points.select("kind", "near_cell", F.col("id").alias("near"), F.col("x").alias("y"), F.col("n").alias("_n"))
-    return (rows.select("id", "kind", "cell", "x").join(around, ["kind", "cell"]).join(others, ["kind", "near_cell"])
-            .select("id", "near", apart.alias("apart"), (F.col("_n") - (F.col("id") == F.col("near")).cast("int")).alias("n"))
+    own, other = _cell(width, size, "own"), _cell(width, size, "other")
+    rows, points = rows.withColumns(own), points.withColumns(other)
+    steps = F.array(*[F.struct(*[F.lit(s).alias(f"s{i}") for i, s in enumerate(step)]) for step in product((-1, 0, 1), repeat=size)])
+    around = (rows.select("kind", *own).distinct().withColumn("step", F.explode(steps))
+              .select("kind", *own, *[(F.col(f"own{i}") + F.col(f"step.s{i}")).alias(f"other{i}") for i in range(size)])
+              .join(points.select("kind", *other).distinct(), ["kind", *other]))
+    gaps = [F.abs(F.col("x")[i] - F.col("y")[i]) for i in range(size)]
+    others = points.select("kind", *other, F.col("id").alias("near"), F.col("x").alias("y"), F.col("n").alias("_n"))
+    return (rows.select("id", "kind", *own, "x").join(around, ["kind", *own]).join(others, ["kind", *other])
+            .select("id", "near", (F.greatest(*gaps) if size > 1 else gaps[0]).alias("apart"),
+                    (F.col("_n") - (F.col("id") == F.col("near")).cast("int")).alias("n"))
             .where((F.col("apart") <= width) & (F.col("n") > 0)))
 
 
@@ -70,15 +72,17 @@ def nearest_rows(points: DataFrame, k: int) -> DataFrame:
     """
     candidates = points.union(points.where("kind != ''").withColumn("kind", F.lit("")).select(points.columns))
     span = points.agg(F.max(F.array_max("x")) - F.min(F.array_min("x"))).first()[0] or 0.0
-    own = lambda width: points.groupBy("kind", _cell(width)).agg(F.sum("n").alias("n")).agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0]
+    size = len((points.select("x").first() or [[]])[0])
+    own = lambda width: points.groupBy("kind", *_cell(width, size, "own").values()).agg(F.sum("n").alias("n")).agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0]
+    # a cell width on either side makes a ball of 2 ** size cells, which should hold about k rows
     width = FINEST
-    while width < span and own(width) < 1 + k / 8:
+    while width < span and own(width) < 1 + 2 * k / 2 ** size:
         width *= 2
     found, left = [], points
     while True:
         last = width > span
         inner = Window.partitionBy("id")
-        near = _near(left, candidates, width).withColumn("upto", F.sum("n").over(inner.orderBy("apart")))
+        near = _near(left, candidates, width, size).withColumn("upto", F.sum("n").over(inner.orderBy("apart")))
         reach = F.min(F.when(F.col("upto") >= k, F.col("apart"))).over(inner)
         near = near.withColumn("reach", F.coalesce(reach, F.lit(width)) if last else reach)
         found.append(settle(near.where("apart <= reach").select("id", "near", "apart", "n")))
