@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from verdant.plans import model
-from verdant.sources.tables import MEASUREMENTS, specimens
+from verdant.sources.tables import specimens
 
 
 def test_fit_describes_the_forest(spark, sf0001):
@@ -26,5 +26,5 @@ def test_a_changed_table_gets_a_new_model(spark, sf0001, tmp_path):
     assert scored.count() == complete.count() and model._pointer(spark, folder) == pointer
     assert scored.where("probability < 0.25 OR probability > 1").count() == 0
     # all labels become one class, so a model of the changed table can predict nothing else
-    rows.withColumns({"target": F.lit(1), **{c: F.col(c) for c in MEASUREMENTS}}).write.mode("overwrite").parquet(f"{folder}/specimens.parquet")
+    rows.withColumn("target", F.lit(1)).write.mode("overwrite").parquet(f"{folder}/specimens.parquet")
     assert {r.prediction for r in model.batch_predict(spark, folder).select("prediction").distinct().collect()} == {1}
