@@ -1,5 +1,9 @@
 """Integrity checks of one table. Each returns its own result shape; the suite
-maps them onto ``(suite, check_name, subject, value, status)`` rows."""
+maps them onto ``(suite, check_name, subject, value, status)`` rows.
+
+Checks of single columns look at distinct values only. They count these themselves, or take
+``counts``, the result of `value_counts`, so that several checks share one pass over the table.
+"""
 
 from __future__ import annotations
 
@@ -11,63 +15,90 @@ from verdant.functions.hashing import seeded_hash
 from verdant.functions.text import NULL_SPELLINGS, base_form, is_numeric_text, is_special, trim_spaces
 from verdant.operators.distribution import finite
 from verdant.operators.metrics import weighted
+from verdant.session import settle
+
+
+def as_text(df: DataFrame, column: str) -> Column:
+    """The value as text, equal for equal values only: times in microseconds, and zero without a sign."""
+    kind = df.schema[column].dataType
+    if isinstance(kind, T.TimestampType):
+        return F.unix_micros(column).cast("string")
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        return (F.col(column) + F.lit(0.0)).cast("string")
+    return F.col(column).cast("string")
+
+
+def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(column_name, value, n)``: rows per distinct value, given as text; null is a value too."""
+    return (df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), as_text(df, c).alias("value")) for c in columns])).alias("_kv"))
+        .groupBy("_kv.column_name", "_kv.value").agg(F.count(F.lit(1)).alias("n")))
 
 
-def _stack_text(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
-    ])).alias("_kv")).select("_kv.*")
+def _present(df: DataFrame, columns: list[str], counts: DataFrame | None) -> DataFrame:
+    counts = value_counts(df, columns) if counts is None else counts.where(F.col("column_name").isin(*columns))
+    return counts.where(F.col("value").isNotNull())
+
+
+def _rows_if(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
 
 def _names(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
 
 
-def single_value_columns(df: DataFrame) -> DataFrame:
+def single_value_columns(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Distinct non-null values per column (NaN one value); one or none fails."""
-    counts = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in df.columns])
-    return counts.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("n_distinct")) for c in df.columns
-    ])).alias("_r")).select("_r.*").withColumn(
+    distinct = _present(df, df.columns, counts).groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    return _names(df, df.columns).join(distinct, "column_name", "left").select(
+        "column_name", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")).withColumn(
         "status", F.when(F.col("n_distinct") <= 1, "fail").otherwise("pass"))
 
 
-def special_characters(df: DataFrame, columns: list[str], threshold: float = 0.001) -> DataFrame:
+def special_characters(df: DataFrame, columns: list[str], threshold: float = 0.001,
+                       counts: DataFrame | None = None) -> DataFrame:
     """Share of non-null values made only of symbols; above ``threshold`` warns."""
-    s = _stack_text(df, columns).where(F.col("value").isNotNull()).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(is_special(F.col("value"))).alias("n_special"))
+    s = _present(df, columns, counts).groupBy("column_name").agg(
+        F.sum("n").alias("_n"), _rows_if(is_special(F.col("value"))).alias("n_special"))
     out = _names(df, columns).join(s, "column_name", "left").select(
         "column_name", F.coalesce("n_special", F.lit(0)).cast("bigint").alias("n_special"),
         (F.col("n_special") / F.col("_n")).alias("share"))
     return out.withColumn("status", F.when(F.col("share") > threshold, "warn").otherwise("pass"))
 
 
-def mixed_nulls(df: DataFrame) -> DataFrame:
+def _null_form(c: Column, kind: T.DataType) -> Column:
+    form = F.when(c.isNull(), F.lit("<NULL>"))
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        return form.when(F.isnan(c.cast("double")), F.lit("<NaN>"))
+    if isinstance(kind, T.StringType):
+        return form.when(F.lower(trim_spaces(c)).isin(*NULL_SPELLINGS), c)
+    return form
+
+
+def mixed_nulls(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Null forms per column: real nulls, NaN, and null-like text as stored."""
-    forms = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            form = F.when(c.isNull(), F.lit("<NULL>")).when(F.isnan(c), F.lit("<NaN>"))
-        elif isinstance(f.dataType, T.StringType):
-            form = (F.when(c.isNull(), F.lit("<NULL>"))
-                    .when(F.lower(trim_spaces(c)).isin(*NULL_SPELLINGS), c))
-        else:
-            form = F.when(c.isNull(), F.lit("<NULL>"))
-        forms.append(F.struct(F.lit(f.name).alias("column_name"), form.alias("null_form")))
-    stacked = df.select(F.explode(F.array(*forms)).alias("_kv")).select("_kv.*").where(F.col("null_form").isNotNull())
-    counts = stacked.groupBy("column_name", "null_form").agg(F.count(F.lit(1)).alias("n"))
-    n_forms = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_forms"))
-    return (counts.join(n_forms, "column_name")
+    if counts is None:
+        stacked = df.select(F.explode(F.array(*[
+            F.struct(F.lit(f.name).alias("column_name"), _null_form(F.col(f.name), f.dataType).alias("null_form"))
+            for f in df.schema.fields])).alias("_kv")).select("_kv.*", F.lit(1).alias("n"))
+    else:
+        form = F.coalesce(*[F.when(F.col("column_name") == f.name, _null_form(F.col("value"), f.dataType))
+                            for f in df.schema.fields])
+        stacked = counts.select("column_name", form.alias("null_form"), "n")
+    forms = stacked.where(F.col("null_form").isNotNull()).groupBy("column_name", "null_form").agg(F.sum("n").alias("n"))
+    n_forms = forms.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_forms"))
+    return (forms.join(n_forms, "column_name")
             .select("column_name", "null_form", F.col("n").cast("bigint"), F.col("n_forms").cast("bigint"),
                     F.when(F.col("n_forms") > 1, "fail").otherwise("pass").alias("status")))
 
 
-def mixed_data_types(df: DataFrame, columns: list[str], low: float = 0.01, high: float = 0.10) -> DataFrame:
+def mixed_data_types(df: DataFrame, columns: list[str], low: float = 0.01, high: float = 0.10,
+                     counts: DataFrame | None = None) -> DataFrame:
     """Shares of numeric and word values among trimmed, non-empty text values."""
-    stacked = _stack_text(df, columns).where(F.col("value").isNotNull() & (trim_spaces(F.col("value")) != ""))
-    s = stacked.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_values"),
-                                           F.count_if(is_numeric_text(F.col("value"))).alias("_num"))
+    filled = _present(df, columns, counts).where(trim_spaces(F.col("value")) != "")
+    s = filled.groupBy("column_name").agg(F.sum("n").alias("n_values"),
+                                          _rows_if(is_numeric_text(F.col("value"))).alias("_num"))
     out = _names(df, columns).join(s, "column_name", "left").select(
         "column_name", F.coalesce("n_values", F.lit(0)).cast("bigint").alias("n_values"),
         (F.col("_num") / F.col("n_values")).alias("share_numeric"))
@@ -76,11 +107,10 @@ def mixed_data_types(df: DataFrame, columns: list[str], low: float = 0.01, high:
     return out.withColumn("status", F.when((smaller >= low) & (smaller <= high), "warn").otherwise("pass"))
 
 
-def string_mismatch(df: DataFrame, columns: list[str]) -> DataFrame:
+def string_mismatch(df: DataFrame, columns: list[str], counts: DataFrame | None = None) -> DataFrame:
     """Base forms with at least two raw spellings per column."""
-    stacked = (_stack_text(df, columns).where(F.col("value").isNotNull())
-               .withColumn("base_form", base_form(F.col("value"))).where(F.col("base_form") != ""))
-    per_value = stacked.groupBy("column_name", "base_form", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_value = (_present(df, columns, counts).withColumn("base_form", base_form(F.col("value")))
+                 .where(F.col("base_form") != ""))
     return (per_value.groupBy("column_name", "base_form")
             .agg(F.count(F.lit(1)).alias("n_variants"), F.sum("n").alias("n_rows"))
             .where(F.col("n_variants") >= 2)
@@ -99,18 +129,19 @@ def data_duplicates(df: DataFrame, threshold: float = 0.05) -> DataFrame:
                     F.when(share > threshold, "warn").otherwise("pass").alias("status"))
 
 
-def string_length_outliers(df: DataFrame, columns: list[str], spans: float = 4.0) -> DataFrame:
+def string_length_outliers(df: DataFrame, columns: list[str], spans: float = 4.0,
+                           counts: DataFrame | None = None) -> DataFrame:
     """Values whose length is more than ``spans`` spans outside the 3rd-97th percentile range."""
-    lengths = (_stack_text(df, columns).where(F.col("value").isNotNull())
-               .select("column_name", F.length("value").cast("double").alias("len")))
+    lengths = (_present(df, columns, counts).groupBy("column_name", F.length("value").cast("double").alias("len"))
+               .agg(F.sum("n").alias("n")))
     q = lengths.groupBy("column_name").agg(
-        F.percentile("len", F.array(F.lit(0.03), F.lit(0.97))).alias("_q")).select(
+        F.percentile("len", F.array(F.lit(0.03), F.lit(0.97)), F.col("n")).alias("_q")).select(
         "column_name", F.col("_q")[0].alias("p03"), F.col("_q")[1].alias("p97"))
     span = F.col("p97") - F.col("p03")
     bounds = q.select("column_name", "p03", "p97", (F.col("p03") - spans * span).alias("_lo"),
                       (F.col("p97") + spans * span).alias("_hi"))
     n = (lengths.join(F.broadcast(bounds.select("column_name", "_lo", "_hi")), "column_name")
-         .groupBy("column_name").agg(F.count_if((F.col("len") < F.col("_lo")) | (F.col("len") > F.col("_hi")))
+         .groupBy("column_name").agg(_rows_if((F.col("len") < F.col("_lo")) | (F.col("len") > F.col("_hi")))
                                      .alias("n_outliers")))
     return (bounds.join(n, "column_name")
             .select("column_name", "p03", "p97", F.col("n_outliers").cast("bigint"),
@@ -165,7 +196,8 @@ def label_power(values: DataFrame, label: str, fold: Column, group_cols: list[st
     with a naive score. Works on ``(group..., feature, value, label, fold)``."""
     g = list(group_cols or [])
     base = values.withColumn("_fold", fold)
-    cells = base.groupBy(*g, "feature", "value", "_fold", F.col(label).alias("_y")).agg(F.count(F.lit(1)).alias("n"))
+    # every later step reads these few counts, so they are settled
+    cells = settle(base.groupBy(*g, "feature", "value", "_fold", F.col(label).alias("_y")).agg(F.count(F.lit(1)).alias("n")))
     totals = cells.groupBy(*g, "feature", "value", "_y").agg(F.sum("n").alias("_t"))
     need = cells.select(*g, "feature", "value", "_fold").distinct()
     others = (need.join(totals, [*g, "feature", "value"])

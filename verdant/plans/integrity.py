@@ -59,14 +59,17 @@ def conflicting_labels(spark: SparkSession, folder: str) -> DataFrame:
     return I.conflicting_labels(specimens(spark, folder), CONFLICT_FEATURES, "target")
 
 
-def feature_power_of(df: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
-    """Label power of the four measurements and two categories over labelled rows."""
-    g = list(group_cols or [])
+def power_values(df: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """Bins of the four measurements and values of two categories, with label and fold, for each labelled row."""
     labelled = df.where(F.col("target").isNotNull())
     fold = I.fold_of("fold", F.col("specimen_id"), F.unix_micros("ingested_at"))
-    values = I.binned_values(labelled.withColumn("_fold", fold), MEASUREMENTS, POWER_CATEGORIES,
-                             extra=[*g, "target", "_fold"])
-    return I.label_power(values, "target", F.col("_fold"), g)
+    return I.binned_values(labelled.withColumn("_fold", fold), MEASUREMENTS, POWER_CATEGORIES,
+                           extra=[*(group_cols or []), "target", "_fold"])
+
+
+def feature_power_of(df: DataFrame) -> DataFrame:
+    """Label power of the four measurements and two categories over labelled rows."""
+    return I.label_power(power_values(df), "target", F.col("_fold"))
 
 
 def feature_label_power(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:

@@ -109,43 +109,46 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_summary_of(pair: DataFrame, roles: dict, almost: float = 0.95) -> DataFrame:
     """Rows, columns by role, missing cells, repeated rows and empty, constant,
-    almost constant and duplicate columns, per side."""
+    almost constant and duplicate columns, per side.
+
+    A value that holds the share ``almost`` (well over a half) of a column's cells is also the median of
+    the column in any order. One pass finds the approximate medians of hashed values, a second one counts their cells.
+    """
     cols = SPECIMENS.fieldNames()
-    n_numeric = sum(1 for r in roles.values() if r == "numeric")
-    n_categorical = sum(1 for r in roles.values() if r == "categorical")
+    kinds = list(roles.values())
     miss = {c: Q.missing_cell(pair, c) for c in cols}
-    dup_checks = []
+    # 52 bits, which a double holds exactly
+    hashed = {c: F.when(~miss[c], F.shiftrightunsigned(F.xxhash64(c), 12)) for c in cols}
+    same_as_earlier = {}
     for i, c in enumerate(cols):
-        earlier = [e for e in cols[:i] if pair.schema[e].dataType == pair.schema[c].dataType]
-        if earlier:
-            dup_checks.append(reduce(lambda a, b: a | b,
-                                     [F.bool_and(F.col(c).eqNullSafe(F.col(e))) for e in earlier]))
-    base = pair.groupBy("side").agg(
+        equal = [F.bool_and(F.col(c).eqNullSafe(F.col(e))) for e in cols[:i] if pair.schema[e].dataType == pair.schema[c].dataType]
+        if equal:
+            same_as_earlier[c] = reduce(lambda a, b: a | b, equal)
+    first = settle(pair.groupBy("side").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        reduce(lambda a, b: a + b, [F.count_if(m) for m in miss.values()]).alias("n_missing_cells"),
-        *[F.count_if(m).alias(f"_m{i}") for i, m in enumerate(miss.values())],
-        *[d.cast("int").alias(f"_d{i}") for i, d in enumerate(dup_checks)])
+        *[F.count_if(m).alias(f"_missing_{c}") for c, m in miss.items()],
+        *[(F.min(F.when(~m, F.col(c))) == F.max(F.when(~m, F.col(c)))).alias(f"_constant_{c}") for c, m in miss.items()],
+        *[F.percentile_approx(h, 0.5, 100).alias(f"_median_{c}") for c, h in hashed.items()],
+        *[d.alias(f"_same_{c}") for c, d in same_as_earlier.items()]))
+    medians = F.broadcast(first.select("side", *[f"_median_{c}" for c in cols]))  # one row for each side
+    second = pair.join(medians, "side").groupBy("side").agg(
+        *[F.count_if(h == F.col(f"_median_{c}")).alias(f"_top_{c}") for c, h in hashed.items()])
     distinct_rows = pair.select("side", *cols).distinct().groupBy("side").agg(F.count(F.lit(1)).alias("_distinct"))
-    values = pair.select("side", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.when(~miss[c], F.col(c).cast("string")).alias("value"))
-        for c in cols])).alias("_kv")).select("side", "_kv.*").where(F.col("value").isNotNull())
-    per_col = (values.groupBy("side", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("side", "column_name").agg(F.count(F.lit(1)).alias("_k"), F.max("n").alias("_top"),
-                                                   F.sum("n").alias("_present")))
-    col_flags = per_col.groupBy("side").agg(
-        F.count_if(F.col("_k") == 1).alias("n_constant_columns"),
-        F.count_if(F.col("_top") >= almost * F.col("_present")).alias("n_almost_constant_columns"))
-    n_empty = reduce(lambda a, b: a + b, [(F.col(f"_m{i}") == F.col("n_rows")).cast("int") for i in range(len(cols))])
-    n_dup = reduce(lambda a, b: a + b, [F.col(f"_d{i}") for i in range(len(dup_checks))]) if dup_checks else F.lit(0)
-    return (base.join(distinct_rows, "side").join(col_flags, "side", "left")
+
+    def columns_where(conditions: list) -> F.Column:
+        return sum((F.coalesce(c, F.lit(False)).cast("int") for c in conditions), F.lit(0))
+
+    filled = {c: F.col("n_rows") - F.col(f"_missing_{c}") for c in cols}
+    return (first.join(second, "side").join(distinct_rows, "side")
             .select("side", F.col("n_rows").cast("bigint"), F.lit(len(cols)).alias("n_columns"),
-                    F.lit(n_numeric).alias("n_numeric"), F.lit(n_categorical).alias("n_categorical"),
-                    F.col("n_missing_cells").cast("bigint"),
+                    F.lit(kinds.count("numeric")).alias("n_numeric"), F.lit(kinds.count("categorical")).alias("n_categorical"),
+                    sum((F.col(f"_missing_{c}") for c in cols), F.lit(0)).cast("bigint").alias("n_missing_cells"),
                     (F.col("n_rows") - F.col("_distinct")).cast("bigint").alias("n_duplicate_rows"),
-                    n_empty.cast("int").alias("n_empty_columns"),
-                    F.coalesce("n_constant_columns", F.lit(0)).cast("int").alias("n_constant_columns"),
-                    F.coalesce("n_almost_constant_columns", F.lit(0)).cast("int").alias("n_almost_constant_columns"),
-                    n_dup.cast("int").alias("n_duplicate_columns")))
+                    columns_where([filled[c] == 0 for c in cols]).alias("n_empty_columns"),
+                    columns_where([F.col(f"_constant_{c}") for c in cols]).alias("n_constant_columns"),
+                    columns_where([(filled[c] > 0) & (F.col(f"_top_{c}") >= almost * filled[c]) for c in cols])
+                    .alias("n_almost_constant_columns"),
+                    columns_where([F.col(f"_same_{c}") for c in same_as_earlier]).alias("n_duplicate_columns")))
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,19 +54,20 @@ def write_outcomes(outcomes: DataFrame, path: str) -> DataFrame:
 
 
 def integrity_outcomes(df: DataFrame) -> DataFrame:
-    """Outcome rows of every integrity check of ``df``."""
+    """Outcome rows of every integrity check of ``df``. The checks of single columns share one table of value counts."""
     s = IP.SUITE
-    svc = I.single_value_columns(df)
-    spc = I.special_characters(df, IP.TEXT_COLUMNS)
-    mdt = I.mixed_data_types(df, IP.TEXT_COLUMNS)
-    slo = I.string_length_outliers(df, IP.TEXT_COLUMNS)
-    mn = I.mixed_nulls(df).groupBy("column_name").agg(F.first("n_forms").alias("n_forms"),
+    counts = settle(I.value_counts(df, df.columns))
+    svc = I.single_value_columns(df, counts=counts)
+    spc = I.special_characters(df, IP.TEXT_COLUMNS, counts=counts)
+    mdt = I.mixed_data_types(df, IP.TEXT_COLUMNS, counts=counts)
+    slo = I.string_length_outliers(df, IP.TEXT_COLUMNS, counts=counts)
+    mn = I.mixed_nulls(df, counts=counts).groupBy("column_name").agg(F.first("n_forms").alias("n_forms"),
                                                      F.first("status").alias("status"))
     names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
     mn = names.join(mn, "column_name", "left").select(
         "column_name", F.coalesce("n_forms", F.lit(0)).alias("n_forms"),
         F.coalesce("status", F.lit("pass")).alias("status"))
-    sm = I.string_mismatch(df, IP.CATEGORY_TEXT).groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
+    sm = I.string_mismatch(df, IP.CATEGORY_TEXT, counts=counts).groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
     sm_names = df.sparkSession.createDataFrame([(c,) for c in IP.CATEGORY_TEXT], "column_name string")
     sm = sm_names.join(sm, "column_name", "left").select(
         "column_name", F.coalesce("n", F.lit(0)).alias("n")).withColumn(
@@ -104,22 +105,23 @@ def integrity_outcomes(df: DataFrame) -> DataFrame:
 
 
 def validation_outcomes(split: DataFrame) -> DataFrame:
-    """Outcome rows of every train/test check of a split."""
+    """Outcome rows of every train/test check of a split. Most checks share one table of value counts per side."""
     s = VP.SUITE
+    counts = settle(VP.side_counts(split, VP.COUNTED))
     return _union([
-        _rows(VP.size_comparison_of(split), s, "size_comparison", None, "ratio"),
-        _rows(VP.new_labels_of(split), s, "new_labels", None, "n_new_labels"),
-        _rows(VP.date_leakage_duplicates_of(split), s, "date_leakage_duplicates", None, "share"),
+        _rows(VP.size_comparison_of(counts), s, "size_comparison", None, "ratio"),
+        _rows(VP.new_labels_of(counts), s, "new_labels", None, "n_new_labels"),
+        _rows(VP.date_leakage_duplicates_of(counts), s, "date_leakage_duplicates", None, "share"),
         _rows(VP.date_leakage_overlap_of(split), s, "date_leakage_overlap", None, "share"),
-        _rows(VP.index_leakage_of(split), s, "index_leakage", None, "share"),
+        _rows(VP.index_leakage_of(counts), s, "index_leakage", None, "share"),
         _rows(VP.samples_mix_of(split), s, "samples_mix", None, "share"),
-        _rows(VP.label_drift_of(split), s, "label_drift", None, "value"),
+        _rows(VP.label_drift_of(counts), s, "label_drift", None, "value"),
         _rows(VP.multivariate_drift_of(split), s, "multivariate_drift", None, "drift_score"),
-        _rows(VP.new_categories_of(split), s, "new_categories", "column_name", "share_test_rows"),
-        _rows(VP.string_mismatch_comparison_of(split), s, "string_mismatch_comparison", "column_name",
+        _rows(VP.new_categories_of(counts), s, "new_categories", "column_name", "share_test_rows"),
+        _rows(VP.string_mismatch_comparison_of(counts), s, "string_mismatch_comparison", "column_name",
               "n_new_variants"),
         _rows(VP.feature_label_power_change_of(split), s, "feature_label_power_change", "feature", "difference"),
-        _rows(VP.feature_drift_of(split), s, "feature_drift", "feature", "value"),
+        _rows(VP.feature_drift_of(counts), s, "feature_drift", "feature", "value"),
     ])
 
 

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from verdant.functions.hashing import uniform
 from verdant.functions.text import base_form
 from verdant.operators import association as A
-from verdant.operators.distribution import numeric_long, two_sample_distances
+from verdant.operators.distribution import distances_from_counts, finite
+from verdant.operators.integrity import as_text, label_power
 from verdant.operators.splits import stratified_split as _stratified_split
-from verdant.plans.integrity import CATEGORY_TEXT, POWER_CATEGORIES, feature_power_of
+from verdant.plans.integrity import CATEGORY_TEXT, POWER_CATEGORIES, power_values
 from verdant.sources.tables import MEASUREMENTS, specimens
 
 MIX_COLUMNS = [*MEASUREMENTS, "habitat", "soil_ph", "station_code", "collector", "target"]
 SUITE = "train_test_validation"
+#: columns whose value counts feed the checks of the suite
+COUNTED = ["target", "specimen_id", "collected_at", *MEASUREMENTS, *CATEGORY_TEXT]
 
 
 def labelled_rows(df: DataFrame) -> DataFrame:
@@ -45,83 +48,84 @@ def _status(cond) -> F.Column:
     return F.when(cond, F.lit("fail")).otherwise(F.lit("pass"))
 
 
-def size_comparison_of(split: DataFrame, min_ratio: float = 0.01) -> DataFrame:
+def side_counts(split: DataFrame, columns: list[str]) -> DataFrame:
+    """``(column_name, value, n_train, n_test)``: rows of each side per distinct value, given as text."""
+    return (split.select("split", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), as_text(split, c).alias("value")) for c in columns])).alias("_kv"))
+        .groupBy("_kv.column_name", "_kv.value").agg(F.count_if(F.col("split") == "train").alias("n_train"),
+                                                     F.count_if(F.col("split") == "test").alias("n_test")))
+
+
+def _only_test() -> F.Column:
+    return (F.col("n_train") == 0) & (F.col("n_test") > 0)
+
+
+def size_comparison_of(counts: DataFrame, min_ratio: float = 0.01) -> DataFrame:
     """Test rows over train rows; a tiny test side fails."""
-    s = split.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
-                  F.count_if(F.col("split") == "test").alias("test_rows"))
+    s = counts.where(F.col("column_name") == "target").agg(
+        F.coalesce(F.sum("n_train"), F.lit(0)).alias("train_rows"), F.coalesce(F.sum("n_test"), F.lit(0)).alias("test_rows"))
     ratio = F.try_divide(F.col("test_rows").cast("double"), F.col("train_rows"))
     return s.select(F.col("train_rows").cast("bigint"), F.col("test_rows").cast("bigint"), ratio.alias("ratio"),
                     _status(ratio.isNull() | (ratio <= min_ratio)).alias("status"))
 
 
-def new_labels_of(split: DataFrame) -> DataFrame:
+def new_labels_of(counts: DataFrame) -> DataFrame:
     """Labels seen in test rows but never in train rows."""
-    per = split.groupBy("target").agg(F.count_if(F.col("split") == "train").alias("_tr"),
-                                      F.count_if(F.col("split") == "test").alias("_te"))
-    new = (F.col("_tr") == 0) & (F.col("_te") > 0)
-    s = per.agg(F.count_if(new).alias("n_new_labels"),
-                F.array_sort(F.collect_list(F.when(new, F.col("target")))).alias("new_labels"),
-                F.sum(F.when(new, F.col("_te")).otherwise(0)).alias("_rows"), F.sum("_te").alias("_test"))
-    return s.select(F.col("n_new_labels").cast("bigint"), F.col("new_labels").cast("array<int>"),
+    s = counts.where(F.col("column_name") == "target").agg(
+        F.count_if(_only_test()).alias("n_new_labels"),
+        F.array_sort(F.collect_list(F.when(_only_test(), F.col("value").cast("int")))).alias("new_labels"),
+        F.sum(F.when(_only_test(), F.col("n_test")).otherwise(0)).alias("_rows"), F.sum("n_test").alias("_test"))
+    return s.select(F.col("n_new_labels").cast("bigint"), "new_labels",
                     F.try_divide(F.col("_rows").cast("double"), F.col("_test")).alias("share_test_rows"),
                     _status(F.col("n_new_labels") > 0).alias("status"))
 
 
-def _stack(split: DataFrame, columns: list[str]) -> DataFrame:
-    return split.select("split", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
-    ])).alias("_kv")).select("split", "_kv.*")
+def _names(counts: DataFrame, columns: list[str]) -> DataFrame:
+    return counts.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
 
 
-def _test_rows(split: DataFrame) -> DataFrame:
-    return split.agg(F.count_if(F.col("split") == "test").alias("_n_test"))
+def new_categories_of(counts: DataFrame, columns: list[str] = CATEGORY_TEXT) -> DataFrame:
+    """Category values of test rows absent from train rows."""
+    new = _only_test() & F.col("value").isNotNull()
+    s = counts.groupBy("column_name").agg(F.count_if(new).alias("n_new_categories"), F.sum("n_test").alias("_test"),
+                                          F.sum(F.when(new, F.col("n_test")).otherwise(0)).alias("_rows"))
+    share = F.try_divide(F.col("_rows").cast("double"), F.col("_test"))
+    return _names(counts, columns).join(s, "column_name", "left").select(
+        "column_name", F.coalesce("n_new_categories", F.lit(0)).cast("bigint").alias("n_new_categories"),
+        share.alias("share_test_rows"), _status(share > 0).alias("status"))
 
 
-def new_categories_of(split: DataFrame, columns: list[str] = CATEGORY_TEXT) -> DataFrame:
-    """Category values of test rows absent from train rows."""
-    vals = _stack(split, columns).where(F.col("value").isNotNull())
-    per = vals.groupBy("column_name", "value").agg(F.count_if(F.col("split") == "train").alias("_tr"),
-                                                   F.count_if(F.col("split") == "test").alias("_te"))
-    new = (F.col("_tr") == 0) & (F.col("_te") > 0)
-    s = per.groupBy("column_name").agg(F.count_if(new).alias("n_new_categories"),
-                                       F.sum(F.when(new, F.col("_te")).otherwise(0)).alias("_rows"))
-    names = split.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    n_test = _test_rows(split).first()[0]
-    out = names.join(s, "column_name", "left")
-    share = F.try_divide(F.coalesce("_rows", F.lit(0)).cast("double"), F.lit(n_test).cast("double"))
-    return out.select("column_name", F.coalesce("n_new_categories", F.lit(0)).cast("bigint").alias("n_new_categories"),
-                      share.alias("share_test_rows"), _status(share > 0).alias("status"))
-
-
-def string_mismatch_comparison_of(split: DataFrame, columns: list[str] = CATEGORY_TEXT) -> DataFrame:
+def string_mismatch_comparison_of(counts: DataFrame, columns: list[str] = CATEGORY_TEXT) -> DataFrame:
     """Test-only spellings of base forms known from train."""
-    vals = (_stack(split, columns).where(F.col("value").isNotNull())
-            .withColumn("_base", base_form(F.col("value"))).where(F.col("_base") != ""))
-    per = vals.groupBy("column_name", "_base", "value").agg(F.count_if(F.col("split") == "train").alias("_tr"),
-                                                          F.count_if(F.col("split") == "test").alias("_te"))
-    known = per.where(F.col("_tr") > 0).select("column_name", "_base").distinct()
-    fresh = per.where((F.col("_tr") == 0) & (F.col("_te") > 0)).join(known, ["column_name", "_base"], "left_semi")
-    s = fresh.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_new_variants"), F.sum("_te").alias("n_test_rows"))
-    names = split.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    out = names.join(s, "column_name", "left")
+    per = (counts.where(F.col("column_name").isin(*columns) & F.col("value").isNotNull())
+           .withColumn("_base", base_form(F.col("value"))).where(F.col("_base") != ""))
+    known = per.where(F.col("n_train") > 0).select("column_name", "_base").distinct()
+    s = (per.where(_only_test()).join(known, ["column_name", "_base"], "left_semi")
+         .groupBy("column_name").agg(F.count(F.lit(1)).alias("n_new_variants"), F.sum("n_test").alias("n_test_rows")))
     n = F.coalesce("n_new_variants", F.lit(0)).cast("bigint")
-    return out.select("column_name", n.alias("n_new_variants"),
-                      F.coalesce("n_test_rows", F.lit(0)).cast("bigint").alias("n_test_rows"),
-                      _status(n > 0).alias("status"))
+    return _names(counts, columns).join(s, "column_name", "left").select(
+        "column_name", n.alias("n_new_variants"), F.coalesce("n_test_rows", F.lit(0)).cast("bigint").alias("n_test_rows"),
+        _status(n > 0).alias("status"))
+
+
+def _shared_values(counts: DataFrame, column: str, name: str) -> DataFrame:
+    """Test rows with a value in ``column``, and those of them whose value also occurs in train rows."""
+    s = counts.where((F.col("column_name") == column) & F.col("value").isNotNull()).agg(
+        F.coalesce(F.sum("n_test"), F.lit(0)).alias("n_test"),
+        F.coalesce(F.sum(F.when(F.col("n_train") > 0, F.col("n_test"))), F.lit(0)).alias(name))
+    share = F.try_divide(F.col(name).cast("double"), F.col("n_test"))
+    return s.select(F.col("n_test").cast("bigint"), F.col(name).cast("bigint"), share.alias("share"),
+                    _status(share > 0).alias("status"))
 
 
-def date_leakage_duplicates_of(split: DataFrame) -> DataFrame:
+def date_leakage_duplicates_of(counts: DataFrame) -> DataFrame:
     """Test rows sharing an exact collection time with a train row."""
-    timed = split.where(F.col("collected_at").isNotNull())
-    train_times = timed.where(F.col("split") == "train").select("collected_at").distinct()
-    # test rows are counted per time before the join, so a hot time is one row
-    test = timed.where(F.col("split") == "test").groupBy("collected_at").agg(F.count(F.lit(1)).alias("_n"))
-    s = (test.join(train_times.withColumn("_hit", F.lit(True)), "collected_at", "left")
-         .agg(F.sum("_n").alias("n_test"), F.sum(F.when(F.col("_hit").isNotNull(), F.col("_n"))).alias("n_shared")))
-    s = s.select(F.coalesce("n_test", F.lit(0)).alias("n_test"), F.coalesce("n_shared", F.lit(0)).alias("n_shared"))
-    share = F.try_divide(F.col("n_shared").cast("double"), F.col("n_test"))
-    return s.select(F.col("n_test").cast("bigint"), F.col("n_shared").cast("bigint"), share.alias("share"),
-                    _status(share > 0).alias("status"))
+    return _shared_values(counts, "collected_at", "n_shared")
+
+
+def index_leakage_of(counts: DataFrame) -> DataFrame:
+    """Test rows of specimens that also have a train row."""
+    return _shared_values(counts, "specimen_id", "n_leaked")
 
 
 def date_leakage_overlap_of(split: DataFrame) -> DataFrame:
@@ -137,18 +141,6 @@ def date_leakage_overlap_of(split: DataFrame) -> DataFrame:
                     F.col("n_earlier").cast("bigint"), share.alias("share"), _status(share > 0).alias("status"))
 
 
-def index_leakage_of(split: DataFrame) -> DataFrame:
-    """Test rows of specimens that also have a train row."""
-    train_ids = split.where(F.col("split") == "train").select("specimen_id").distinct()
-    test = split.where(F.col("split") == "test").groupBy("specimen_id").agg(F.count(F.lit(1)).alias("_n"))
-    s = (test.join(train_ids.withColumn("_hit", F.lit(True)), "specimen_id", "left")
-         .agg(F.sum("_n").alias("n_test"), F.sum(F.when(F.col("_hit").isNotNull(), F.col("_n"))).alias("n_leaked")))
-    s = s.select(F.coalesce("n_test", F.lit(0)).alias("n_test"), F.coalesce("n_leaked", F.lit(0)).alias("n_leaked"))
-    share = F.try_divide(F.col("n_leaked").cast("double"), F.col("n_test"))
-    return s.select(F.col("n_test").cast("bigint"), F.col("n_leaked").cast("bigint"), share.alias("share"),
-                    _status(share > 0).alias("status"))
-
-
 def samples_mix_of(split: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Test rows equal to a train row in every feature and the label."""
     train = (split.where(F.col("split") == "train").select(*[F.col(c).alias(f"_t_{c}") for c in MIX_COLUMNS])
@@ -166,29 +158,42 @@ def samples_mix_of(split: DataFrame, threshold: float = 0.05) -> DataFrame:
 
 def feature_label_power_change_of(split: DataFrame) -> DataFrame:
     """Label power of each feature on each side and its change."""
-    train = feature_power_of(split.where(F.col("split") == "train")).withColumnRenamed("power", "train_power")
-    test = feature_power_of(split.where(F.col("split") == "test")).withColumnRenamed("power", "test_power")
-    out = train.join(test, "feature", "full").withColumn("difference", F.col("train_power") - F.col("test_power"))
+    # each side has bins of its own range
+    sides = [power_values(split.where(F.col("split") == side), ["split"]) for side in ("train", "test")]
+    power = label_power(sides[0].unionByName(sides[1]), "target", F.col("_fold"), ["split"])
+    out = power.groupBy("feature").agg(*[F.max(F.when(F.col("split") == side, F.col("power"))).alias(f"{side}_power")
+                                         for side in ("train", "test")])
+    out = out.withColumn("difference", F.col("train_power") - F.col("test_power"))
     return out.select("feature", "train_power", "test_power", "difference",
                       _status((F.abs(F.col("difference")) >= 0.2) | (F.col("train_power") >= 0.7)).alias("status"))
 
 
-def feature_drift_of(split: DataFrame, threshold: float = 0.2) -> DataFrame:
+def _side_association(counts: DataFrame, columns: list[str]) -> DataFrame:
+    """Cramer's V between the side and each of ``columns``."""
+    cells = counts.where(F.col("column_name").isin(*columns)).select(
+        F.lit("split").alias("column_a"), F.col("column_name").alias("column_b"), F.col("value").alias("b"),
+        F.explode(F.array(F.struct(F.lit("train").alias("a"), F.col("n_train").alias("n")),
+                          F.struct(F.lit("test").alias("a"), F.col("n_test").alias("n")))).alias("_s"))
+    return A.cramers_v(cells.select("column_a", "column_b", "b", "_s.*").where(F.col("n") > 0), [])
+
+
+def feature_drift_of(counts: DataFrame, threshold: float = 0.2) -> DataFrame:
     """KS statistic or Cramer's V of each feature between the sides of a split."""
-    sided = split.withColumn("side", F.when(F.col("split") == "train", "baseline").otherwise("current"))
-    ks = two_sample_distances(numeric_long(sided, MEASUREMENTS), ["feature"]).select(
+    numbers = counts.where(F.col("column_name").isin(*MEASUREMENTS)).select(
+        F.col("column_name").alias("feature"), F.col("value").cast("double").alias("value"),
+        F.col("n_train").alias("nb"), F.col("n_test").alias("nc")).where(finite(F.col("value")))
+    ks = distances_from_counts(numbers, ["feature"]).select(
         "feature", F.lit("ks").alias("method"), F.col("statistic").alias("value"))
-    cells = A.contingency(split, [("split", c) for c in POWER_CATEGORIES], [])
-    cv = A.cramers_v(cells, []).select(F.col("column_b").alias("feature"), F.lit("cramers_v").alias("method"),
-                                       "value")
+    cv = _side_association(counts, POWER_CATEGORIES).select(
+        F.col("column_b").alias("feature"), F.lit("cramers_v").alias("method"), "value")
     out = ks.unionByName(cv)
     return out.withColumn("status", F.when(F.col("value") >= threshold, "fail").otherwise("pass"))
 
 
-def label_drift_of(split: DataFrame, threshold: float = 0.15) -> DataFrame:
+def label_drift_of(counts: DataFrame, threshold: float = 0.15) -> DataFrame:
     """Cramer's V of side against label."""
-    cv = A.cramers_v(A.contingency(split, [("split", "target")], []), [])
-    return cv.select("value", F.when(F.col("value") >= threshold, "fail").otherwise("pass").alias("status"))
+    return _side_association(counts, ["target"]).select(
+        "value", F.when(F.col("value") >= threshold, "fail").otherwise("pass").alias("status"))
 
 
 def multivariate_drift_of(split: DataFrame, threshold: float = 0.25, holdout: float = 0.3,
@@ -215,23 +220,25 @@ def multivariate_drift_of(split: DataFrame, threshold: float = 0.25, holdout: fl
                                  "auc double, drift_score double, status string")
 
 
-def _query(fn):
+def _query(fn, columns: list[str] | None = None):
+    """The check as a query on the specimen split, or on the value counts of ``columns`` in it."""
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(specimen_split(spark, folder))
+        split = specimen_split(spark, folder)
+        return fn(side_counts(split, columns) if columns else split)
     run.__name__ = fn.__name__.removesuffix("_of")
     run.__doc__ = fn.__doc__
     return run
 
 
-size_comparison = _query(size_comparison_of)
-new_labels = _query(new_labels_of)
-new_categories = _query(new_categories_of)
-string_mismatch_comparison = _query(string_mismatch_comparison_of)
-date_leakage_duplicates = _query(date_leakage_duplicates_of)
+size_comparison = _query(size_comparison_of, ["target"])
+new_labels = _query(new_labels_of, ["target"])
+new_categories = _query(new_categories_of, CATEGORY_TEXT)
+string_mismatch_comparison = _query(string_mismatch_comparison_of, CATEGORY_TEXT)
+date_leakage_duplicates = _query(date_leakage_duplicates_of, ["collected_at"])
 date_leakage_overlap = _query(date_leakage_overlap_of)
-index_leakage = _query(index_leakage_of)
+index_leakage = _query(index_leakage_of, ["specimen_id"])
 samples_mix = _query(samples_mix_of)
 feature_label_power_change = _query(feature_label_power_change_of)
-feature_drift = _query(feature_drift_of)
-label_drift = _query(label_drift_of)
+feature_drift = _query(feature_drift_of, [*MEASUREMENTS, *POWER_CATEGORIES])
+label_drift = _query(label_drift_of, ["target"])
 multivariate_drift = _query(multivariate_drift_of)
