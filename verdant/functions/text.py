@@ -29,5 +29,10 @@ def is_numeric_text(c: Column) -> Column:
 
 
 def trim_spaces(c: Column) -> Column:
-    """Remove leading and trailing white space (Unicode aware)."""
+    """Remove leading and trailing spaces, tabs and line breaks."""
     return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
+def normalised_station(c: Column) -> Column:
+    """Station code without surrounding white space, upper-cased."""
+    return F.upper(trim_spaces(c))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdant.functions.text import normalised_station
 from verdant.operators import drift as D
 from verdant.operators.columns import add_gaussian_noise, scale_columns
 from verdant.operators.distribution import (BASELINE, CURRENT, box_stats, finite, histogram,
@@ -199,11 +200,6 @@ def monthly_drift_trend(spark: SparkSession, folder: str, threshold: float = 0.1
             .withColumn("drifted", F.col("score") >= threshold))
 
 
-def normalised_station(c):
-    """Station code without surrounding white space, upper-cased."""
-    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
-
-
 def drift_by_station(spark: SparkSession, folder: str, min_values: int = 50) -> DataFrame:
     """KS test per station between its own first 70% and the rest, in collection order."""
     df = specimens(spark, folder).withColumn("_station", normalised_station(F.col("station_code")))
@@ -211,3 +207,35 @@ def drift_by_station(spark: SparkSession, folder: str, min_values: int = 50) ->
     long = numeric_long(pair, MEASUREMENTS, extra=["_station"]).withColumnRenamed("_station", "station_code")
     res = D.ks_drift(long, ["station_code", "feature"])
     return res.where((F.col("n_baseline") >= min_values) & (F.col("n_current") >= min_values))
+
+
+def drift_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Split each measurement's mean shift into changed shares of classes or stations and changed values within them."""
+    return drift_causes_of(drift_pair(spark, folder))
+
+
+def drift_causes_of(pair: DataFrame) -> DataFrame:
+    """``mean_change`` per measurement and grouping, as the sum of ``mix_effect`` and ``within_effect``.
+
+    A group that one side lacks takes the other side's mean; all three are null if a side has no values.
+    """
+    station = normalised_station(F.col("station_code"))
+    # sums per side, class and station: all groupings are added up from these few rows
+    cells = pair.groupBy("side", F.col("target").cast("string").alias("target"), station.alias("station_code")).agg(*[
+        F.struct(F.count_if(finite(F.col(m))).alias("n"), F.sum(F.when(finite(F.col(m)), F.col(m))).alias("total")).alias(m)
+        for m in MEASUREMENTS])
+    long = cells.select("side", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("feature"), F.lit(g).alias("grouping"), F.col(g).alias("value"), F.col(f"{m}.n").alias("n"),
+                 F.col(f"{m}.total").alias("total")) for m in MEASUREMENTS for g in ("target", "station_code")])).alias("_c"))
+    of = lambda side, c: F.sum(F.when(F.col("side") == side, F.col(f"_c.{c}")))
+    groups = long.groupBy("_c.feature", "_c.grouping", "_c.value").agg(*[
+        F.coalesce(of(side, c), F.lit(0)).alias(f"{c}_{side}") for side in (BASELINE, CURRENT) for c in ("n", "total")])
+    totals = groups.groupBy("feature", "grouping").agg(*[
+        F.sum(f"{c}_{side}").alias(f"all_{c}_{side}") for side in (BASELINE, CURRENT) for c in ("n", "total")])
+    mean = {side: F.try_divide(F.col(f"total_{side}"), F.col(f"n_{side}")) for side in (BASELINE, CURRENT)}
+    mb, mc = F.coalesce(mean[BASELINE], mean[CURRENT]), F.coalesce(mean[CURRENT], mean[BASELINE])
+    b, c = (F.try_divide(F.col(f"n_{side}"), F.col(f"all_n_{side}")) for side in (BASELINE, CURRENT))
+    overall = {side: F.try_divide(F.first(f"all_total_{side}"), F.first(f"all_n_{side}")) for side in (BASELINE, CURRENT)}
+    return (groups.join(totals, ["feature", "grouping"]).groupBy("feature", "grouping")
+            .agg((overall[CURRENT] - overall[BASELINE]).alias("mean_change"),
+                 F.sum((c - b) * (mb + mc) / 2).alias("mix_effect"), F.sum((mc - mb) * (b + c) / 2).alias("within_effect")))

@@ -12,10 +12,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.functions.text import trim_spaces
+from verdant.functions.text import normalised_station, trim_spaces
 from verdant.operators import drift as D
 from verdant.operators import metrics as M
 from verdant.operators.columns import array_to_columns, attach_label
+from verdant.operators.distribution import running_totals
 from verdant.operators.splits import ordered_split
 from verdant.session import settle, shared_path
 from verdant.sources import keyed_table
@@ -116,11 +117,6 @@ def prediction_drift(spark: SparkSession, folder: str, threshold: float = 0.1) -
     return js.select(F.col("month").cast("date").alias("month"), "n", "distance", "drifted")
 
 
-def normalised_station(c):
-    """Station code without surrounding white space, upper-cased."""
-    return F.upper(trim_spaces(c))
-
-
 def _stations(spark: SparkSession, folder: str) -> DataFrame:
     st = read_table(spark, folder, "stations").select("station_code").distinct()
     # the station list is a reference table; broadcast it only while it stays small
@@ -217,3 +213,24 @@ def scoring_latency_quantiles(spark: SparkSession, folder: str, accuracy: int =
         F.percentile_approx("latency_ms", [0.5, 0.9, 0.99], accuracy).alias("_q"))
     return q.select("run_id", F.col("month").cast("date"), F.col("n").cast("bigint"), "mean_ms",
                     F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p90_ms"), F.col("_q")[2].alias("p99_ms"))
+
+
+def roc_auc(spark: SparkSession, folder: str, classes: int = 3) -> DataFrame:
+    """Per deployed model and class, how often a row of the class has a higher probability for it than another row.
+
+    Equal probabilities count half. Rows are counted per probability, and running totals give the number of
+    lower ones, so that no pairs are formed. ``auc`` is null where only one of both kinds of row exists.
+    """
+    probabilities = distinct_scores(spark, folder).select("score_id", "probabilities")
+    rows = _labelled(spark, folder).join(probabilities, "score_id").select("run_id", "actual", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("class_label"), (F.get("probabilities", F.lit(c)) + F.lit(0.0)).alias("score"))
+        for c in range(classes)])).alias("_p")).select("run_id", "actual", "_p.*")
+    positive = F.col("actual") == F.col("class_label")
+    counts = rows.where(F.col("score").isNotNull() & ~F.isnan("score")).groupBy("run_id", "class_label", "score").agg(
+        F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg"))
+    steps = running_totals(counts, ["run_id", "class_label"], "score", ["pos", "neg"])
+    wins = F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") / 2))
+    return (steps.groupBy("run_id", "class_label")
+            .agg(F.sum("pos").alias("n_positive"), F.sum("neg").alias("n_negative"), wins.alias("_wins"))
+            .select("run_id", "class_label", "n_positive", "n_negative",
+                    F.try_divide("_wins", F.col("n_positive").cast("double") * F.col("n_negative")).alias("auc")))
