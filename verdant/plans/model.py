@@ -107,6 +107,24 @@ def latest_model(spark: SparkSession, folder: str) -> PipelineModel:
     return PipelineModel.load(model_path(spark, folder, run_id.strip()))
 
 
+def record_run(spark: SparkSession, folder: str, run_id: str, experiment: str, start: datetime,
+               metrics: dict[str, float | None], tags: dict[str, str] | None = None) -> None:
+    """Add the run, with its settings, metrics, tags and the place of its model, to the run records."""
+    record = spark.createDataFrame(
+        [(run_id, f"{experiment}_{start:%Y%m%d_%H%M%S}", "FINISHED", start, datetime.now(timezone.utc),
+          PARAMS, {k: v for k, v in metrics.items() if v is not None},
+          {**TAGS, "training_date": start.strftime("%Y-%m-%d %H:%M:%S"), **(tags or {})},
+          model_path(spark, folder, run_id))],
+        "run_id string, experiment_name string, status_name string, start_at timestamp, end_at timestamp, "
+        "params map<string,string>, metrics map<string,double>, tags map<string,string>, model_uri string")
+    append_new(spark, run_records(spark, folder), record, ["run_id"])
+
+
+def run_records(spark: SparkSession, folder: str) -> str:
+    """Where the records of training runs are kept."""
+    return shared_path(spark, "tables", folder_tag(folder), "training_runs")
+
+
 def train_and_evaluate_job(spark: SparkSession, folder: str) -> DataFrame:
     """Persist the split, fit the forest, score both sides, record the run and save the model."""
     tag = folder_tag(folder)
@@ -128,15 +146,7 @@ def train_and_evaluate_job(spark: SparkSession, folder: str) -> DataFrame:
                "f1_score": float(test["f1"]) if test else None}
     model.write().overwrite().save(model_path(spark, folder, run_id))
     fs.write_text(spark, pointer, run_id)
-    end = datetime.now(timezone.utc)
-    record = spark.createDataFrame(
-        [(run_id, "specimen_classification_" + start.strftime("%Y%m%d_%H%M%S"), "FINISHED", start, end,
-          PARAMS, {k: v for k, v in metrics.items() if v is not None},
-          {**TAGS, "training_date": start.strftime("%Y-%m-%d %H:%M:%S")},
-          model_path(spark, folder, run_id))],
-        "run_id string, experiment_name string, status_name string, start_at timestamp, end_at timestamp, "
-        "params map<string,string>, metrics map<string,double>, tags map<string,string>, model_uri string")
-    append_new(spark, shared_path(spark, "tables", tag, "training_runs"), record, ["run_id"])
+    record_run(spark, folder, run_id, "specimen_classification", start, metrics)
     return spark.createDataFrame(
         [(run_id, metrics["train_accuracy"], metrics["test_accuracy"], metrics["precision"], metrics["recall"],
           metrics["f1_score"])],
