@@ -20,6 +20,9 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"
 # Text that equals it, with any number of backslashes, gets one more when written.
 NULL_MARK = "\\N"
 
+#: rows of a CSV file; values may hold line breaks, so each file is read by one task
+FILE_ROWS = 100_000
+
 
 def _marked(df: DataFrame, pattern: str, change) -> DataFrame:
     return df.withColumns({f.name: F.when(F.col(f"`{f.name}`").rlike(pattern), change(F.col(f"`{f.name}`")))
@@ -32,7 +35,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     for k, v in CSV_OPTIONS.items():
         if v is not None:
             writer = writer.option(k, v)
-    writer.option("nullValue", NULL_MARK).option("emptyValue", '""').csv(path)
+    writer.option("nullValue", NULL_MARK).option("emptyValue", '""').option("maxRecordsPerFile", FILE_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
