@@ -1,6 +1,7 @@
 """Streaming jobs with checkpointed, idempotent sinks.
 
-Both jobs read their tables as file streams with declared schemas. A micro-batch first lands
+Both jobs read their tables as file streams with declared schemas. All files that came since the
+last run form one micro-batch, so a long history is worked through once. A micro-batch first lands
 its rows by month, then computes the days it touches anew from all landed rows, so that files may
 come in any order. Both are written under the batch id (overwriting that batch's folder): a batch
 replayed after a restart replaces itself instead of adding rows, and the checkpoint makes sure no
@@ -22,9 +23,9 @@ LATE_DAYS = 7
 FEEDBACK_DAYS = 30
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     """A file stream of one table (``<folder>/<name>.parquet``) with its declared schema."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    stream = spark.readStream.schema(schema)
     path = f"{folder}/{name}.parquet"
     if fs.is_folder(spark, path):
         return stream.parquet(path)
