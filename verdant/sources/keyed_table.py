@@ -3,8 +3,8 @@
 Each merge writes a complete new version folder and then a small pointer file under
 the next number. The highest pointer counts and none is ever removed, so readers see either the old or the new version, never a partial
 one, and re-running a merge with rows already merged yields identical content.
-The latest row per key is chosen with ``max_by`` over the ordering columns, which
-aggregates partially on the map side, so a hot key does not overload one task.
+The latest row per key is chosen with ``max_by`` over the ordering columns, which holds
+one row per key, however many rows a hot key has.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdant.session import spread
 from verdant.sources import fs
 
 POINTER = "_CURRENT-"
@@ -45,10 +46,16 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
     return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def merge(spark: SparkSession, path: str, rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Merge ``rows`` into the table at ``path`` and return the new version."""
+def merge(spark: SparkSession, path: str, rows: DataFrame, key: list[str], order: list[str],
+          n_rows: int | None = None) -> DataFrame:
+    """Merge ``rows`` into the table at ``path`` and return the new version.
+
+    With ``n_rows``, the number of ``rows``, the work is dealt to tasks by the size of the table.
+    """
     existing = read(spark, path)
     combined = rows if existing is None else existing.select(*rows.columns).unionByName(rows)
+    if n_rows is not None:
+        combined = spread(combined, *key, n_rows=n_rows + (existing.count() if existing is not None else 0))
     merged = latest_per_key(combined, key, order)
     version = f"v-{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(f"{path}/{version}")
