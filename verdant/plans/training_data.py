@@ -15,7 +15,7 @@ from verdant.functions.text import base_form, normalised_station, trim_spaces
 from verdant.operators.asof import as_of
 from verdant.operators.distribution import finite, running_totals
 from verdant.plans.monitoring import distinct_scores, folder_tag, labelled_predictions
-from verdant.session import shared_path
+from verdant.session import shared_path, spread
 from verdant.sources.keyed_table import latest_per_key
 from verdant.sources.tables import MEASUREMENTS, SPECIMENS, read_table, specimens
 
@@ -43,7 +43,7 @@ def clean_number(c: Column) -> Column:
 
 def clean_specimens(df: DataFrame) -> DataFrame:
     """The latest delivery of each specimen with uniform codes and habitats, numeric soil readings and real nulls."""
-    latest = latest_per_key(df, ["specimen_id"], ["ingested_at"])
+    latest = latest_per_key(spread(df, "specimen_id"), ["specimen_id"], ["ingested_at"])
     return latest.withColumns({
         "station_code": normalised_station(F.col("station_code")),
         "collector": F.lower(trim_spaces(F.col("collector"))),
