@@ -13,7 +13,7 @@ from verdant.operators import metrics as M
 from verdant.operators.integrity import fold_of
 from verdant.operators.ranking import flag_first_k, order_key
 from verdant.plans.model import complete, fit_forest, model_path, predict, record_run
-from verdant.session import settle
+from verdant.session import settle, spread
 from verdant.sources.keyed_table import latest_per_key
 from verdant.sources.tables import MEASUREMENTS, specimens
 
@@ -21,7 +21,7 @@ from verdant.sources.tables import MEASUREMENTS, specimens
 def labelled_specimens(spark: SparkSession, folder: str) -> DataFrame:
     """The latest delivery of each specimen, where it has a label and all measurements."""
     needed = specimens(spark, folder).select("specimen_id", "ingested_at", "collected_at", *MEASUREMENTS, "target")
-    return complete(latest_per_key(needed, ["specimen_id"], ["ingested_at"])).where(F.col("target").isNotNull())
+    return complete(latest_per_key(spread(needed, "specimen_id"), ["specimen_id"], ["ingested_at"])).where(F.col("target").isNotNull())
 
 
 def fit_on(rows: DataFrame, condition: F.Column):
