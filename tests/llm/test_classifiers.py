@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,54 @@ def test_sequences_do_not_cross_texts():
     assert (index[text == 3] == alone).all() and len(index) == 7
 
 
+def plain_chances(texts, trusted):
+    """Log probability of each text, by dictionaries and recursion."""
+    cut = lambda text, size: [(b"\n" * 4 + text.encode())[i + 5 - size:i + 5] for i in range(len(text.encode()))]
+    levels = {5: Counter(s for text in trusted for s in cut(text, 5))}
+    for size in (4, 3, 2, 1):
+        levels[size] = Counter(s[1:] for s in levels[size + 1])
+    less = {size: quality.discounts([sum(n == k for n in level.values()) for k in range(1, 5)]) for size, level in levels.items()}
+
+    def chance(s):
+        if not s:
+            return 1 / 256
+        level, d = levels[len(s)], less[len(s)]
+        after = {x: n for x, n in level.items() if x[:-1] == s[:-1]}
+        if not after:
+            return chance(s[1:])
+        held = sum(d[min(n, 3)] for n in after.values())
+        return (level[s] - d[min(level[s], 3)] + held * chance(s[1:])) / sum(after.values())
+
+    return [sum(np.log(chance(s)) for s in cut(text, 5)) for text in texts]
+
+
+def test_perplexity_matches_plain_counts(spark, monkeypatch):
+    # texts made up for this test
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice(["μία", "ада", "an", "the", "then", "x"]) for _ in range(rng.randint(1, 9))) for _ in range(30)] + ["qqq µ", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    letters, table = quality.train(df.where("row < 12"))
+    want = [np.exp(-c / len(t.encode())) for c, t in zip(plain_chances(texts[:-2], texts[:12]), texts[:-2], strict=True)] + [None, None]
+    # all sequences sent to every task, some of them, and none
+    for common in (1_000_000, 40, 0):
+        monkeypatch.setattr(quality, "COMMON", common)
+        got = {r["row"]: r["perplexity"] for r in quality.perplexity(df, letters, table).collect()}
+        assert [got[i] is None for i in range(len(texts))] == [w is None for w in want]
+        assert np.allclose([got[i] for i in range(31)], want[:31], rtol=1e-5)
+
+
+def test_quality_knows_words_of_other_scripts(spark):
+    # texts made up for this test: Greek words, and the same letters in random order
+    rng = random.Random(6)
+    words = ["θάλασσα", "ουρανός", "βιβλίο", "δρόμος", "άνθρωπος", "καλημέρα"]
+    jumbled = lambda: "".join(rng.sample(w := rng.choice(words), len(w)))
+    rows = [(i, " ".join(jumbled() if i % 4 == 0 else rng.choice(words) for _ in range(40)), "el") for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = spark.createDataFrame([(i,) for i in range(120) if i % 4], "doc_id long")
+    kept = {r["doc_id"]: r["kept"] for r in quality.judge(df, trusted).collect()}
+    assert not any(kept[i] for i in range(0, 200, 4)) and np.mean([kept[i] for i in range(200) if i % 4]) > 0.9
+
+
 def test_voters_tell_rare_from_frequent_words(spark):
     # texts made up for this test: one syllable is usual once, and repeated only in toxic texts
     rng = random.Random(4)
