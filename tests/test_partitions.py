@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from verdant import session
 from verdant.operators import integrity, outliers
+from verdant.operators.profile import distinct_counts
 from verdant.plans import model, monitoring, training_data, validation
 from verdant.session import shared_path
 from verdant.sources import fs, sinks
@@ -61,3 +62,11 @@ def test_neighbours_are_never_broadcast(spark):
     points = spark.range(50).select("id", F.lit("1").alias("kind"), F.array(F.col("id") / 10, F.lit(0.0)).alias("x"), F.lit(1).cast("long").alias("n"))
     near = outliers._near(points, points, 0.5, 2)
     assert near.count() > 0 and "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+
+
+def test_distinct_values_are_counted_column_by_column(spark):
+    df = spark.createDataFrame([(1, float("nan"), "a"), (2, float("nan"), None), (2, 0.0, "a"), (None, -0.0, "")], "i int, x double, s string")
+    counts = distinct_counts(df, df.columns)
+    assert dict(map(tuple, counts.collect())) == {"i": 2, "x": 2, "s": 2}
+    # one aggregate over all columns would copy each row for every column
+    assert "Expand" not in counts._jdf.queryExecution().optimizedPlan().toString()

@@ -14,13 +14,17 @@ TIMES = (T.TimestampType, T.TimestampNTZType, T.DateType)
 
 
 def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Exact distinct non-null values per column (NaN one value), in one aggregate."""
-    return df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in columns])
+    """Exact distinct non-null values per column (NaN one value): ``column_name``, ``n_distinct``.
+
+    Each column is counted by itself, so that no task holds a wide row for each value of every column.
+    """
+    counts = [df.agg(F.lit(c).alias("column_name"), F.count_distinct(F.col(c)).alias("n_distinct")) for c in columns]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def column_roles(df: DataFrame, declared: dict[str, str], categorical_max: int = 5) -> DataFrame:
     """``(column_name, data_type, role, n_distinct)``; declared roles win."""
-    counts = distinct_counts(df, df.columns).first().asDict()
+    counts = dict(map(tuple, distinct_counts(df, df.columns).collect()))
     rows = []
     for f in df.schema.fields:
         n = int(counts[f.name])
