@@ -70,3 +70,10 @@ def test_distinct_values_are_counted_column_by_column(spark):
     assert dict(map(tuple, counts.collect())) == {"i": 2, "x": 2, "s": 2}
     # one aggregate over all columns would copy each row for every column
     assert "Expand" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_repeated_deliveries_are_dropped_before_the_split(spark, deliveries, tmp_path):
+    split = model.forest_split(spark, str(tmp_path))
+    assert dict(map(tuple, split.groupBy("split").count().collect())) == {"train": 800, "test": 200}
+    # the split reads rows that are distinct already
+    assert "Aggregate" not in split._jdf.queryExecution().optimizedPlan().toString()
