@@ -77,3 +77,16 @@ def test_repeated_deliveries_are_dropped_before_the_split(spark, deliveries, tmp
     assert dict(map(tuple, split.groupBy("split").count().collect())) == {"train": 800, "test": 200}
     # the split reads rows that are distinct already
     assert "Aggregate" not in split._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_verdicts_follow_the_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    at = F.timestamp_seconds(F.col("id"))
+    scores = spark.range(2000).select((F.col("id") % 1000).alias("score_id"), (F.col("id") % 500).alias("specimen_id"))
+    answers = spark.range(1000).select(F.col("id").alias("score_id"), (F.col("id") >= 500).cast("int").alias("actual"), at.alias("received_at"))
+    for name, rows, schema in (("scoring_log", scores, SCORING_LOG), ("feedback", answers, FEEDBACK)):
+        rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).write.parquet(
+            f"{tmp_path}/{name}.parquet")
+    verdicts = training_data.latest_verdicts(spark, str(tmp_path))
+    assert verdicts.rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, verdicts.collect())) == [(i, 1) for i in range(500)]

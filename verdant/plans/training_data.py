@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from verdant.functions.text import base_form, normalised_station, trim_spaces
 from verdant.operators.asof import as_of
 from verdant.operators.distribution import finite, running_totals
-from verdant.plans.monitoring import distinct_scores, folder_tag, labelled_predictions
+from verdant.plans.monitoring import folder_tag, labelled_predictions
 from verdant.session import shared_path, spread
 from verdant.sources.keyed_table import latest_per_key
 from verdant.sources.tables import MEASUREMENTS, SPECIMENS, read_table, specimens
@@ -92,8 +92,13 @@ def accuracy_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The class in the latest feedback for any prediction of a specimen; a null verdict stays null."""
-    scores = distinct_scores(spark, folder).select("score_id", "specimen_id")
-    return (read_table(spark, folder, "feedback").join(scores, "score_id").groupBy("specimen_id")
+    scores = read_table(spark, folder, "scoring_log").select("score_id", "specimen_id")
+    feedback = read_table(spark, folder, "feedback")
+    # both sides are dealt alike, so the join deals neither again
+    n_rows = max(scores.count(), feedback.count())
+    found = spread(feedback, "score_id", n_rows=n_rows).join(
+        spread(scores, "score_id", n_rows=n_rows).dropDuplicates(["score_id"]), "score_id")
+    return (spread(found, "specimen_id", n_rows=n_rows).groupBy("specimen_id")
             .agg(F.max_by(F.struct("actual"), F.struct("received_at", "score_id")).alias("_v"))
             .select("specimen_id", F.col("_v.actual").alias("verdict")))
 
