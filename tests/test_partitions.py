@@ -90,3 +90,16 @@ def test_verdicts_follow_the_number_of_rows(spark, tmp_path, monkeypatch):
     verdicts = training_data.latest_verdicts(spark, str(tmp_path))
     assert verdicts.rdd.getNumPartitions() == 20
     assert sorted(map(tuple, verdicts.collect())) == [(i, 1) for i in range(500)]
+
+
+def test_rows_are_compared_without_moving_them(spark):
+    at = F.timestamp_micros(F.lit(1) + F.col("i"))
+    df = spark.createDataFrame([(0, 0.0, "a", None), (0, -0.0, "a", None), (0, float("nan"), "a", ""), (0, float("nan"), "a", ""), (0, None, "a", ""),
+                                (1, None, "a", ""), (0, 1.0, 'a","c3":"b', None), (0, 1.0, "a", "b")], "i int, x double, s string, t string").withColumn("at", at)
+    rows = integrity.equal_rows(df, "i")
+    assert sorted(map(tuple, rows.collect())) == [(0, 1), (0, 1), (0, 1), (0, 2), (0, 2), (1, 1)]
+    moved = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "RepartitionByExpression" in line]
+    assert len(moved) == 1 and rows.columns == ["i", "_c"]
+    wide = integrity.data_duplicates(df.withColumn("notes", F.repeat(F.lit("long"), 100)))
+    assert "notes" not in wide._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[0]
+    assert tuple(wide.first())[:2] == (8, 6)

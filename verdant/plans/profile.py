@@ -126,7 +126,7 @@ def dataset_summary_of(pair: DataFrame, roles: dict, almost: float = 0.95) -> Da
         reduce(lambda a, b: a + b, [F.count_if(m) for m in miss.values()]).alias("n_missing_cells"),
         *[F.count_if(m).alias(f"_m{i}") for i, m in enumerate(miss.values())],
         *[d.cast("int").alias(f"_d{i}") for i, d in enumerate(dup_checks)])
-    distinct_rows = equal_rows(pair.select("side", *cols)).groupBy("side").agg(F.count(F.lit(1)).alias("_distinct"))
+    distinct_rows = equal_rows(pair.select("side", *cols), "side").groupBy("side").agg(F.count(F.lit(1)).alias("_distinct"))
     values = pair.select("side", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.when(~miss[c], F.col(c).cast("string")).alias("value"))
         for c in cols])).alias("_kv")).select("side", "_kv.*").where(F.col("value").isNotNull())
