@@ -44,7 +44,7 @@ def retraining_job(spark: SparkSession, folder: str) -> DataFrame:
     for name in ("current", "retrained"):
         start = datetime.now(timezone.utc)
         models[name] = fit_on(rows, F.col(name))
-        score = M.weighted(M.confusion(predict(models[name], test), [], actual="target", predicted="prediction"), []).first()
+        score = M.weighted(settle(M.confusion(predict(models[name], test), [], actual="target", predicted="prediction")), []).first()
         results[name] = (start, rows.where(name).count(), score["n"], score["accuracy"], score["f1"])
     chosen = "retrained" if results["retrained"][3] > results["current"][3] else "current"
     for name, (start, _, _, accuracy, f1) in results.items():
