@@ -103,3 +103,11 @@ def test_rows_are_compared_without_moving_them(spark):
     wide = integrity.data_duplicates(df.withColumn("notes", F.repeat(F.lit("long"), 100)))
     assert "notes" not in wide._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[0]
     assert tuple(wide.first())[:2] == (8, 6)
+
+
+def test_ranges_of_an_order_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(session, "RANGE_ROWS", 100)
+    ranges = session.settle_ranges(spark.range(2000).repartition(3), "id").groupBy("_range").agg(
+        F.count("*").alias("n"), F.min("id").alias("first"), F.max("id").alias("last")).orderBy("_range").collect()
+    assert len(ranges) >= 15 and max(r.n for r in ranges) <= 300
+    assert all(a.last < b.first for a, b in zip(ranges, ranges[1:], strict=False))
