@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from verdant.plans import model, validation
-from verdant.sources.tables import specimens
+from verdant.sources.tables import MEASUREMENTS, specimens
 
 
 def test_fit_describes_the_forest(spark, sf0001):
@@ -49,3 +49,15 @@ def test_a_forest_of_counted_bins_predicts_like_one_of_single_rows(spark, sf001,
         F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("right"),
         F.avg((F.col("single") == F.col("target")).cast("double")).alias("right_single")).first()
     assert same.same > 0.97 and abs(same.right - same.right_single) < 0.01
+
+
+def test_a_forest_of_counted_bins_scores_each_combination_of_bins_once(spark, sf0001, monkeypatch):
+    rows = model.complete_train_side(model.forest_split(spark, sf0001))
+    monkeypatch.setattr(model, "SINGLE_ROWS", 100)
+    fitted, scored, score = model.fit_rows(rows), [], model.score_rows
+    monkeypatch.setattr(model, "score_rows", lambda forest, cells: scored.append(cells) or score(forest, cells))
+    keys = ["specimen_id", "ingested_at", "prediction", "probability"]
+    found = model.predict(fitted, rows).select(keys)
+    assert not {"specimen_id", *MEASUREMENTS} & set(scored[0].columns) and scored[0].count() <= model.BINS ** 4
+    expected = score(fitted, rows).select(keys)
+    assert found.count() == rows.count() and found.exceptAll(expected).isEmpty()
