@@ -2,8 +2,9 @@
 
 import pytest
 
+from verdant.operators import drift
 from verdant.plans import integrity, profile, suites, validation
-from verdant.sources.tables import specimens
+from verdant.sources.tables import SPECIMENS, specimens
 
 
 def test_integrity_suite_matches_individual_checks(spark, sf0001):
@@ -53,3 +54,12 @@ def test_drift_report_holds_time_columns_and_correlations(spark, sf0001):
     assert pairs
     for r in pairs:
         assert out["correlation", r.side, f"{r.column_a} ~ {r.column_b}", r.method] == pytest.approx(r.value)
+
+
+@pytest.mark.parametrize("job", [suites.drift_report, suites.drift_analysis_job])
+def test_sections_of_the_report_share_one_count_of_values(spark, sf0001, monkeypatch, job):
+    counted, count = [], profile.Q.counted_values
+    for module in (profile.Q, drift):
+        monkeypatch.setattr(module, "counted_values", lambda df, columns, *rest: counted.append(columns) or count(df, columns, *rest))
+    assert job(spark, sf0001).count() > 0
+    assert counted == [SPECIMENS.fieldNames()]

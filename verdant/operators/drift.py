@@ -7,13 +7,16 @@ the long form of :mod:`distribution`; categorical tests on value counts.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdant.functions.stats import chi2_pvalue, ks_pvalue, normal_pvalue
-from verdant.operators.distribution import (BASELINE, CURRENT, numeric_long, side_counts,
+from verdant.operators.distribution import (BASELINE, CURRENT, finite, numeric_long, side_counts,
                                             two_sample_distances)
+from verdant.operators.profile import counted_values, values_of
+from verdant.session import settle
 
 P_VALUE_TESTS = ("z_test", "chi_square", "ks")
 
@@ -141,17 +144,15 @@ def z_test_drift(df: DataFrame, indicator: Column, name: str, alpha: float = 0.0
 
 def select_drift_test(df: DataFrame, numeric: list[str], categorical: list[str],
                       side_col: str = "side", small_baseline: int = 1000,
-                      discrete_max: int = 5) -> DataFrame:
+                      discrete_max: int = 5, counts: DataFrame | None = None) -> DataFrame:
     """Pick the test per column from its kind, distinct values and baseline size."""
     cols = [*numeric, *categorical]
-    stacked = df.select(F.col(side_col).alias("side"), F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.lit("numeric" if c in numeric else "categorical").alias("kind"),
-                 F.col(c).cast("string").alias("value"),
-                 (F.col(c).isNotNull() & (~F.isnan(F.col(c)) if c in numeric else F.lit(True))).alias("ok"))
-        for c in cols])).alias("_kv")).select("side", "_kv.*").where("ok")
-    per_value = stacked.groupBy("column_name", "kind", "value").agg(
-        F.count_if(F.col("side") == BASELINE).alias("nb"))
+    counts = counted_values(df, cols, side_col) if counts is None else counts
+    kinds = [("numeric", numeric, "number"), ("categorical", categorical, "text")]
+    present = counts.where(F.col("text").isNotNull() | (F.col("number").isNotNull() & ~F.isnan("number")))
+    parts = [side_counts(values_of(present, names, field), ["column_name"]).select("column_name", F.lit(kind).alias("kind"), "nb")
+             for kind, names, field in kinds if names]
+    per_value = reduce(DataFrame.unionByName, parts)
     s = per_value.groupBy("column_name", "kind").agg(F.count(F.lit(1)).alias("n_distinct"),
                                                      F.sum("nb").alias("n_baseline"))
     names = df.sparkSession.createDataFrame([(c, "numeric" if c in numeric else "categorical") for c in cols],
@@ -169,13 +170,14 @@ def select_drift_test(df: DataFrame, numeric: list[str], categorical: list[str],
 
 
 def column_drift(df: DataFrame, numeric: list[str], categorical: list[str],
-                 side_col: str = "side") -> DataFrame:
+                 side_col: str = "side", counts: DataFrame | None = None) -> DataFrame:
     """Test, score, threshold and verdict for every column, each with its chosen test.
 
     The choice (one small row per column) is read first, so only the tests that
-    some column needs are computed.
+    some column needs are computed. All of them read ``counts``, the result of `counted_values`.
     """
-    chosen = select_drift_test(df, numeric, categorical, side_col)
+    counts = counted_values(df, [*numeric, *categorical], side_col) if counts is None else counts
+    chosen = settle(select_drift_test(df, numeric, categorical, side_col, counts=counts))
     plan = {r["column_name"]: r["test"] for r in chosen.select("column_name", "test").collect()}
     by_test: dict[str, list[str]] = {}
     for c, t in plan.items():
@@ -184,20 +186,19 @@ def column_drift(df: DataFrame, numeric: list[str], categorical: list[str],
     parts = []
     num_cols = [c for c in numeric if plan.get(c) in ("ks", "wasserstein")]
     if num_cols:
-        long = numeric_long(df, num_cols, side_col)
+        long = values_of(counts, num_cols, "number", "feature").where(finite(F.col("value")))
         if by_test.get("ks"):
             parts.append(ks_drift(long.where(F.col("feature").isin(*by_test["ks"])), ["feature"]).select(
                 F.col("feature").alias("column_name"), F.lit("ks").alias("test"), F.col("p_value").alias("score")))
         if by_test.get("wasserstein"):
-            parts.append(wasserstein_drift(long.where(F.col("feature").isin(*by_test["wasserstein"])),
-                                           ["feature"]).select(F.col("feature").alias("column_name"),
-                                                               F.lit("wasserstein").alias("test"), "score"))
+            base = numeric_long(df.where(F.col(side_col) == BASELINE), by_test["wasserstein"], side_col)
+            parts.append(wasserstein_drift(long.where(F.col("feature").isin(*by_test["wasserstein"])), ["feature"], baseline=base)
+                         .select(F.col("feature").alias("column_name"), F.lit("wasserstein").alias("test"), "score"))
     discrete = [c for c, t in plan.items() if t in ("chi_square", "jensen_shannon", "z_test")]
     if discrete:
-        frame = df.select(F.col(side_col).alias("side"),
-                          *[F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) if c in numeric else F.col(c)
-                            for c in discrete])
-        counts = category_counts(frame, discrete)
+        value = F.coalesce("text", F.when(~F.isnan("number"), F.col("number")).cast("string"))
+        values = counts.where(F.col("column_name").isin(*discrete)).select("side", "column_name", value.alias("value"), "n")
+        counts = settle(side_counts(values.where(F.col("value").isNotNull()), ["column_name"]))
         if by_test.get("chi_square"):
             parts.append(chi_square_drift(counts.where(F.col("column_name").isin(*by_test["chi_square"])))
                          .select("column_name", F.lit("chi_square").alias("test"), F.col("p_value").alias("score")))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from verdant.session import settle
+
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 TIMES = (T.TimestampType, T.TimestampNTZType, T.DateType)
@@ -22,28 +24,63 @@ def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def column_roles(df: DataFrame, declared: dict[str, str], categorical_max: int = 5) -> DataFrame:
-    """``(column_name, data_type, role, n_distinct)``; declared roles win."""
-    counts = dict(map(tuple, distinct_counts(df, df.columns).collect()))
-    rows = []
+def roles(df: DataFrame, declared: dict[str, str], categorical_max: int = 5, counts: dict[str, int] | None = None) -> dict[str, str]:
+    """The role of each column; declared roles win.
+
+    Only whole numbers without a declared role depend on their distinct values, so only these are counted if ``counts`` lacks.
+    """
+    if counts is None:
+        unclear = [f.name for f in df.schema.fields if f.name not in declared and isinstance(f.dataType, INTEGRAL)]
+        counts = dict(map(tuple, distinct_counts(df, unclear).collect())) if unclear else {}
+    found = {}
     for f in df.schema.fields:
-        n = int(counts[f.name])
         if f.name in declared:
             role = declared[f.name]
         elif isinstance(f.dataType, (T.StringType, T.BooleanType)):
             role = "categorical"
         elif isinstance(f.dataType, INTEGRAL):
-            role = "categorical" if n <= categorical_max else "numeric"
+            role = "categorical" if counts[f.name] <= categorical_max else "numeric"
         elif isinstance(f.dataType, FRACTIONAL):
             role = "numeric"
         elif isinstance(f.dataType, TIMES):
             role = "datetime"
         else:
             role = "other"
-        rows.append((f.name, f.dataType.simpleString(), role, n))
+        found[f.name] = role
+    return found
+
+
+def column_roles(df: DataFrame, declared: dict[str, str], categorical_max: int = 5) -> DataFrame:
+    """``(column_name, data_type, role, n_distinct)``; declared roles win."""
+    counts = dict(map(tuple, distinct_counts(df, df.columns).collect()))
+    role = roles(df, declared, categorical_max, counts)
+    rows = [(f.name, f.dataType.simpleString(), role[f.name], int(counts[f.name])) for f in df.schema.fields]
     return df.sparkSession.createDataFrame(rows, "column_name string, data_type string, role string, n_distinct bigint")
 
 
+def counted_values(df: DataFrame, columns: list[str], side_col: str = "side") -> DataFrame:
+    """``(side, column_name, number, time, text, n)``: rows per side and distinct value, null included.
+
+    Fractional numbers are in ``number``, timestamps in ``time`` and all others in ``text``. Each column is counted by
+    itself, so no row is taken apart into one for each column. The result is settled, for many profiles share it.
+    """
+    kinds = {"number": "double", "time": "timestamp", "text": "string"}
+
+    def counts(c: str) -> DataFrame:
+        dtype = df.schema[c].dataType
+        own = "number" if isinstance(dtype, FRACTIONAL) else "time" if isinstance(dtype, T.TimestampType) else "text"
+        per_value = df.groupBy(F.col(side_col).alias("side"), F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("n"))
+        return per_value.select("side", F.lit(c).alias("column_name"), *[
+            (F.col("_v") if k == own else F.lit(None)).cast(t).alias(k) for k, t in kinds.items()], "n")
+
+    return settle(reduce(DataFrame.unionByName, map(counts, columns)))
+
+
+def values_of(counts: DataFrame, columns: list[str], kind: str, name: str = "column_name") -> DataFrame:
+    """``(side, column_name, value, n)`` of some columns of one kind from `counted_values`."""
+    return counts.where(F.col("column_name").isin(*columns)).select("side", F.col("column_name").alias(name), F.col(kind).alias("value"), "n")
+
+
 def missing_cell(df: DataFrame, name: str):
     """Null; NaN or infinite for fractional columns; the empty string for text."""
     c = F.col(name)
@@ -72,12 +109,9 @@ def missing_values(df: DataFrame, side_col: str = "side") -> DataFrame:
 
 
 def categorical_summary(df: DataFrame, columns: list[str], side_col: str = "side",
-                        baseline: str = "baseline", current: str = "current") -> DataFrame:
+                        baseline: str = "baseline", current: str = "current", counts: DataFrame | None = None) -> DataFrame:
     """Count, missing, distinct, mode (ties to the smallest) and new or unused values per side."""
-    stacked = df.select(F.col(side_col).alias("side"), F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
-    ])).alias("_kv")).select("side", "_kv.*")
-    vc = stacked.groupBy("side", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    vc = values_of(counted_values(df, columns, side_col) if counts is None else counts, columns, "text")
     present = vc.where(F.col("value").isNotNull())
     per_side = present.groupBy("side", "column_name").agg(
         F.sum("n").alias("count"), F.count(F.lit(1)).alias("n_distinct"),

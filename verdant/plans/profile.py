@@ -46,12 +46,10 @@ def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
     return numeric_summary_of(drift_pair(spark, folder))
 
 
-def numeric_summary_of(pair: DataFrame) -> DataFrame:
+def numeric_summary_of(pair: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Count, missing, moments, quartiles, extremes, distinct values and mode per side and measurement."""
     keys = ["side", "feature"]
-    vc = settle(pair.select("side", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in MEASUREMENTS])).alias("_kv"))
-        .groupBy("side", "_kv.feature", "_kv.value").agg(F.count(F.lit(1)).alias("n")))
+    vc = Q.values_of(Q.counted_values(pair, MEASUREMENTS) if counts is None else counts, MEASUREMENTS, "number", "feature")
     v, n = F.col("value"), F.col("n")
     ok = finite(v)
     stats = vc.groupBy(*keys).agg(
@@ -79,12 +77,9 @@ def datetime_summary(spark: SparkSession, folder: str) -> DataFrame:
     return datetime_summary_of(drift_pair(spark, folder))
 
 
-def datetime_summary_of(pair: DataFrame) -> DataFrame:
+def datetime_summary_of(pair: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Count, missing and distinct values, mode, first and last of each time column per side."""
-    raw = pair.select("side", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in TIME_COLUMNS])).alias("_kv")
-    ).select("side", "_kv.*")
-    vc = raw.groupBy("side", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    vc = Q.values_of(Q.counted_values(pair, TIME_COLUMNS) if counts is None else counts, TIME_COLUMNS, "time")
     present = F.col("value").isNotNull()
     s = vc.groupBy("side", "column_name").agg(
         F.sum(F.when(present, F.col("n")).otherwise(0)).alias("count"),
@@ -104,11 +99,10 @@ def missing_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, column kinds, missing cells, repeats and degenerate columns per side."""
-    roles = {r["column_name"]: r["role"] for r in column_roles(spark, folder).collect()}
-    return dataset_summary_of(drift_pair(spark, folder), roles)
+    return dataset_summary_of(settle(drift_pair(spark, folder)), Q.roles(specimens(spark, folder), DECLARED_ROLES))
 
 
-def dataset_summary_of(pair: DataFrame, roles: dict, almost: float = 0.95) -> DataFrame:
+def dataset_summary_of(pair: DataFrame, roles: dict, almost: float = 0.95, counts: DataFrame | None = None) -> DataFrame:
     """Rows, columns by role, missing cells, repeated rows and empty, constant,
     almost constant and duplicate columns, per side."""
     cols = SPECIMENS.fieldNames()
@@ -127,10 +121,9 @@ def dataset_summary_of(pair: DataFrame, roles: dict, almost: float = 0.95) -> Da
         *[F.count_if(m).alias(f"_m{i}") for i, m in enumerate(miss.values())],
         *[d.cast("int").alias(f"_d{i}") for i, d in enumerate(dup_checks)])
     distinct_rows = equal_rows(pair.select("side", *cols), "side").groupBy("side").agg(F.count(F.lit(1)).alias("_distinct"))
-    values = pair.select("side", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.when(~miss[c], F.col(c).cast("string")).alias("value"))
-        for c in cols])).alias("_kv")).select("side", "_kv.*").where(F.col("value").isNotNull())
-    per_col = (values.groupBy("side", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = Q.counted_values(pair, cols) if counts is None else counts
+    present = finite(F.col("number")) | F.col("time").isNotNull() | (F.col("text") != "")
+    per_col = (counts.where(present)
                .groupBy("side", "column_name").agg(F.count(F.lit(1)).alias("_k"), F.max("n").alias("_top"),
                                                    F.sum("n").alias("_present")))
     col_flags = per_col.groupBy("side").agg(
@@ -158,12 +151,12 @@ def correlation_matrix_of(pair: DataFrame) -> DataFrame:
     """Pearson, Spearman and Kendall tau-b for measurement pairs, Cramer's V for category pairs."""
     num_pairs = list(combinations(sorted(MEASUREMENTS), 2))
     cat_pairs = list(combinations(sorted(["habitat", "station_code", "target"]), 2))
-    stacked = pair.select("side", F.explode(F.array(*[
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                 F.col(a).alias("a"), F.col(b).alias("b")) for a, b in num_pairs])).alias("_p")).select("side", "_p.*")
-    both = stacked.where(finite(F.col("a")) & finite(F.col("b")))
-    pearson = (both.groupBy("side", "column_a", "column_b")
-               .agg(F.corr("a", "b").alias("v"), F.count(F.lit(1)).alias("_n"))
+    both = {(a, b): finite(F.col(a)) & finite(F.col(b)) for a, b in num_pairs}
+    pearson = (pair.groupBy("side").agg(*[
+        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.corr(F.when(ok, F.col(a)), F.when(ok, F.col(b))).alias("v"),
+                 F.count_if(ok).alias("_n")).alias(f"{a}~{b}") for (a, b), ok in both.items()])
+               .select("side", F.explode(F.array(*[F.col(f"{a}~{b}") for a, b in num_pairs])).alias("_p")).select("side", "_p.*")
+               .where("_n > 0")
                .select("side", "column_a", "column_b", F.lit("pearson").alias("method"),
                        F.when((F.col("_n") >= 2) & ~F.isnan(F.col("v")), F.col("v")).alias("value")))
     ranks = A.rank_correlation_table(A.pair_grid(pair, num_pairs, ["side"]), ["side"])
@@ -171,7 +164,7 @@ def correlation_matrix_of(pair: DataFrame) -> DataFrame:
         F.struct(F.lit("spearman").alias("method"), F.col("spearman").alias("value")),
         F.struct(F.lit("kendall").alias("method"), F.col("kendall").alias("value")))).alias("_m")).select(
         "side", "column_a", "column_b", "_m.method", "_m.value")
-    cramers = A.cramers_v(A.contingency(pair, cat_pairs, ["side"]), ["side"]).select(
+    cramers = A.cramers_v(settle(A.contingency(pair, cat_pairs, ["side"])), ["side"]).select(
         "side", "column_a", "column_b", F.lit("cramers_v").alias("method"), "value")
     return pearson.unionByName(rank_rows).unionByName(cramers)
 
